@@ -260,3 +260,15 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     from segmentkit.operators.relational import preview
     snap, _ = model_rows(spark, root)
     return preview(snap, n)
+
+
+def approx_quantile_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Tenure and signing bands with approximate, memory-bounded percentiles for very large extracts."""
+    return quantile_bands(spark, root, exact=False).select(*C.KEYS, "tenure_band", "signing_band")
+
+
+def channel_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Channel as one 0/1 indicator per distinct stored text, in long form (row, column, value)."""
+    from segmentkit.operators.features import one_hot_long
+    raw = read_table(spark, root, CURRENT)
+    return one_hot_long(raw, [*C.KEYS, C.LOADED_AT], "channel", prefix="channel_")

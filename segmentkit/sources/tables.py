@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,3 +38,21 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path + "*")
+
+
+def table_fingerprint(spark: SparkSession, root: str, name: str) -> str:
+    """Identity of a table's current files (paths, sizes, modification times).
+
+    Outputs derived from a table (fitted models, stream checkpoints) are
+    stored under this identity, so they are reused while the files stay the
+    same and never confused with outputs of other data.
+    """
+    df = read_table(spark, root, name)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{f}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
