@@ -47,14 +47,16 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     validated = Q.validate(read_table(spark, root, CURRENT), read_table(spark, root, BRANDS))
     out = job_folder(spark, root, "tables")
     path = write_table(validated, out, "retention_validated.parquet", partition_by=("quarantined",))
-    return spark.read.parquet(path).select(*validated.columns)
+    return spark.read.schema(validated.schema).parquet(path).select(*validated.columns)
 
 
 def read_accepted(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted rows written by the last validation run (without the reasons columns)."""
     return spark.read.parquet(job_folder(spark, root, "tables") + "/retention_validated.parquet/quarantined=false")
 
 
 def read_quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined rows, with the rules each broke, written by the last validation run."""
     return spark.read.parquet(job_folder(spark, root, "tables") + "/retention_validated.parquet/quarantined=true")
 
 
