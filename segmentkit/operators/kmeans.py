@@ -93,9 +93,14 @@ class KMeansModel:
 
 
 def _kernels(features: Sequence[str]):
-    """Numpy helpers for executor-side code: (feature matrix of a batch, squared distances).
+    """Numpy helpers for executor-side code: (feature matrix of a batch, nearest centre).
 
     Built as closures so executors need only numpy and pandas, not this package.
+    ``nearest(X, C)`` ranks centres with one matrix product (|x|^2 - 2 x.c + |c|^2),
+    recomputes rows whose two best centres are within rounding of each other
+    with direct differences, and returns labels (ties to the lower index) and
+    exact squared distances, so it agrees with the column expression used to
+    label rows afterwards.
     """
     names = list(features)
 
@@ -107,7 +112,7 @@ def _kernels(features: Sequence[str]):
             raise ValueError("k-means features hold missing values; fill them before clustering")
         return X
 
-    def distances(X, C):
+    def exact(X, C):
         import numpy
 
         D = numpy.empty((X.shape[0], C.shape[0]))
@@ -116,7 +121,24 @@ def _kernels(features: Sequence[str]):
             D[:, j] = numpy.einsum("ij,ij->i", diff, diff)
         return D
 
-    return matrix, distances
+    def nearest(X, C, x2=None):
+        import numpy
+
+        if x2 is None:
+            x2 = numpy.einsum("ij,ij->i", X, X)
+        c2 = numpy.einsum("ij,ij->i", C, C)
+        D = x2[:, None] - 2.0 * (X @ C.T) + c2[None, :]
+        lab = D.argmin(axis=1)
+        if C.shape[0] > 1:
+            two = numpy.partition(D, 1, axis=1)[:, :2]
+            scale = 1.0 + x2 + c2.max()
+            close = numpy.flatnonzero(two[:, 1] - two[:, 0] <= 1e-9 * scale)
+            if close.size:
+                lab[close] = exact(X[close], C).argmin(axis=1)
+        diff = X - C[lab]
+        return lab, numpy.einsum("ij,ij->i", diff, diff)
+
+    return matrix, nearest
 
 
 def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[str], keys: Sequence[str]) -> None:
@@ -131,7 +153,7 @@ def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[
     centers = {i: np.array(r.centers, float) for i, r in need}
     ucols = [_draw_u(r.seed, draw, keys).alias(f"u{i}") for i, r in need]
     key_names = list(keys)
-    matrix, distances = _kernels(features)
+    matrix, nearest_np = _kernels(features)
 
     def best(batches):
         import numpy as np
@@ -141,7 +163,7 @@ def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[
         for pdf in batches:
             X = matrix(pdf)
             for i, _ in need:
-                d2 = np.ones(len(X)) if draw == 0 else distances(X, centers[i]).min(axis=1)
+                d2 = np.ones(len(X)) if draw == 0 else nearest_np(X, centers[i])[1]
                 with np.errstate(divide="ignore"):
                     score = np.where(d2 > 0, -np.log(pdf[f"u{i}"].to_numpy()) / np.where(d2 > 0, d2, 1.0), np.inf)
                 if not len(score) or not np.isfinite(score).any():
@@ -186,7 +208,7 @@ def _lloyd_step(data: DataFrame, runs: list[_Run], features: Sequence[str]) -> l
     """
     active = [(i, np.array(r.centers, float)) for i, r in enumerate(runs) if not r.done]
     d = len(features)
-    matrix, distances = _kernels(features)
+    matrix, nearest_np = _kernels(features)
 
     def partial(batches):
         import numpy as np
@@ -197,10 +219,9 @@ def _lloyd_step(data: DataFrame, runs: list[_Run], features: Sequence[str]) -> l
             X = matrix(pdf)
             if not len(X):
                 continue
+            x2 = np.einsum("ij,ij->i", X, X)
             for i, C in active:
-                D = distances(X, C)
-                lab = D.argmin(axis=1)
-                dist = D[np.arange(len(lab)), lab]
+                lab, dist = nearest_np(X, C, x2)
                 onehot = np.zeros((len(lab), len(C)))
                 onehot[np.arange(len(lab)), lab] = 1.0
                 n, w, sums = acc[i]

@@ -284,44 +284,68 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     """Pearson correlation of every ordered pair of numeric columns, pairwise complete.
 
     n counts rows where both are present; corr is null when either column is
-    constant there or n < 2. A first pass takes each column's mean; the
-    second explodes every row into its complete pairs of mean-centred values
-    and sums them per pair (partial sums per task, a shuffle of one row per
-    pair and task). Centring keeps the sums well conditioned for large
-    values such as identifiers. Both orders of each pair are emitted.
+    constant there or n < 2. A first pass takes each column's mean. In the
+    second, each task turns its Arrow batches into a mean-centred matrix X
+    with presence mask M and accumulates, for all pairs at once, the counts
+    M'M, sums X'M, squares (X*X)'M and cross products X'X, plus each column's
+    minimum and maximum over the rows where the other is present. Spark adds
+    the per-task m x m blocks; centring keeps the sums well conditioned for
+    large values such as identifiers.
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if _numeric(f.dataType)]
-    spark = df.sparkSession
+    m = len(cols)
     x = df.select(*[to_double(df, c).alias(f"c{i}") for i, c in enumerate(cols)])
-    means = x.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(len(cols))]).first()
-    centred = F.array(*[F.col(f"c{i}") - F.lit(means[f"c{i}"] or 0.0) for i in range(len(cols))])
-    pair_ids = F.array(*[F.lit(i * len(cols) + j) for i in range(len(cols)) for j in range(i, len(cols))])
-    m = F.lit(len(cols))
-    long = (x.select(centred.alias("v"), F.explode(pair_ids).alias("p"))
-              .select(F.floor(F.col("p") / m).cast("int").alias("i"), (F.col("p") % m).cast("int").alias("j"), "v")
-              .select("i", "j", F.element_at("v", F.col("i") + 1).alias("a"),
-                      F.element_at("v", F.col("j") + 1).alias("b"))
-              .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    sums = long.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("a").alias("sa"), F.sum("b").alias("sb"),
-        F.sum(F.col("a") * F.col("a")).alias("saa"), F.sum(F.col("b") * F.col("b")).alias("sbb"),
-        F.sum(F.col("a") * F.col("b")).alias("sab"),
-        (F.min("a") < F.max("a")).alias("va"), (F.min("b") < F.max("b")).alias("vb"))
-    n = F.col("n").cast("double")
-    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
-    var_a = n * F.col("saa") - F.col("sa") * F.col("sa")
-    var_b = n * F.col("sbb") - F.col("sb") * F.col("sb")
-    ok = (F.col("n") >= 2) & F.col("va") & F.col("vb") & (var_a > 0) & (var_b > 0)
+    means = x.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(m)]).first()
+    shift = [float(means[f"c{i}"] or 0.0) for i in range(m)]
+
+    def partial(batches):
+        import numpy as np
+        import pandas as pd
+
+        n = np.zeros((m, m))
+        s = np.zeros((m, m))
+        q = np.zeros((m, m))
+        p = np.zeros((m, m))
+        lo = np.full((m, m), np.inf)
+        hi = np.full((m, m), -np.inf)
+        for pdf in batches:
+            X = pdf.to_numpy(dtype=float) - np.array(shift)
+            present = ~np.isnan(X)
+            Xz = np.where(present, X, 0.0)
+            Mf = present.astype(float)
+            n += Mf.T @ Mf
+            s += Xz.T @ Mf
+            q += (Xz * Xz).T @ Mf
+            p += Xz.T @ Xz
+            for j in range(m):
+                rows = present[:, j]
+                if rows.any():
+                    sub = X[rows]
+                    lo[:, j] = np.fmin(lo[:, j], np.where(np.isnan(sub), np.inf, sub).min(axis=0))
+                    hi[:, j] = np.fmax(hi[:, j], np.where(np.isnan(sub), -np.inf, sub).max(axis=0))
+        ii, jj = np.meshgrid(np.arange(m), np.arange(m), indexing="ij")
+        yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel().astype("int64"), "s": s.ravel(),
+                            "q": q.ravel(), "p": p.ravel(), "lo": lo.ravel(), "hi": hi.ravel()})
+
+    schema = "i int, j int, n long, s double, q double, p double, lo double, hi double"
+    blocks = (x.mapInPandas(partial, schema).groupBy("i", "j")
+               .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q"), F.sum("p").alias("p"),
+                    F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+    a = blocks.alias("a")
+    b = blocks.select(F.col("i").alias("bi"), F.col("j").alias("bj"), F.col("s").alias("sb"),
+                      F.col("q").alias("sbb"), F.col("lo").alias("blo"), F.col("hi").alias("bhi"))
+    pairs = a.join(b, (F.col("i") == F.col("bj")) & (F.col("j") == F.col("bi")))
+    cnt = F.col("n").cast("double")
+    cov = cnt * F.col("p") - F.col("s") * F.col("sb")
+    var_a = cnt * F.col("q") - F.col("s") * F.col("s")
+    var_b = cnt * F.col("sbb") - F.col("sb") * F.col("sb")
+    ok = ((F.col("n") >= 2) & (F.col("lo") < F.col("hi")) & (F.col("blo") < F.col("bhi"))
+          & (var_a > 0) & (var_b > 0))
     corr = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
-    pairs = spark.createDataFrame([(i, j) for i in range(len(cols)) for j in range(i, len(cols))], "i int, j int")
-    upper = pairs.join(sums.select("i", "j", "n", corr.alias("corr")), ["i", "j"], "left")
-    both = upper.select(F.explode(F.array_distinct(F.array(
-        F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
-        F.struct(F.col("j").alias("a"), F.col("i").alias("b"))))).alias("p"), "n", "corr")
     names = F.array(*[F.lit(c) for c in cols])
-    return both.select(F.element_at(names, F.col("p.a") + 1).alias("feature_a"),
-                       F.element_at(names, F.col("p.b") + 1).alias("feature_b"),
-                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "corr")
+    return pairs.select(F.element_at(names, F.col("i") + 1).alias("feature_a"),
+                        F.element_at(names, F.col("j") + 1).alias("feature_b"),
+                        F.col("n").cast("bigint").alias("n"), corr.alias("corr"))
 
 
 def coercion_failures(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -272,3 +272,27 @@ def segment_drift(spark: SparkSession, root: str) -> DataFrame:
             rows.append((p, c, name, a, b, delta))
     return spark.createDataFrame(
         rows, "prior_cluster int, current_cluster int, measure string, prior double, current double, delta double")
+
+
+def _kmeans_segment_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched snapshot rows carrying their k-means cluster as ``segment``."""
+    snap, fit = model_rows(spark, root, scaler=True)
+    z = fit.scaler.transform(snap, keep=C.SNAPSHOT_COLUMNS)
+    labelled = _fit_kmeans(z, spark=spark, root=root).assign(z).select(*C.SNAPSHOT_COLUMNS, "cluster")
+    return enrich_join(labelled, read_table(spark, root, CURRENT), C.KEYS).withColumn("segment", F.col("cluster"))
+
+
+def kmeans_passport(spark: SparkSession, root: str) -> DataFrame:
+    """Segment passport on the k-means clusters: z-scores of the flags, log-lift of household levels, heat."""
+    from segmentkit.plans.segments import passport_of
+
+    passport, _ = passport_of(_kmeans_segment_rows(spark, root))
+    return passport.select("segment", "feature", "score", "heat")
+
+
+def kmeans_top_features(spark: SparkSession, root: str, chosen: int = 1, n: int = 20) -> DataFrame:
+    """The top n passport traits of one k-means cluster, with every cluster's score and heat."""
+    from segmentkit.plans.segments import passport_of
+
+    passport, seg = passport_of(_kmeans_segment_rows(spark, root))
+    return S.top_features(passport, seg, chosen, n)

@@ -40,13 +40,24 @@ def _filled_flags(rows: DataFrame, exact: bool = True) -> DataFrame:
     return medians_to_fill(medians).transform(rows)
 
 
-def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, S.Segments]:
-    """Segment rows with median-filled flags and attributes as text ('Onbekend' when missing)."""
-    rows = _segment_rows(spark, root)
+def prepare_segment_rows(rows: DataFrame) -> tuple[DataFrame, S.Segments]:
+    """Rows carrying ``segment``: flags median-filled, attributes as text ('Onbekend' when missing)."""
     prepared = impute_category(_filled_flags(rows), C.EDM_ATTRIBUTES)
     return prepared, S.Segments.of(prepared, "segment")
 
 
+def passport_of(rows: DataFrame) -> tuple[DataFrame, S.Segments]:
+    """Passport (segment, feature, score, heat) of enriched rows carrying ``segment``."""
+    prepared, seg = prepare_segment_rows(rows)
+    numeric = S.zscore_wide(prepared, seg, C.PASSPORT_FLAGS)
+    categorical = S.lift_wide(prepared, seg, C.EDM_ATTRIBUTES)
+    return S.passport(numeric, categorical, seg), seg
+
+
+def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, S.Segments]:
+    return prepare_segment_rows(_segment_rows(spark, root))
+
+
 def median_impute(spark: SparkSession, root: str) -> DataFrame:
     """The four passport flags as double, nulls set to each column's median."""
     snap, _ = model_rows(spark, root)
@@ -111,10 +122,7 @@ def cluster_lift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _passport(spark: SparkSession, root: str) -> tuple[DataFrame, S.Segments]:
-    rows, seg = _prepared(spark, root)
-    numeric = S.zscore_wide(rows, seg, C.PASSPORT_FLAGS)
-    categorical = S.lift_wide(rows, seg, C.EDM_ATTRIBUTES)
-    return S.passport(numeric, categorical, seg), seg
+    return passport_of(_segment_rows(spark, root))
 
 
 def tenure_passport(spark: SparkSession, root: str) -> DataFrame:
