@@ -16,10 +16,14 @@ model's assignment and per-cluster sums, and only the k x d sums reach the
 driver. The per-row distance work of the fit runs as numpy on Arrow batches
 inside each task (one matrix operation per batch instead of an expression
 with k x d terms per model, which outgrows the JVM code generator when many
-restarts run together); the final labelling is a plain column expression. A model stops when an iteration reproduces the previous one's
-cluster counts and sums, i.e. when its labelling is a fixed point: each
-centre is the mean of its rows and each row is nearest its own centre. An
-empty cluster is re-seeded with the row farthest from its centre.
+restarts run together); the final labelling is a plain column expression.
+
+Restarts are compared once their centres settle (summed squared shift below
+a tolerance times the mean feature variance); the best one then runs until
+an iteration reproduces the previous one's cluster counts and sums, i.e.
+until its labelling is a fixed point: each centre is the mean of its rows
+and each row is nearest its own centre. An empty cluster is re-seeded with
+the row farthest from its centre.
 
 Clusters are numbered 1..k by descending size, ties by centre coordinates.
 """
@@ -255,8 +259,15 @@ def _same(a: tuple | None, b: tuple) -> bool:
 
 
 def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Sequence[int], seed: int = 42,
-             n_init: int = 10, max_iter: int = 300) -> dict[int, KMeansModel]:
-    """Fit k-means for every k in ``ks`` (best of ``n_init`` restarts each) in shared scans."""
+             n_init: int = 10, max_iter: int = 300, tol: float = 1e-4) -> dict[int, KMeansModel]:
+    """Fit k-means for every k in ``ks``: best of ``n_init`` restarts each, in shared scans.
+
+    Restarts compete as in the classic formulation: each runs until its
+    centres move less than ``tol`` times the mean feature variance (summed
+    squared shift), and the restart with the lowest within-cluster sum of
+    squares at that point wins. Only the winner then continues until its
+    labelling is an exact fixed point, so losing restarts stop costing scans.
+    """
     features = tuple(features)
     data = df.select(*keys, *features)
     parallelism = df.sparkSession.sparkContext.defaultParallelism
@@ -264,7 +275,11 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
         data = data.repartition(parallelism)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        variances = data.agg(*[F.var_pop(f).alias(f"v{t}") for t, f in enumerate(features)]).first()
+        threshold = tol * float(np.mean([variances[f"v{t}"] or 0.0 for t in range(len(features))]))
         runs = [_Run(k=k, seed=seed + r) for k in ks for r in range(n_init)]
+        settled = [False] * len(runs)
+        chosen: dict[int, int] = {}
         for draw in range(max(ks)):
             _seed_draw(data, runs, draw, features, keys)
         for _ in range(max_iter):
@@ -290,14 +305,27 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
                 run.counts = counts
                 run.wcss = float(sum(got[j]["wcss"] for j in range(run.k)))
                 if _same(run.prev, state):
-                    run.done = True
+                    run.done = settled[i] = True
                     continue
                 run.prev = state
-                run.centers = [list(sums[j] / counts[j]) for j in range(run.k)]
+                new_centers = [list(sums[j] / counts[j]) for j in range(run.k)]
+                shift = float(np.sum((np.array(new_centers) - np.array(run.centers)) ** 2))
+                settled[i] = settled[i] or shift <= threshold
+                run.centers = new_centers
+            for k in ks:
+                if k in chosen:
+                    continue
+                members = [i for i, r in enumerate(runs) if r.k == k]
+                if all(settled[i] for i in members):
+                    winner = min(members, key=lambda i: (runs[i].wcss, i))
+                    chosen[k] = winner
+                    for i in members:
+                        if i != winner:
+                            runs[i].done = True
         best: dict[int, KMeansModel] = {}
         for k in ks:
-            candidates = [r for r in runs if r.k == k and r.wcss is not None]
-            run = min(candidates, key=lambda r: r.wcss)
+            members = [i for i, r in enumerate(runs) if r.k == k and r.wcss is not None]
+            run = runs[chosen[k]] if k in chosen else runs[min(members, key=lambda i: (runs[i].wcss, i))]
             order = sorted(range(k), key=lambda j: (-run.counts[j], tuple(run.centers[j])))
             best[k] = KMeansModel(features, tuple(tuple(float(v) for v in run.centers[j]) for j in order),
                                   tuple(int(run.counts[j]) for j in order), run.wcss, run.iterations)
@@ -307,9 +335,9 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
 
 
 def fit(df: DataFrame, features: Sequence[str], keys: Sequence[str], k: int = 4, seed: int = 42,
-        n_init: int = 10, max_iter: int = 300) -> KMeansModel:
+        n_init: int = 10, max_iter: int = 300, tol: float = 1e-4) -> KMeansModel:
     """Fit k-means with k clusters: best of ``n_init`` k-means++ restarts (seeds seed, seed+1, ...)."""
-    return fit_many(df, features, keys, [k], seed, n_init, max_iter)[k]
+    return fit_many(df, features, keys, [k], seed, n_init, max_iter, tol)[k]
 
 
 def total_sum_of_squares(df: DataFrame, features: Sequence[str]) -> float:

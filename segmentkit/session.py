@@ -3,13 +3,16 @@
 Jobs write snapshots, tables, exports, model state and streaming checkpoints
 under one *workspace*: the session setting ``segmentkit.workspace`` when a
 deployment sets it, else a ``segmentkit`` folder inside the cluster's shared
-``spark.checkpoint.dir``. A job never falls back to a machine-local folder:
-without either setting it stops with an error.
+``spark.checkpoint.dir``. On a cluster a job never falls back to a
+machine-local folder: without either setting it stops with an error. A
+session with a ``local`` master runs on one machine, so there a fresh scratch
+folder becomes the checkpoint folder when none is set.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +58,10 @@ def workspace(spark: SparkSession) -> str:
     if value:
         return value.rstrip("/")
     ckpt = checkpoint_dir(spark)
+    if not ckpt and spark.sparkContext.master.startswith("local"):
+        ckpt = tempfile.mkdtemp(prefix="segmentkit-")
+        spark.sparkContext.setCheckpointDir(ckpt)
+        ckpt = spark.sparkContext.getCheckpointDir()
     if not ckpt:
         raise RuntimeError(
             "No shared folder to write to: set spark.checkpoint.dir (or "

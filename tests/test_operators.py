@@ -217,3 +217,32 @@ def test_strict_numeric_names_column_and_count(spark):
         strict_numeric(df, ["s"])
     ok = spark.createDataFrame([(" 7 ",), (None,)], "s string")
     assert [r.s for r in strict_numeric(ok, ["s"]).collect()] == [7.0, None]
+
+
+def test_feature_matrix_fills_encodes_and_ignores_unseen_levels(spark):
+    train = spark.createDataFrame([(1.0, "a", 1), (None, "b", 1), (3.0, None, 2)], "x double, c string, g int")
+    matrix, vocab = FE.feature_matrix(train, ["x"], ["c"], by="g")
+    assert matrix.columns == ["x", "c=Onbekend", "c=a", "c=b", "g"]
+    assert [tuple(r) for r in matrix.collect()] == [(1.0, 0, 1, 0, 1), (2.0, 0, 0, 1, 1), (3.0, 1, 0, 0, 2)]
+    other = spark.createDataFrame([(5.0, "z", 3)], "x double, c string, g int")
+    again, _ = FE.feature_matrix(other, ["x"], ["c"], by="g", vocabulary=vocab)
+    assert [tuple(r) for r in again.collect()] == [(5.0, 0, 0, 0, 3)]
+
+
+def test_lenient_and_strict_casts(spark):
+    from segmentkit.operators.relational import cast_columns, coerce_numeric, drop_missing, filter_segment
+
+    df = spark.createDataFrame([("1.5", 1), ("x", 2), (None, 2)], "s string, g int")
+    assert [r.s for r in coerce_numeric(df, ["s", "absent"]).collect()] == [1.5, None, None]
+    assert drop_missing(df, "s").count() == 2
+    assert filter_segment(df, "g", 2).count() == 2
+    with pytest.raises(Exception):
+        cast_columns(df, {"s": "double"}).collect()
+
+
+def test_snapshot_names_use_day_month_year():
+    import datetime as dt
+
+    from segmentkit.sources.snapshots import snapshot_path
+
+    assert snapshot_path("/w/", "model", dt.date(2026, 2, 28)) == "/w/model_280226.parquet"
