@@ -52,7 +52,7 @@ def mean_fit(df: DataFrame, cols: Sequence[str]) -> Means:
 
 
 def median_fit(df: DataFrame, cols: Sequence[str], exact: bool = True) -> Quantiles:
-    return Quantiles({c: to_double(df, c) for c in cols}, (0.5,), exact)
+    return Quantiles({c: to_double(df, c) for c in cols}, (0.5,), exact, frame=df)
 
 
 def medians_to_fill(fitted: dict[str, tuple]) -> FillValues:
@@ -218,7 +218,7 @@ class QuantileBands:
 
 
 def bands_fit(df: DataFrame, cols: Sequence[str], probs=(0.25, 0.5), exact: bool = True) -> Quantiles:
-    return Quantiles({c: to_double(df, c) for c in cols}, probs, exact)
+    return Quantiles({c: to_double(df, c) for c in cols}, probs, exact, frame=df)
 
 
 def quantile_band(df: DataFrame, col: str, labels: tuple[str, str, str, str], out: str,

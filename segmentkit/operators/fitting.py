@@ -17,6 +17,8 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.operators.quantiles import resolve, sketch_exprs
+
 _ids = itertools.count()
 
 # percentile_approx accuracy: rank error at most 1/accuracy of the count.
@@ -41,10 +43,8 @@ def _tag() -> str:
     return f"_f{next(_ids)}"
 
 
-def quantile_expr(col: Column, probs: Sequence[float], exact: bool = True) -> Column:
-    """Linear-interpolation quantiles (exact), or rank-bounded approximate ones."""
-    if exact:
-        return F.percentile(col, list(probs))
+def quantile_expr(col: Column, probs: Sequence[float]) -> Column:
+    """Rank-bounded approximate quantiles with memory bounded per column."""
     return F.percentile_approx(col, list(probs), APPROX_ACCURACY)
 
 
@@ -63,19 +63,36 @@ class Means:
 
 
 class Quantiles:
-    """Quantiles of each column at the given probabilities, nulls skipped."""
-
-    def __init__(self, columns: dict[str, Column], probs: Sequence[float], exact: bool = True):
+    """Quantiles of each column at the given probabilities, nulls skipped.
+
+    Exact quantiles (linear interpolation) need the rows they came from:
+    the shared aggregation only seeds them with sketches, and
+    ``quantiles.resolve`` finishes them in a few bounded passes over
+    ``frame``.
+    """
+
+    def __init__(self, columns: dict[str, Column], probs: Sequence[float], exact: bool = True,
+                 frame: DataFrame | None = None):
+        if exact and frame is None:
+            raise ValueError("exact quantiles need the frame their columns come from")
         self.columns = columns
         self.probs = tuple(probs)
         self.exact = exact
+        self.frame = frame
         self.tag = _tag()
 
     def exprs(self) -> list[Column]:
-        return [quantile_expr(c, self.probs, self.exact).alias(f"{self.tag}_{i}")
+        if self.exact:
+            return [e for i, c in enumerate(self.columns.values())
+                    for e in sketch_exprs(c.cast("double"), self.probs, f"{self.tag}_{i}")]
+        return [quantile_expr(c, self.probs).alias(f"{self.tag}_{i}")
                 for i, c in enumerate(self.columns.values())]
 
     def build(self, row: dict[str, Any]) -> dict[str, tuple[float | None, ...]]:
+        if self.exact:
+            seeds = [(row.get(f"{self.tag}_{i}_n"), row.get(f"{self.tag}_{i}_b")) for i in range(len(self.columns))]
+            values = resolve(self.frame, list(self.columns.values()), self.probs, seeds)
+            return dict(zip(self.columns, values))
         out = {}
         for i, n in enumerate(self.columns):
             value = row.get(f"{self.tag}_{i}")

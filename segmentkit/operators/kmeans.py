@@ -1,13 +1,15 @@
 """Reproducible k-means on DataFrames.
 
 Seeding is k-means++ (Arthur and Vassilvitskii, 2007) drawn by weighted
-sampling (Efraimidis and Spirakis, 2006): for draw j each row gets
-``u = (h + 0.5) / 2^32`` from the first 8 hex digits ``h`` of
-``md5(seed|j|keys)``, and the row with the smallest ``-ln(u) / D2`` becomes
-the next centre, ``D2`` being its squared distance to the nearest centre
-chosen so far (1 for the first draw; rows with ``D2 = 0`` are skipped). The
-draw depends on the keys and values only, never on partitioning, so the
-result is the same on 1 or 1000 executors.
+sampling (Efraimidis and Spirakis, 2006): every row's keys are hashed once
+in the JVM (``xxhash64``); for restart seed ``s`` and draw ``j`` each task
+mixes that hash with a salt of ``(s, j)`` through the SplitMix64 finaliser
+(Steele et al., 2014) to get ``u = (top 53 bits + 0.5) / 2^53``, and the row
+with the smallest ``-ln(u) / D2`` becomes the next centre, ``D2`` being its
+squared distance to the nearest centre chosen so far (1 for the first draw;
+rows with ``D2 = 0`` are skipped). The draw depends on the keys and values
+only, never on partitioning, so the result is the same on 1 or 1000
+executors.
 
 Lloyd iterations then assign every row to its nearest centre (ties to the
 lower index) and average per cluster. All restarts (and, for the elbow
@@ -38,7 +40,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TWO_32 = float(2 ** 32)
+_MASK64 = (1 << 64) - 1
+# SplitMix64 constants: the golden-ratio increment and the two finaliser multipliers.
+_GOLDEN = 0x9E3779B97F4A7C15
+_MIX1 = 0xBF58476D1CE4E5B9
+_MIX2 = 0x94D049BB133111EB
 
 
 def _sq_dist(xs: Sequence[Column], center: Sequence[float]) -> Column:
@@ -55,10 +61,26 @@ def nearest(xs: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:
     return options[0] if len(options) == 1 else F.least(*options)
 
 
-def _draw_u(seed: int, draw: int, keys: Sequence[str]) -> Column:
-    text = F.concat_ws("|", F.lit(str(seed)), F.lit(str(draw)), *[F.col(k).cast("string") for k in keys])
-    h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double")
-    return (h + F.lit(0.5)) / F.lit(_TWO_32)
+def _mix64(z: int) -> int:
+    """SplitMix64 finaliser on a Python int (the driver-side salt)."""
+    z = ((z ^ (z >> 30)) * _MIX1) & _MASK64
+    z = ((z ^ (z >> 27)) * _MIX2) & _MASK64
+    return z ^ (z >> 31)
+
+
+def _salt(seed: int, draw: int) -> int:
+    return _mix64((seed * _GOLDEN + draw + 1) & _MASK64)
+
+
+def _uniforms(row_hash, salt: int):
+    """Per-row uniforms in (0, 1) from the keys' hash (int64 array) and a draw's salt."""
+    import numpy
+
+    z = row_hash.astype(numpy.int64).view(numpy.uint64) ^ numpy.uint64(salt)
+    z = (z ^ (z >> numpy.uint64(30))) * numpy.uint64(_MIX1)
+    z = (z ^ (z >> numpy.uint64(27))) * numpy.uint64(_MIX2)
+    z = z ^ (z >> numpy.uint64(31))
+    return ((z >> numpy.uint64(11)).astype(float) + 0.5) / float(2 ** 53)
 
 
 @dataclass
@@ -148,14 +170,16 @@ def _kernels(features: Sequence[str]):
 def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[str], keys: Sequence[str]) -> None:
     """One k-means++ draw for every run that still needs a centre.
 
-    The hash weights are computed in the JVM; each task scores its rows with
-    numpy and returns only its best candidate per run.
+    The keys' hash is computed in the JVM; each task derives every run's
+    uniforms from it, scores its rows with numpy and returns only its best
+    candidate per run.
     """
     need = [(i, r) for i, r in enumerate(runs) if len(r.centers) == draw and r.k > draw]
     if not need:
         return
     centers = {i: np.array(r.centers, float) for i, r in need}
-    ucols = [_draw_u(r.seed, draw, keys).alias(f"u{i}") for i, r in need]
+    salts = {i: _salt(r.seed, draw) for i, r in need}
+    uniforms = _uniforms
     key_names = list(keys)
     matrix, nearest_np = _kernels(features)
 
@@ -166,10 +190,12 @@ def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[
         out = []
         for pdf in batches:
             X = matrix(pdf)
+            row_hash = pdf["_h"].to_numpy()
             for i, _ in need:
                 d2 = np.ones(len(X)) if draw == 0 else nearest_np(X, centers[i])[1]
+                u = uniforms(row_hash, salts[i])
                 with np.errstate(divide="ignore"):
-                    score = np.where(d2 > 0, -np.log(pdf[f"u{i}"].to_numpy()) / np.where(d2 > 0, d2, 1.0), np.inf)
+                    score = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1.0), np.inf)
                 if not len(score) or not np.isfinite(score).any():
                     continue
                 top = np.flatnonzero(score == score.min())
@@ -180,7 +206,8 @@ def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[
 
     key_types = ", ".join(f"{k} {data.schema[k].dataType.simpleString()}" for k in key_names)
     schema = f"run int, score double, {key_types}, " + ", ".join(f"x{t} double" for t in range(len(features)))
-    rows = data.select(*keys, *features, *ucols).mapInPandas(best, schema).collect()
+    hashed = data.select(*keys, *features, F.xxhash64(*[F.col(k) for k in keys]).alias("_h"))
+    rows = hashed.mapInPandas(best, schema).collect()
     chosen = {}
     for row in rows:
         cand = (row["score"], tuple(row[k] for k in key_names), tuple(row[f"x{t}"] for t in range(len(features))))

@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from segmentkit.functions.parsing import is_readable_number, to_double
 from segmentkit.functions.stats import unpivot
 from segmentkit.operators.fitting import quantile_expr
+from segmentkit.operators.quantiles import exact_quantiles, resolve, sketch_exprs
 
 
 def _numeric(dtype) -> bool:
@@ -70,18 +71,26 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True, names=("col
     bounded per column.
     """
     col_name, std_name = names
+    probs = (0.25, 0.5, 0.75)
+    exact_q = exact_quantiles(df, {c: to_double(df, c) for c in cols}, probs) if exact else {}
     aggs = []
     for i, c in enumerate(cols):
         x = to_double(df, c)
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), quantile_expr(x, (0.25, 0.5, 0.75), exact).alias(f"q{i}"),
-                 F.max(x).alias(f"hi{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        if not exact:
+            aggs.append(quantile_expr(x, probs).alias(f"q{i}"))
     agg = df.agg(*aggs)
-    items = [F.struct(F.lit(c).alias(col_name), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                      F.col(f"s{i}").alias(std_name), F.col(f"lo{i}").alias("min"),
-                      F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
-                      F.col(f"q{i}")[2].alias("p75"), F.col(f"hi{i}").alias("max"))
-             for i, c in enumerate(cols)]
+    items = []
+    for i, c in enumerate(cols):
+        if exact:
+            q = [F.lit(v).cast("double") for v in exact_q[c]]
+        else:
+            q = [F.col(f"q{i}")[j] for j in range(len(probs))]
+        items.append(F.struct(F.lit(c).alias(col_name), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
+                              F.col(f"s{i}").alias(std_name), F.col(f"lo{i}").alias("min"),
+                              q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"),
+                              F.col(f"hi{i}").alias("max")))
     return agg.select(F.inline(F.array(*items)))
 
 
@@ -210,14 +219,16 @@ def density_bins(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict[st
     for i, c in enumerate(cols):
         x = to_double(df, c)
         aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, [0.25, 0.75]).alias(f"q{i}"), F.stddev_samp(x).alias(f"s{i}")]
+                 F.stddev_samp(x).alias(f"s{i}"), *sketch_exprs(x, (0.25, 0.75), f"q{i}")]
     row = df.agg(*aggs).first()
+    seeds = [(row[f"q{i}_n"], row[f"q{i}_b"]) for i in range(len(cols))]
+    quartiles = resolve(df, [to_double(df, c) for c in cols], (0.25, 0.75), seeds)
     layout = {}
     for i, c in enumerate(cols):
         n = row[f"n{i}"]
         if not n:
             continue
-        q = row[f"q{i}"]
+        q = quartiles[i]
         bins, lo, hi = auto_bins(n, row[f"lo{i}"], row[f"hi{i}"], q[0], q[1])
         layout[c] = (bins, lo, hi, n, row[f"s{i}"])
     spark = df.sparkSession
