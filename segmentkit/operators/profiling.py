@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from segmentkit.functions.parsing import is_readable_number, to_double
 from segmentkit.functions.stats import unpivot
 from segmentkit.operators.fitting import quantile_expr
-from segmentkit.operators.quantiles import exact_quantiles, resolve, sketch_exprs
+from segmentkit.operators.quantiles import resolve, sketch_exprs
 
 
 def _numeric(dtype) -> bool:
@@ -72,26 +72,27 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True, names=("col
     """
     col_name, std_name = names
     probs = (0.25, 0.5, 0.75)
-    exact_q = exact_quantiles(df, {c: to_double(df, c) for c in cols}, probs) if exact else {}
+    xs = [to_double(df, c) for c in cols]
     aggs = []
-    for i, c in enumerate(cols):
-        x = to_double(df, c)
+    for i, x in enumerate(xs):
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
                  F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-        if not exact:
-            aggs.append(quantile_expr(x, probs).alias(f"q{i}"))
-    agg = df.agg(*aggs)
-    items = []
-    for i, c in enumerate(cols):
-        if exact:
-            q = [F.lit(v).cast("double") for v in exact_q[c]]
-        else:
-            q = [F.col(f"q{i}")[j] for j in range(len(probs))]
-        items.append(F.struct(F.lit(c).alias(col_name), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                              F.col(f"s{i}").alias(std_name), F.col(f"lo{i}").alias("min"),
-                              q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"),
-                              F.col(f"hi{i}").alias("max")))
-    return agg.select(F.inline(F.array(*items)))
+        aggs += sketch_exprs(x, probs, f"k{i}") if exact else [quantile_expr(x, probs).alias(f"q{i}")]
+    if not exact:
+        agg = df.agg(*aggs)
+        items = [F.struct(F.lit(c).alias(col_name), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
+                          F.col(f"s{i}").alias(std_name), F.col(f"lo{i}").alias("min"),
+                          F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
+                          F.col(f"q{i}")[2].alias("p75"), F.col(f"hi{i}").alias("max"))
+                 for i, c in enumerate(cols)]
+        return agg.select(F.inline(F.array(*items)))
+    row = df.agg(*aggs).first()
+    quartiles = resolve(df, xs, probs, [(row[f"k{i}_n"], row[f"k{i}_b"]) for i in range(len(cols))])
+    rows = [(c, row[f"n{i}"], row[f"m{i}"], row[f"s{i}"], row[f"lo{i}"], *quartiles[i], row[f"hi{i}"])
+            for i, c in enumerate(cols)]
+    schema = (f"{col_name} string, count bigint, mean double, {std_name} double, min double, "
+              "p25 double, p50 double, p75 double, max double")
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def min_max_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:

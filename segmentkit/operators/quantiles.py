@@ -151,36 +151,81 @@ def _place(t: _Target, below: int, groups: list[tuple[float, int]]) -> bool:
     return True
 
 
+def _in_bracket(t: _Target, value: float) -> bool:
+    key = _order_key(value)
+    return ((t.low is None or key >= _order_key(t.low)) and
+            (t.high is None or key <= _order_key(t.high)))
+
+
+def _bracket_groups(df: DataFrame, xs: Sequence[Column], targets: list[_Target]) -> DataFrame:
+    """(column, value, rows) for the values inside any bracket of their column.
+
+    One struct per column and row, kept when the value lies in one of that
+    column's brackets: plain comparisons inside whole-stage code generation.
+    """
+    by_column: dict[int, list[_Target]] = {}
+    for t in targets:
+        by_column.setdefault(t.column, []).append(t)
+    items = []
+    for c, ts in by_column.items():
+        x = xs[c]
+        cond = _inside(x, ts[0])
+        for t in ts[1:]:
+            cond = cond | _inside(x, t)
+        items.append(F.struct(F.lit(c).alias("c"), F.when(x.isNotNull() & cond, x).alias("x")))
+    long = df.select(F.inline(F.array(*items))) if len(items) > 1 else df.select(items[0].alias("s")).select("s.*")
+    return long.where(F.col("x").isNotNull()).groupBy("c", "x").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _split_groups(rows: list, targets: list[_Target]) -> dict[int, list[tuple[float, int]]]:
+    by_column: dict[int, list[tuple[float, int]]] = {}
+    for r in rows:
+        by_column.setdefault(r["c"], []).append((r["x"], r["n"]))
+    return {k: [g for g in by_column.get(t.column, []) if _in_bracket(t, g[0])] for k, t in enumerate(targets)}
+
+
 def _read_seeded(df: DataFrame, xs: Sequence[Column], targets: list[_Target], candidate_limit: int) -> None:
-    """One pass for the common case: rows below each seed bracket and its (value, rows) groups.
+    """One job for the common case: rows below and up to each seed bracket, and its (value, rows) groups.
 
-    The collect is capped; when the brackets hold more groups than the cap
-    allows, nothing is placed and the counting rounds take over.
+    The counts are plain aggregates. A bracket whose bounds are equal needs
+    no values: the counts prove it holds its ranks. Only values inside the
+    other brackets are grouped, and those groups are capped; when they hold
+    more groups than the cap allows, they are left to the counting rounds.
     """
     if not targets:
         return
-    items = []
+    counts_aggs = []
     for k, t in enumerate(targets):
         x = xs[t.column]
-        below = (x < F.lit(t.low)) if t.low is not None else F.lit(False)
-        keep = x.isNotNull() & (below | _inside(x, t))
-        items.append(F.when(keep, F.struct(F.lit(k).alias("t"), below.alias("below"),
-                                           F.when(~below, x).alias("x"))))
-    hits = F.filter(F.array(*items), lambda item: item.isNotNull())
-    cap = len(targets) * (candidate_limit + 1)
-    rows = (df.select(F.inline(hits)).groupBy("t", "below", "x")
-              .agg(F.count(F.lit(1)).alias("n")).limit(cap + 1).collect())
-    if len(rows) > cap:
-        return
-    below_rows: dict[int, int] = {}
-    groups: dict[int, list] = {}
-    for r in rows:
-        if r["below"]:
-            below_rows[r["t"]] = r["n"]
-        else:
-            groups.setdefault(r["t"], []).append((r["x"], r["n"]))
+        counts_aggs.append(F.count_if(x < F.lit(t.low)).alias(f"b{k}") if t.low is not None
+                           else F.lit(0).cast("long").alias(f"b{k}"))
+        counts_aggs.append(F.count_if(x <= F.lit(t.high)).alias(f"e{k}") if t.high is not None
+                           else F.count(x).alias(f"e{k}"))
+    counts = df.agg(*counts_aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(-1).alias("c"), F.lit(None).cast("double").alias("x"), F.col(f"b{k}").alias("n"),
+                 F.col(f"e{k}").alias("upto"), F.lit(k).alias("t")) for k in range(len(targets))])))
+    spread = [t for t in targets if t.low is None or t.low != t.high]
+    cap = len(spread) * (candidate_limit + 1)
+    if spread:
+        grouped = (_bracket_groups(df, xs, spread)
+                   .select("c", "x", "n", F.lit(0).cast("long").alias("upto"), F.lit(-1).alias("t"))
+                   .limit(cap + 1))
+        rows = grouped.unionByName(counts).collect()
+    else:
+        rows = counts.collect()
+    bounds = {r["t"]: (r["n"], r["upto"]) for r in rows if r["t"] >= 0}
+    values = [r for r in rows if r["t"] < 0]
     for k, t in enumerate(targets):
-        _place(t, below_rows.get(k, 0), groups.get(k, []))
+        below, upto = bounds[k]
+        if not (below <= t.ranks[0] and upto > t.ranks[-1]):
+            continue
+        if t.low is not None and t.low == t.high:
+            t.values = {r: float(t.low) for r in t.ranks}
+    if not spread or len(values) > cap:
+        return
+    groups = _split_groups(values, spread)
+    for k, t in enumerate(spread):
+        _place(t, bounds[targets.index(t)][0], groups[k])
 
 
 def _count(df: DataFrame, xs: Sequence[Column], targets: list[_Target]) -> None:
@@ -226,18 +271,9 @@ def _read(df: DataFrame, xs: Sequence[Column], targets: list[_Target]) -> None:
     rest = [t for t in targets if t.values is None]
     if not rest:
         return
-    items = []
-    for k, t in enumerate(rest):
-        x = xs[t.column]
-        items.append(F.struct(F.lit(k).alias("t"), F.when(x.isNotNull() & _inside(x, t), x).alias("x")))
-    hits = F.filter(F.array(*items), lambda item: item["x"].isNotNull())
-    groups = (df.select(F.inline(hits)).groupBy("t", "x")
-                .agg(F.count(F.lit(1)).alias("n")).collect())
-    by_target: dict[int, list] = {}
-    for g in groups:
-        by_target.setdefault(g["t"], []).append((g["x"], g["n"]))
+    groups = _split_groups(_bracket_groups(df, xs, rest).collect(), rest)
     for k, t in enumerate(rest):
-        if not _place(t, t.below, by_target.get(k, [])):
+        if not _place(t, t.below, groups[k]):
             raise RuntimeError("quantile bracket lost its ranks; the input changed between scans")
 
 
