@@ -93,6 +93,7 @@ class _Run:
     iterations: int = 0
     counts: list | None = None
     wcss: float | None = None
+    wcss_means: float | None = None
 
 
 @dataclass(frozen=True)
@@ -286,14 +287,19 @@ def _same(a: tuple | None, b: tuple) -> bool:
 
 
 def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Sequence[int], seed: int = 42,
-             n_init: int = 10, max_iter: int = 300, tol: float = 1e-4) -> dict[int, KMeansModel]:
+             n_init: int = 10, max_iter: int = 300, tol: float = 1e-4,
+             finish: bool = True) -> dict[int, KMeansModel]:
     """Fit k-means for every k in ``ks``: best of ``n_init`` restarts each, in shared scans.
 
     Restarts compete as in the classic formulation: each runs until its
     centres move less than ``tol`` times the mean feature variance (summed
     squared shift), and the restart with the lowest within-cluster sum of
-    squares at that point wins. Only the winner then continues until its
-    labelling is an exact fixed point, so losing restarts stop costing scans.
+    squares at that point wins. With ``finish`` only the winner then
+    continues until its labelling is an exact fixed point, so losing
+    restarts stop costing scans. Without it the winner stops too, and its
+    model is that last labelling with centres at the labelling's means and
+    the within-cluster sum of squares to those means (enough to compare
+    values of k; use ``finish`` to label rows).
     """
     features = tuple(features)
     data = df.select(*keys, *features)
@@ -333,10 +339,15 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
                 run.wcss = float(sum(got[j]["wcss"] for j in range(run.k)))
                 if _same(run.prev, state):
                     run.done = settled[i] = True
+                    run.wcss_means = run.wcss
                     continue
                 run.prev = state
                 new_centers = [list(sums[j] / counts[j]) for j in range(run.k)]
-                shift = float(np.sum((np.array(new_centers) - np.array(run.centers)) ** 2))
+                moved = (np.array(new_centers) - np.array(run.centers)) ** 2
+                shift = float(np.sum(moved))
+                # Same labels, centres at their means: each cluster's sum of squares
+                # drops by its size times the squared move of its centre.
+                run.wcss_means = run.wcss - float(np.dot(np.array(counts, float), moved.sum(axis=1)))
                 settled[i] = settled[i] or shift <= threshold
                 run.centers = new_centers
             for k in ks:
@@ -347,15 +358,16 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
                     winner = min(members, key=lambda i: (runs[i].wcss, i))
                     chosen[k] = winner
                     for i in members:
-                        if i != winner:
+                        if i != winner or not finish:
                             runs[i].done = True
         best: dict[int, KMeansModel] = {}
         for k in ks:
             members = [i for i, r in enumerate(runs) if r.k == k and r.wcss is not None]
             run = runs[chosen[k]] if k in chosen else runs[min(members, key=lambda i: (runs[i].wcss, i))]
             order = sorted(range(k), key=lambda j: (-run.counts[j], tuple(run.centers[j])))
+            wcss = run.wcss if finish or run.wcss_means is None else run.wcss_means
             best[k] = KMeansModel(features, tuple(tuple(float(v) for v in run.centers[j]) for j in order),
-                                  tuple(int(run.counts[j]) for j in order), run.wcss, run.iterations)
+                                  tuple(int(run.counts[j]) for j in order), wcss, run.iterations)
         return best
     finally:
         data.unpersist()

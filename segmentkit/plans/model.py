@@ -94,9 +94,15 @@ def cluster_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def elbow_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Within-cluster sum of squares of the best k-means fit for k = 1..10."""
+    """Within-cluster sum of squares of the best k-means fit for k = 1..10.
+
+    The curve is for choosing k, so each k stops once all its restarts have
+    settled (centre shift within tolerance) instead of running its winner to
+    an exact fixed point; the value is the winner's sum of squares to its
+    own cluster means.
+    """
     z, _ = standardized_rows(spark, root)
-    models = KM.fit_many(z, Z_FEATURES, C.KEYS, ELBOW_KS, seed=SEED, n_init=N_INIT)
+    models = KM.fit_many(z, Z_FEATURES, C.KEYS, ELBOW_KS, seed=SEED, n_init=N_INIT, finish=False)
     rows = [(k, float(models[k].wcss)) for k in ELBOW_KS]
     return spark.createDataFrame(rows, "k int, wcss double")
 

@@ -153,6 +153,36 @@ def test_elbow_on_four_points(spark):
     assert math.isclose(models[1].wcss, 101.0)
     assert math.isclose(models[2].wcss, 1.0)
     assert math.isclose(KM.total_sum_of_squares(df, ["x", "y"]), 101.0)
+    quick = KM.fit_many(df, ["x", "y"], ["id", "b"], [1, 2], n_init=3, finish=False)
+    assert math.isclose(quick[1].wcss, 101.0) and math.isclose(quick[2].wcss, 1.0)
+
+
+def test_unfinished_elbow_stops_at_settled_means(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        cx, cy = [(0.0, 0.0), (6.0, 1.0), (2.0, 7.0)][i % 3]
+        rows.append((i, "a", cx + rng.gauss(0, 1.5), cy + rng.gauss(0, 1.5)))
+    rows += [(1000 + i, "b", 0.5, 0.5) for i in range(20)]  # repeated feature vectors
+    df = spark.createDataFrame(rows, "id int, b string, x double, y double")
+    ks = [1, 2, 3, 4]
+    quick = KM.fit_many(df, ["x", "y"], ["id", "b"], ks, n_init=3, finish=False)
+    exact = KM.fit_many(df, ["x", "y"], ["id", "b"], ks, n_init=3)
+    X = np.array([(r[2], r[3]) for r in rows])
+    for k in ks:
+        C = np.array(quick[k].centers)
+        nearest = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
+        # Lloyd never raises the sum of squares: relabelling to the nearest
+        # centre and the exact finish can only lower it.
+        assert nearest <= quick[k].wcss + 1e-6
+        assert exact[k].wcss <= quick[k].wcss + 1e-6
+        assert quick[k].wcss <= exact[k].wcss * 1.01
+        assert sum(quick[k].sizes) == len(rows)
+    assert math.isclose(quick[1].wcss, exact[1].wcss)
 
 
 def test_pca_on_four_points(spark):
