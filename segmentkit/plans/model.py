@@ -248,7 +248,7 @@ def segment_drift(spark: SparkSession, root: str) -> DataFrame:
     for table in (PRIOR, CURRENT):
         z, fit = standardized_rows(spark, root, table)
         model = _fit_kmeans(z, spark=spark, root=root, table=table)
-        snap, _ = model_rows(spark, root, table)
+        snap = fit.snapshot(prepare(read_table(spark, root, table)))
         labelled = model.assign(fit.scaler.transform(snap, keep=C.KEYS + C.MODEL_FEATURES)
                                 .select(*C.KEYS, *C.MODEL_FEATURES, *[F.col(f"z_{f}") for f in C.MODEL_FEATURES]))
         seg = S.Segments.of(labelled, "cluster")

@@ -70,6 +70,26 @@ def test_pca_scores_are_centred_and_uncorrelated(spark, odd_z):
     assert math.isclose(row[3], fitted.eigenvalues[0], rel_tol=1e-9)
 
 
+def test_segment_drift_accounts_for_every_row(spark, tables):
+    root = tables["odd"]
+    rows = model.segment_drift(spark, root).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.measure, []).append(r)
+    prior_n = read_table(spark, root, base.PRIOR).count()
+    current_n = read_table(spark, root, base.CURRENT).count()
+    assert sum(r.prior for r in by["rows"]) == prior_n
+    assert sum(r.current for r in by["rows"]) == current_n
+    assert math.isclose(sum(r.prior for r in by["share_pct"]), 100.0)
+    assert math.isclose(sum(r.current for r in by["share_pct"]), 100.0)
+    pairs = {(r.prior_cluster, r.current_cluster) for r in rows}
+    assert sorted(p for p, _ in pairs) == sorted(c for _, c in pairs) == list(range(1, model.K + 1))
+    for r in rows:
+        if r.prior is not None and r.current is not None:
+            assert math.isclose(r.delta, r.current - r.prior, rel_tol=1e-12, abs_tol=1e-9)
+    assert set(by) == {"rows", "share_pct", *C.MODEL_FEATURES}
+
+
 def test_scaling_check_reports_sample_deviation(spark, tables):
     rows = base.scaling_check(spark, tables["odd"]).collect()
     n = read_table(spark, tables["odd"], base.CURRENT).count()
