@@ -1,0 +1,18 @@
+"""Cutting lineage with files that outlive any executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from segmentkit.session import checkpoint_dir, workspace
+
+
+def durable(frame: DataFrame) -> DataFrame:
+    """``frame`` written once to the shared checkpoint folder and read from there.
+
+    A session without a checkpoint folder gets one below the workspace.
+    """
+    spark: SparkSession = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark) or workspace(spark))
+    return frame.checkpoint(eager=True)
