@@ -64,12 +64,22 @@ class _Powers:
         return cls.up, cls.down
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of the bytes data[start:end] of each span, by one pass over the data."""
-    up, down = _Powers.to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = 1 << 18) -> np.ndarray:
+    """64-bit hash of the bytes data[start:end] of each span; spans are in order and do not overlap.
+
+    Works through about ``piece`` bytes at a time; a longer span stands alone.
+    """
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + piece, "right")))
+        own = data[begin:ends[last - 1]]
+        up, down = _Powers.to(len(own) + 1)
+        sums = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[own] * up[:len(own)], out=sums[1:])
+        hashes[first:last] = (sums[ends[first:last] - begin] - sums[starts[first:last] - begin]) * down[starts[first:last] - begin]
+        first = last
+    return mix(hashes)
 
 
 @dataclass
