@@ -22,10 +22,6 @@ from segmentkit.functions.parsing import to_double
 from segmentkit.functions.stats import unpivot
 from segmentkit.operators.fitting import Means, Moments, Quantiles, fit_all
 
-# Largest vocabulary an encoder will collect to the driver; beyond it the
-# levels are not categories but identifiers and encoding them is an error.
-MAX_LEVELS = 10000
-
 
 def _lit(value) -> Column:
     return F.lit(value).cast("double")
@@ -105,12 +101,10 @@ def impute_category(df: DataFrame, cols: Sequence[str], label: str = UNKNOWN_LEV
     return df.withColumns({c: F.coalesce(category_text(df, c), F.lit(label)) for c in cols})
 
 
-def distinct_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list[str]:
+def distinct_levels(df: DataFrame, col: str) -> list[str]:
     """Sorted distinct non-null values of a column (a small fitted vocabulary)."""
     rows = (df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v"))
-              .distinct().limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"column {col} has more than {max_levels} levels; refusing to encode it")
+              .distinct().collect())
     return sorted(r.v for r in rows)
 
 
@@ -125,17 +119,16 @@ def one_hot(df: DataFrame, col: str, levels: Sequence[str] | None = None,
     return df.withColumns(indicators).drop(col)
 
 
-def one_hot_long(df: DataFrame, ids: Sequence[str], col: str, levels: Sequence[str] | None = None,
-                 prefix: str | None = None) -> DataFrame:
-    """Long-form one-hot: one row per input row and level with ``column`` and ``value``."""
-    levels = list(levels) if levels is not None else distinct_levels(df, col)
+def one_hot_long(df: DataFrame, ids: Sequence[str], col: str, prefix: str | None = None) -> DataFrame:
+    """Long-form one-hot: one row per input row and level found, with ``column`` and ``value``.
+
+    The levels stay in the plan as a subquery; without any level there are no rows.
+    """
     prefix = f"{col}_" if prefix is None else prefix
-    pairs = F.array(*[
-        F.struct(F.lit(prefix + lv).alias("column"),
-                 F.coalesce(F.col(col) == F.lit(lv), F.lit(False)).cast("int").alias("value"))
-        for lv in levels
-    ])
-    return df.select(*ids, F.inline(pairs))
+    levels = df.select(F.col(col).cast("string").alias("v")).agg(F.sort_array(F.collect_set("v"))).scalar()
+    rows = df.select(*ids, F.col(col).alias("_level"), F.explode(levels).alias("_of"))
+    return rows.select(*ids, F.concat(F.lit(prefix), F.col("_of")).alias("column"),
+                       F.coalesce(F.col("_level") == F.col("_of"), F.lit(False)).cast("int").alias("value"))
 
 
 def _check_names(names: Sequence[str]) -> None:
@@ -167,11 +160,8 @@ class Vocabulary:
     levels: dict[str, tuple[str, ...]]
 
     @classmethod
-    def fit(cls, df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> "Vocabulary":
-        rows = (vocabulary_frame(df, cols).select("feature", "level")
-                .limit(max_levels + 1).collect())
-        if len(rows) > max_levels:
-            raise ValueError(f"more than {max_levels} levels in {list(cols)}; refusing to encode")
+    def fit(cls, df: DataFrame, cols: Sequence[str]) -> "Vocabulary":
+        rows = vocabulary_frame(df, cols).select("feature", "level").collect()
         out: dict[str, list[str]] = {c: [] for c in cols}
         for r in rows:
             out[r.feature].append(r.level)

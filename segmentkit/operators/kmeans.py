@@ -22,8 +22,7 @@ restarts run together); the final labelling is a plain column expression.
 
 Restarts are compared once their centres settle (summed squared shift below
 a tolerance times the mean feature variance); the best one then runs until
-an iteration reproduces the previous one's cluster counts and sums, i.e.
-until its labelling is a fixed point: each centre is the mean of its rows
+no row changes its cluster from one iteration to the next: each centre is the mean of its rows
 and each row is nearest its own centre. An empty cluster is re-seeded with
 the row farthest from its centre.
 
@@ -88,7 +87,8 @@ class _Run:
     k: int
     seed: int
     centers: list = field(default_factory=list)
-    prev: tuple | None = None
+    before: list | None = None  # centres of the previous iteration
+    settled: bool = False
     done: bool = False
     iterations: int = 0
     counts: list | None = None
@@ -239,6 +239,7 @@ def _lloyd_step(data: DataFrame, runs: list[_Run], features: Sequence[str]) -> l
     emits one partial row per run and cluster; Spark adds the partials.
     """
     active = [(i, np.array(r.centers, float)) for i, r in enumerate(runs) if not r.done]
+    before = {i: np.array(r.before, float) for i, r in enumerate(runs) if r.before is not None and r.settled}
     d = len(features)
     matrix, nearest_np = _kernels(features)
 
@@ -246,7 +247,7 @@ def _lloyd_step(data: DataFrame, runs: list[_Run], features: Sequence[str]) -> l
         import numpy as np
         import pandas as pd
 
-        acc = {i: (np.zeros(len(C)), np.zeros(len(C)), np.zeros((len(C), d))) for i, C in active}
+        acc = {i: (np.zeros(len(C)), np.zeros(len(C)), np.zeros((len(C), d)), np.zeros(len(C))) for i, C in active}
         for pdf in batches:
             X = matrix(pdf)
             if not len(X):
@@ -256,38 +257,28 @@ def _lloyd_step(data: DataFrame, runs: list[_Run], features: Sequence[str]) -> l
                 lab, dist = nearest_np(X, C, x2)
                 onehot = np.zeros((len(lab), len(C)))
                 onehot[np.arange(len(lab)), lab] = 1.0
-                n, w, sums = acc[i]
+                n, w, sums, moved = acc[i]
+                if i in before:
+                    moved += onehot.T @ (nearest_np(X, before[i], x2)[0] != lab)
                 n += onehot.sum(axis=0)
                 w += onehot.T @ dist
                 sums += onehot.T @ X
         rows = []
         for i, C in active:
-            n, w, sums = acc[i]
+            n, w, sums, moved = acc[i]
             for j in range(len(C)):
                 if n[j] > 0:
-                    rows.append((i, j, int(n[j]), float(w[j]), *sums[j].tolist()))
-        yield pd.DataFrame(rows, columns=["m", "j", "n", "wcss", *[f"s{t}" for t in range(d)]])
+                    rows.append((i, j, int(n[j]), int(moved[j]), float(w[j]), *sums[j].tolist()))
+        yield pd.DataFrame(rows, columns=["m", "j", "n", "moved", "wcss", *[f"s{t}" for t in range(d)]])
 
-    schema = "m int, j int, n long, wcss double, " + ", ".join(f"s{t} double" for t in range(d))
+    schema = "m int, j int, n long, moved long, wcss double, " + ", ".join(f"s{t} double" for t in range(d))
     part = data.select(*features).mapInPandas(partial, schema)
-    return part.groupBy("m", "j").agg(F.sum("n").alias("n"), F.sum("wcss").alias("wcss"),
+    return part.groupBy("m", "j").agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"), F.sum("wcss").alias("wcss"),
                                       *[F.sum(f"s{t}").alias(f"s{t}") for t in range(d)]).collect()
 
 
-def _same(a: tuple | None, b: tuple) -> bool:
-    """True when two iterations produced the same cluster counts and (within rounding) sums."""
-    if a is None:
-        return False
-    counts_a, sums_a = a
-    counts_b, sums_b = b
-    if counts_a != counts_b:
-        return False
-    scale = 1.0 + float(np.max(np.abs(sums_b))) if sums_b.size else 1.0
-    return bool(np.all(np.abs(sums_a - sums_b) <= 1e-9 * scale))
-
-
 def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Sequence[int], seed: int = 42,
-             n_init: int = 10, max_iter: int = 300, tol: float = 1e-4,
+             n_init: int = 10, max_iter: int = 100_000, tol: float = 1e-4,
              finish: bool = True) -> dict[int, KMeansModel]:
     """Fit k-means for every k in ``ks``: best of ``n_init`` restarts each, in shared scans.
 
@@ -295,8 +286,9 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
     centres move less than ``tol`` times the mean feature variance (summed
     squared shift), and the restart with the lowest within-cluster sum of
     squares at that point wins. With ``finish`` only the winner then
-    continues until its labelling is an exact fixed point, so losing
-    restarts stop costing scans. Without it the winner stops too, and its
+    continues until no row changes its cluster, so losing restarts stop
+    costing scans; a fit that has not got there after ``max_iter`` iterations
+    is an error. Without it the winner stops too, and its
     model is that last labelling with centres at the labelling's means and
     the within-cluster sum of squares to those means (enough to compare
     values of k; use ``finish`` to label rows).
@@ -311,7 +303,6 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
         variances = data.agg(*[F.var_pop(f).alias(f"v{t}") for t, f in enumerate(features)]).first()
         threshold = tol * float(np.mean([variances[f"v{t}"] or 0.0 for t in range(len(features))]))
         runs = [_Run(k=k, seed=seed + r) for k in ks for r in range(n_init)]
-        settled = [False] * len(runs)
         chosen: dict[int, int] = {}
         for draw in range(max(ks)):
             _seed_draw(data, runs, draw, features, keys)
@@ -330,36 +321,36 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
                 empty = [j for j in range(run.k) if j not in got]
                 if empty:
                     _relocate(data, run, empty, features, keys)
-                    run.prev = None
+                    run.before, run.settled = None, False
                     continue
                 counts = [got[j]["n"] for j in range(run.k)]
                 sums = np.array([[got[j][f"s{t}"] for t in range(len(features))] for j in range(run.k)], float)
-                state = (counts, sums)
                 run.counts = counts
                 run.wcss = float(sum(got[j]["wcss"] for j in range(run.k)))
-                if _same(run.prev, state):
-                    run.done = settled[i] = True
+                if run.settled and run.before is not None and not sum(row["moved"] for row in got.values()):
+                    run.done = True
                     run.wcss_means = run.wcss
                     continue
-                run.prev = state
                 new_centers = [list(sums[j] / counts[j]) for j in range(run.k)]
                 moved = (np.array(new_centers) - np.array(run.centers)) ** 2
                 shift = float(np.sum(moved))
                 # Same labels, centres at their means: each cluster's sum of squares
                 # drops by its size times the squared move of its centre.
                 run.wcss_means = run.wcss - float(np.dot(np.array(counts, float), moved.sum(axis=1)))
-                settled[i] = settled[i] or shift <= threshold
-                run.centers = new_centers
+                run.settled = run.settled or shift <= threshold
+                run.before, run.centers = run.centers, new_centers
             for k in ks:
                 if k in chosen:
                     continue
                 members = [i for i, r in enumerate(runs) if r.k == k]
-                if all(settled[i] for i in members):
+                if all(runs[i].settled for i in members):
                     winner = min(members, key=lambda i: (runs[i].wcss, i))
                     chosen[k] = winner
                     for i in members:
                         if i != winner or not finish:
                             runs[i].done = True
+        if not all(r.done for r in runs):
+            raise RuntimeError(f"k-means has no stable labelling after {max_iter} iterations")
         best: dict[int, KMeansModel] = {}
         for k in ks:
             members = [i for i, r in enumerate(runs) if r.k == k and r.wcss is not None]
@@ -374,7 +365,7 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
 
 
 def fit(df: DataFrame, features: Sequence[str], keys: Sequence[str], k: int = 4, seed: int = 42,
-        n_init: int = 10, max_iter: int = 300, tol: float = 1e-4) -> KMeansModel:
+        n_init: int = 10, max_iter: int = 100_000, tol: float = 1e-4) -> KMeansModel:
     """Fit k-means with k clusters: best of ``n_init`` k-means++ restarts (seeds seed, seed+1, ...)."""
     return fit_many(df, features, keys, [k], seed, n_init, max_iter, tol)[k]
 

@@ -23,9 +23,6 @@ from segmentkit.functions.stats import unpivot
 # Offset that keeps lift and log-lift finite for absent levels.
 EPS = 1e-9
 
-# More distinct segments than this means the column is not a segment label.
-MAX_SEGMENTS = 1000
-
 
 @dataclass(frozen=True)
 class Segments:
@@ -36,11 +33,8 @@ class Segments:
     sizes: tuple[int, ...]
 
     @classmethod
-    def of(cls, df: DataFrame, by: str, max_segments: int = MAX_SEGMENTS) -> "Segments":
-        rows = (df.groupBy(by).agg(F.count(F.lit(1)).alias("n")).where(F.col(by).isNotNull())
-                  .limit(max_segments + 1).collect())
-        if len(rows) > max_segments:
-            raise ValueError(f"{by} has more than {max_segments} distinct values; not a segment label")
+    def of(cls, df: DataFrame, by: str) -> "Segments":
+        rows = (df.groupBy(by).agg(F.count(F.lit(1)).alias("n")).where(F.col(by).isNotNull()).collect())
         rows = sorted(rows, key=lambda r: r[by])
         return cls(by, tuple(r[by] for r in rows), tuple(r["n"] for r in rows))
 

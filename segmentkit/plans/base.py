@@ -154,11 +154,11 @@ def read_model_snapshot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
 
 
 def snapshot_read_back(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Later stages start here: publish the model snapshot for ``as_of``, then read it.
+    """Later stages start here: read the model snapshot that was published for ``as_of``.
 
-    The reading step itself never recomputes and never falls back to another date.
+    Fails naming the date if there is none; it never recomputes and never
+    falls back to another date.
     """
-    clean_base_snapshot(spark, root, as_of)
     return read_model_snapshot(spark, root, as_of)
 
 

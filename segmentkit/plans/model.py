@@ -34,7 +34,7 @@ from segmentkit.plans.base import (
     standardized_rows,
 )
 from segmentkit.session import job_folder
-from segmentkit.sources.snapshots import path_exists, read_snapshot, write_snapshot, write_table
+from segmentkit.sources.snapshots import current_version, read_snapshot, write_snapshot, write_table
 from segmentkit.sources.snapshots import segment_export as export_segment
 from segmentkit.sources.tables import read_table, table_fingerprint
 
@@ -59,8 +59,9 @@ def _fit_kmeans(z: DataFrame, k: int = K, spark: SparkSession | None = None, roo
         return KM.fit(z, Z_FEATURES, C.KEYS, k=k, seed=SEED, n_init=N_INIT)
     tag = hashlib.sha1(f"{table_fingerprint(spark, root, table)}|{k}|{SEED}|{N_INIT}|{Z_FEATURES}".encode()).hexdigest()[:16]
     folder = job_folder(spark, root, "models")
-    path = f"{folder}/kmeans_{table}_{tag}.parquet"
-    if path_exists(spark, path):
+    leaf = f"kmeans_{table}_{tag}.parquet"
+    path = current_version(spark, folder, leaf)
+    if path is not None:
         rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["cluster"])
         return KM.KMeansModel(tuple(rows[0]["features"]), tuple(tuple(r["center"]) for r in rows),
                               tuple(r["size"] for r in rows), rows[0]["wcss"], rows[0]["iterations"])
@@ -69,7 +70,7 @@ def _fit_kmeans(z: DataFrame, k: int = K, spark: SparkSession | None = None, roo
                   for j, (c, n) in enumerate(zip(model.centers, model.sizes))]
     saved = spark.createDataFrame(table_rows, "cluster int, size bigint, wcss double, iterations int, "
                                               "center array<double>, features array<string>")
-    write_table(saved, folder, path.rsplit("/", 1)[-1])
+    write_table(saved, folder, leaf)
     return model
 
 

@@ -127,35 +127,14 @@ def approx_top_levels(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return P.approx_top_levels(raw, P.text_columns(raw, TOP_LEVEL_EXCLUDE), k=k)
 
 
-# HLL sketch size: relative standard error about 1.04 / sqrt(2^16) = 0.4 %.
-HLL_LG_K = 16
-# Groups whose estimate is at most this are recounted exactly.
-EXACT_BELOW = 2000
+# Theta sketch size: exact up to 2^16 values, then a relative standard error of about 0.4 %.
+SKETCH_LG_K = 16
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct customers and households per brand, exact for small brands.
+    """Estimated distinct customers and households per brand, in one pass with bounded memory."""
+    def distinct(column: str):
+        return F.theta_sketch_estimate(F.theta_sketch_agg(column, SKETCH_LG_K)).cast("bigint")
 
-    HLL sketches give the estimates in one pass with bounded memory (and can
-    be stored and merged across extracts); brands whose estimate is small
-    are recounted exactly on their own rows.
-    """
-    raw = read_table(spark, root, CURRENT)
-    est = (raw.groupBy("brand_id")
-              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_number", HLL_LG_K)).alias("customers"),
-                   F.hll_sketch_estimate(F.hll_sketch_agg("household_id", HLL_LG_K)).alias("households")))
-    rows = est.collect()
-    small = [r["brand_id"] for r in rows if min(r["customers"], r["households"]) <= EXACT_BELOW]
-    estimates = spark.createDataFrame([(r["brand_id"], int(r["customers"]), int(r["households"])) for r in rows],
-                                      "brand_id string, customers bigint, households bigint")
-    if not small:
-        return estimates
-    exact = (raw.where(F.col("brand_id").isin(*small)).groupBy("brand_id")
-                .agg(F.count_distinct("customer_number").alias("c_exact"),
-                     F.count_distinct("household_id").alias("h_exact")))
-    joined = estimates.join(exact, "brand_id", "left")
-    return joined.select("brand_id",
-                         F.when(F.col("customers") <= EXACT_BELOW, F.col("c_exact")).otherwise(F.col("customers"))
-                          .cast("bigint").alias("customers"),
-                         F.when(F.col("households") <= EXACT_BELOW, F.col("h_exact")).otherwise(F.col("households"))
-                          .cast("bigint").alias("households"))
+    return read_table(spark, root, CURRENT).groupBy("brand_id").agg(
+        distinct("customer_number").alias("customers"), distinct("household_id").alias("households"))

@@ -10,10 +10,13 @@ from segmentkit.operators import history as H
 from segmentkit.operators import quality as Q
 from segmentkit.plans.base import BRANDS, CURRENT, PRIOR
 from segmentkit.session import job_folder
-from segmentkit.sources.snapshots import path_exists, write_table
+from segmentkit.sources.snapshots import current_version, write_table
 from segmentkit.sources.tables import read_table
 
 
+ACCEPTED, QUARANTINED, MASTER = "retention_accepted.parquet", "retention_quarantined.parquet", "customer_master.parquet"
+
+
 def latest_record_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One current row per customer and brand (latest load wins), written as a table."""
     out = job_folder(spark, root, "tables")
@@ -38,26 +41,34 @@ def household_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Validate every row; write accepted and quarantined rows as two tables.
+    """Validate every row; write accepted and quarantined rows as two tables, and return both.
 
-    One pass writes both: the output is partitioned by ``quarantined``, so
-    ``.../quarantined=false`` is the accepted table and ``.../quarantined=true``
-    the quarantine, whose union is the input. Returns all rows with reasons.
+    Either table may be empty; together they hold every row of the extract.
     """
     validated = Q.validate(read_table(spark, root, CURRENT), read_table(spark, root, BRANDS))
     out = job_folder(spark, root, "tables")
-    path = write_table(validated, out, "retention_validated.parquet", partition_by=("quarantined",))
-    return spark.read.schema(validated.schema).parquet(path).select(*validated.columns)
+    write_table(validated.where("not quarantined").drop("quarantined"), out, ACCEPTED)
+    write_table(validated.where("quarantined").drop("quarantined"), out, QUARANTINED)
+    both = (read_accepted(spark, root).withColumn("quarantined", F.lit(False))
+            .unionByName(read_quarantined(spark, root).withColumn("quarantined", F.lit(True))))
+    return both.select(*validated.columns)
+
+
+def _written(spark: SparkSession, folder: str, leaf: str) -> DataFrame:
+    path = current_version(spark, folder, leaf)
+    if path is None:
+        raise FileNotFoundError(f"no table {folder}/{leaf} has been written yet")
+    return spark.read.parquet(path)
 
 
 def read_accepted(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted rows written by the last validation run (without the reasons columns)."""
-    return spark.read.parquet(job_folder(spark, root, "tables") + "/retention_validated.parquet/quarantined=false")
+    """The rows that the last validation run accepted; their reasons are empty."""
+    return _written(spark, job_folder(spark, root, "tables"), ACCEPTED)
 
 
 def read_quarantined(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantined rows, with the rules each broke, written by the last validation run."""
-    return spark.read.parquet(job_folder(spark, root, "tables") + "/retention_validated.parquet/quarantined=true")
+    """The rows that the last validation run quarantined, with the rules each broke."""
+    return _written(spark, job_folder(spark, root, "tables"), QUARANTINED)
 
 
 def extract_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -88,12 +99,12 @@ def merge_into_master(spark: SparkSession, master_root: str, extract: DataFrame,
 
     The new version is written next to the old one and swapped in only when
     complete, so a merge that stops leaves the previous version readable and
-    can simply be run again.
+    can simply be run again. A missing master is an error unless the caller
+    asks to start from an empty one.
     """
-    path = f"{master_root}/customer_master.parquet"
-    master = None if start_empty or not path_exists(spark, path) else spark.read.parquet(path)
+    master = None if start_empty else _written(spark, master_root, MASTER)
     merged = H.merge_master(master, extract, _extract_time(extract))
-    return write_table(merged, master_root, "customer_master.parquet")
+    return write_table(merged, master_root, MASTER)
 
 
 def customer_master_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Each job watches the table's files as a stream, runs until everything
 present has been processed (``availableNow``) and returns the resulting
-table. Checkpoints and outputs live in the workspace under a name derived
-from the source files' identity, so running a job again resumes from its
-checkpoint instead of counting rows twice.
+table. Checkpoints and outputs live in the workspace under the names of the
+job and the table, so running a job again after files have arrived resumes
+from its checkpoint and reads only the new ones.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.plans.base import BRANDS, CURRENT
 from segmentkit.session import job_folder
-from segmentkit.sources.tables import read_table, stream_table, table_fingerprint
+from segmentkit.sources.tables import read_table, stream_table
 from segmentkit.streaming.latest_state import read_latest_state, start_latest_state
 from segmentkit.streaming.load_monitor import read_load_monitor, start_load_monitor
 
 
 def _stream_folder(spark: SparkSession, root: str, name: str) -> str:
-    return job_folder(spark, root, f"streams/{name}_{table_fingerprint(spark, root, CURRENT)}")
+    return job_folder(spark, root, f"streams/{name}_{CURRENT}")
 
 
 def streaming_latest_state(spark: SparkSession, root: str) -> DataFrame:

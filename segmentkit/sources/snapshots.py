@@ -1,14 +1,11 @@
-"""Dated Parquet snapshots with all-or-nothing replacement.
-
-A snapshot lives at ``<root>/<name>_<ddmmyy>.parquet``. Writing goes to a
-fresh staging folder first (``<root>/_staging/...``, ignored by readers
-because of the leading underscore) and is then renamed into place, so a
-reader sees the previous complete snapshot, no snapshot, or the new complete
-one, never a half-written one. A job that stops before the rename leaves the
-published snapshot untouched, and running it again publishes a complete one.
-
-A snapshot that is replaced is kept under ``<root>/_replaced/`` rather than
-deleted; how long to keep replaced versions is the operator's choice.
+"""Dated Parquet snapshots and other tables that are replaced in one step.
+
+A table is a folder ``<root>/<leaf>`` with one subfolder per version and a
+small file ``_current`` that names the version to read. A new version is
+written in full first; then one rename puts the new ``_current`` in place of
+the old one. Readers see the previous complete version or the new complete
+one, whenever a job stops, and a result read before a rerun stays readable.
+Old versions are kept; how long is the operator's choice.
 """
 
 from __future__ import annotations
@@ -34,38 +31,39 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def publish(spark: SparkSession, staged: str, target: str, root: str) -> None:
-    """Rename a fully written staging folder onto ``target``."""
-    fs, target_path = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    staged_path = jvm.org.apache.hadoop.fs.Path(staged)
-    fs.mkdirs(target_path.getParent())
-    if fs.exists(target_path):
-        leaf = target.rstrip("/").rsplit("/", 1)[-1]
-        aside = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_replaced/{leaf}-{uuid.uuid4().hex}")
-        fs.mkdirs(aside.getParent())
-        if not fs.rename(target_path, aside):
-            raise RuntimeError(f"could not move the previous {target} aside")
-    if not fs.rename(staged_path, target_path):
-        raise RuntimeError(f"could not publish {staged} as {target}")
-
-
-def write_table(df: DataFrame, root: str, leaf: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as Parquet at ``<root>/<leaf>``, replacing it all-or-nothing."""
-    spark = df.sparkSession
-    target = f"{root.rstrip('/')}/{leaf}"
-    staged = f"{root.rstrip('/')}/_staging/{leaf}-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    publish(spark, staged, target, root)
-    return target
+def current_version(spark: SparkSession, root: str, leaf: str) -> str | None:
+    """Folder of the version of ``<root>/<leaf>`` to read, or None if the table was never written."""
+    fs, pointer = _fs(spark, f"{root.rstrip('/')}/{leaf}/_current")
+    if not fs.exists(pointer):
+        return None
+    stream = fs.open(pointer)
+    try:
+        name = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return f"{root.rstrip('/')}/{leaf}/{name}"
+
+
+def switch_version(spark: SparkSession, root: str, leaf: str, version: str) -> None:
+    """Make ``version`` the one that readers get, by one atomic rename."""
+    folder, jvm = f"{root.rstrip('/')}/{leaf}", spark.sparkContext._jvm
+    fs, written = _fs(spark, f"{folder}/_next-{version}")
+    stream = fs.create(written, True)
+    stream.write(version.encode())
+    stream.close()
+    replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(written.toUri() if written.toUri().getScheme() else fs.getUri(),
+                                                                spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(written, jvm.org.apache.hadoop.fs.Path(f"{folder}/_current"), replace)
+
+
+def write_table(df: DataFrame, root: str, leaf: str) -> str:
+    """Write ``df`` as the new version of ``<root>/<leaf>`` and return that version's folder."""
+    version = f"version-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{leaf}/{version}")
+    switch_version(df.sparkSession, root, leaf, version)
+    return f"{root.rstrip('/')}/{leaf}/{version}"
 
 
 def write_snapshot(df: DataFrame, root: str, name: str, as_of: dt.date) -> str:
@@ -78,20 +76,15 @@ def read_snapshot(spark: SparkSession, root: str, name: str, as_of: dt.date) ->
 
     It never falls back to another date and never recomputes.
     """
-    path = snapshot_path(root, name, as_of)
-    if not path_exists(spark, path):
+    path = current_version(spark, root, f"{name}_{stamp(as_of)}.parquet")
+    if path is None:
         raise FileNotFoundError(
-            f"no '{name}' snapshot for {as_of.isoformat()} (expected {path})"
+            f"no '{name}' snapshot for {as_of.isoformat()} (expected {snapshot_path(root, name, as_of)})"
         )
     return spark.read.parquet(path)
 
 
 def segment_export(df: DataFrame, segment_col: str, segment, path: str) -> DataFrame:
-    """Write one segment's rows to a fixed location and read them back.
-
-    The location is replaced all-or-nothing, so a campaign tool reading it
-    never sees a partial export.
-    """
+    """Write one segment's rows as the new version of the table at ``path`` and read them back."""
     root, leaf = path.rstrip("/").rsplit("/", 1)
-    write_table(df.where(df[segment_col] == segment), root, leaf)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_table(df.where(df[segment_col] == segment), root, leaf))

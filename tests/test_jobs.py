@@ -17,9 +17,10 @@ from segmentkit.operators import kmeans as KM
 from segmentkit.operators import pca as PCA
 from segmentkit.operators import segments as S
 from segmentkit.operators.history import master_view, merge_master
-from segmentkit.operators.quality import latest_versions
-from segmentkit.plans import base, jobs, model, profiles, quality, segments
-from segmentkit.sources.snapshots import read_snapshot, write_snapshot
+from segmentkit.operators.quality import latest_versions, validate
+from segmentkit.plans import base, jobs, model, profiles, quality, segments, streams
+from segmentkit.session import job_folder
+from segmentkit.sources.snapshots import current_version, read_snapshot, write_snapshot, write_table
 from segmentkit.sources.tables import read_table
 from segmentkit.streaming.latest_state import read_latest_state, start_latest_state
 from segmentkit.streaming.load_monitor import read_load_monitor, start_load_monitor
@@ -185,6 +186,64 @@ def test_snapshot_missing_date_fails_and_rerun_replaces(spark, tables):
     assert read_snapshot(spark, out, "probe", day).count() == 5
 
 
+def test_a_stopped_replacement_leaves_the_old_version_and_old_results(spark, tables, tmp_path, monkeypatch):
+    from segmentkit.sources import snapshots
+
+    root = str(tmp_path)
+    first = spark.read.parquet(write_table(spark.range(3), root, "t"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(snapshots, "switch_version", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            write_table(spark.range(9), root, "t")
+    assert spark.read.parquet(current_version(spark, root, "t")).count() == 3
+    write_table(spark.range(5), root, "t")
+    assert spark.read.parquet(current_version(spark, root, "t")).count() == 5
+    assert first.count() == 3
+
+
+def test_a_missing_master_is_an_error(spark, tables, tmp_path):
+    extract = read_table(spark, tables["odd"], base.CURRENT)
+    with pytest.raises(FileNotFoundError, match="customer_master"):
+        quality.merge_into_master(spark, str(tmp_path), extract)
+
+
+def _changed_tables(spark, tables, tmp_path, change):
+    """A copy of the tables whose current extract ``change`` has altered."""
+    root = tmp_path / "tables"
+    change(read_table(spark, tables["odd"], base.CURRENT)).write.parquet(str(root / "retention_base.parquet"))
+    shutil.copy(f"{tables['odd']}/brands.parquet", root / "brands.parquet")
+    return str(root)
+
+
+def test_one_hot_without_any_channel_has_no_rows(spark, tables, tmp_path):
+    root = _changed_tables(spark, tables, tmp_path, lambda t: t.withColumn("channel", F.lit(None).cast("string")))
+    assert base.channel_one_hot(spark, root).collect() == []
+
+
+def test_quarantine_is_a_table_even_when_empty(spark, tables, tmp_path):
+    valid = validate(read_table(spark, tables["odd"], base.CURRENT), read_table(spark, tables["odd"], base.BRANDS))
+    root = _changed_tables(spark, tables, tmp_path, lambda t: valid.where("not quarantined").select(t.columns))
+    out = quality.quarantine_invalid_rows(spark, root)
+    assert out.count() == quality.read_accepted(spark, root).count() > 0
+    assert quality.read_quarantined(spark, root).count() == 0
+
+
+def test_streaming_job_reads_only_files_that_arrived_since(spark, tables, tmp_path):
+    landing, release = _landing(tmp_path, spark, tables, 3)
+    root = str(landing.parent)
+    release(0)
+    streams.streaming_latest_state(spark, root).count()
+    release(1)
+    release(2)
+    got = streams.streaming_latest_state(spark, root)
+    log = spark.read.parquet(job_folder(spark, root, "streams/latest_state_retention_base") + "/table")
+    per_batch = {r["batch_id"]: r["count"] for r in log.groupBy("batch_id").count().collect()}
+    keys = [spark.read.parquet(str(landing / f"load-{i}.parquet")).select(*C.KEYS).distinct().count() for i in range(3)]
+    assert len(per_batch) == 2 and per_batch[min(per_batch)] == keys[0] and per_batch[max(per_batch)] == keys[1] + keys[2]
+    want = latest_versions(read_table(spark, tables["odd"], base.CURRENT), count_versions=None)
+    assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).count() == 0
+
+
 def test_snapshot_job_counts(spark, tables):
     rows = {r.name: r.rows for r in jobs.snapshot_job_restart(spark, tables["odd"]).collect()}
     n = read_table(spark, tables["odd"], base.CURRENT).count()

@@ -40,6 +40,8 @@ def test_job_matches_reference_sql(spark, tables, name, table_set):
     from segmentkit.plans import reference_sql
 
     folder = tables[table_set]
+    if name == "snapshot_read_back":
+        job("clean_base_snapshot")(spark, folder)
     df = job(name)(spark, folder)
     want_cols, want_rows = duck(folder, reference_sql(name))
     assert_same_rows(df.columns, df.collect(), want_cols, want_rows)
