@@ -116,14 +116,8 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield measure(batch.column(0), batch.column(1))
 
 
-def quality_verdicts(documents: DataFrame) -> DataFrame:
-    """Counts, ``base_failed`` and ``kept`` for every row of ``documents`` (doc_id, text).
-
-    A null or empty text has no words: all counts are 0, the basic rule fails
-    and it is not kept. Repeated rows are judged one by one; other columns are
-    ignored; an empty table gives an empty result.
-    """
-    found = documents.select("doc_id", "text").mapInArrow(_measure_batches, MEASURES)
+def _judged(found: DataFrame) -> DataFrame:
+    """``found`` (with the counts of ``MEASURES``) and the columns base_failed and kept."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     chars = F.greatest(F.col("word_chars"), F.lit(1))
     poor = (F.col("dup_line_chars") > DUP_LINE_CHARS * chars) | (F.col("n_symbols") > SYMBOLS_PER_WORD * F.col("n_words"))
@@ -133,6 +127,16 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     return found.withColumn("base_failed", failed).withColumn("kept", ~(failed | poor))
 
 
+def quality_verdicts(documents: DataFrame) -> DataFrame:
+    """Counts, ``base_failed`` and ``kept`` for every row of ``documents`` (doc_id, text).
+
+    A null or empty text has no words: all counts are 0, the basic rule fails
+    and it is not kept. Repeated rows are judged one by one; other columns are
+    ignored; an empty table gives an empty result.
+    """
+    return _judged(documents.select("doc_id", "text").mapInArrow(_measure_batches, MEASURES))
+
+
 def document_quality(spark: SparkSession, tables_root: str) -> DataFrame:
     """Form and repetition of every document, and whether the quality rules keep it."""
     return quality_verdicts(spark.read.parquet(f"{tables_root}/documents.parquet"))
@@ -140,5 +144,16 @@ def document_quality(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that pass the rules, with all their columns unchanged."""
-    kept = quality_verdicts(documents).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return documents.join(kept, documents["doc_id"] == kept["_kept_id"], "left_semi")
+    names = documents.columns
+    numbered = [f"_column{k}" for k in range(len(names))]
+    own = documents.toDF(*numbered)
+    ids, texts = names.index("doc_id"), names.index("text")
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = measure(batch.column(ids), batch.column(texts))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found.columns], [*numbered, *found.schema.names])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema)
+    kept = _judged(own.mapInArrow(batches, f"{schema}, {MEASURES}")).where("kept")
+    return kept.select(*(F.col(o).alias(c) for o, c in zip(numbered, names)))

@@ -101,5 +101,5 @@ def near_duplicates(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` without those that have a smaller doc_id in their near-duplicate group."""
-    first = near_duplicate_groups(documents).where("doc_id = component_id").select(F.col("doc_id").alias("_first_id")).distinct()
-    return documents.join(first, documents["doc_id"] == first["_first_id"], "left_semi")
+    first = near_duplicate_groups(documents).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first_id")).distinct()
+    return documents.join(first, documents["doc_id"].eqNullSafe(first["_first_id"]), "left_semi")
