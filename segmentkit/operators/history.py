@@ -6,10 +6,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentkit import columns as C
+from segmentkit.functions.stats import unpivot
 from segmentkit.operators.quality import latest_versions
 
 # Columns whose change marks a customer-brand as 'changed', in reporting order.
@@ -75,6 +76,22 @@ def churn_summary(prior: DataFrame, current: DataFrame, brands: DataFrame,
     ).withColumn("churn_rate", F.when(F.col("prior_keys") > 0, F.col("lost") / F.col("prior_keys")))
 
 
+def churn_by_trait(prior: DataFrame, current: DataFrame, traits: Sequence[str], keys: Sequence[str] = C.KEYS) -> DataFrame:
+    """Keys of ``prior`` (one row each) and those missing from ``current``, per level of each text trait.
+
+    ``lift`` compares a level's churn rate with that of all keys.
+    """
+    still = current.select(*keys).distinct().withColumn("_still", F.lit(True))
+    tagged = prior.select(*keys, *traits).join(still, list(keys), "left").withColumn("_lost", F.col("_still").isNull().cast("long"))
+    levels = unpivot(tagged, ["_lost"], traits, "feature", "level", "string")
+    counts = levels.groupBy("feature", "level").agg(F.count(F.lit(1)).alias("customers"), F.sum("_lost").alias("lost"))
+    every = Window.partitionBy("feature")
+    rate = F.col("lost") / F.col("customers")
+    overall = F.sum("lost").over(every) / F.sum("customers").over(every)
+    return counts.select("feature", "level", "customers", "lost", rate.alias("churn_rate"),
+                         F.when(overall > 0, rate / overall).alias("lift"))
+
+
 def brand_overlap(df: DataFrame, customer: str = "customer_number", brand: str = "brand_id") -> DataFrame:
     """Customers per distinct brand set (sorted brand ids held)."""
     sets = df.groupBy(customer).agg(F.array_sort(F.collect_set(brand)).alias("brand_set"))

@@ -10,7 +10,7 @@ import hashlib
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentkit import columns as C
@@ -146,6 +146,17 @@ def cluster_snapshot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
     return read_snapshot(spark, out, CLUSTER_SNAPSHOT, as_of)
 
 
+def cluster_band_crosstab(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows per k-means cluster and tenure band, combinations without rows included."""
+    counts = cluster_snapshot(spark, root, as_of).groupBy("tenure_band", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    bands = counts.groupBy("tenure_band").agg(
+        F.sum("n").alias("band_n"), F.map_from_entries(F.collect_list(F.struct("cluster", "n"))).alias("by_cluster"))
+    full = bands.withColumn("cluster", F.explode(F.sequence(F.lit(1), F.lit(K))))
+    full = full.withColumn("n", F.coalesce(F.try_element_at("by_cluster", "cluster"), F.lit(0).cast("bigint")))
+    return full.select(F.col("cluster").cast("int").alias("cluster"), "tenure_band", "n",
+                       F.sum("n").over(Window.partitionBy("cluster")).alias("cluster_n"), "band_n")
+
+
 def export_path(spark: SparkSession, root: str, segment: int = EXPORT_SEGMENT) -> str:
     return job_folder(spark, root, "exports") + f"/cluster_{segment}.parquet"
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from segmentkit import columns as C
 from segmentkit.operators import history as H
 from segmentkit.operators import quality as Q
+from segmentkit.operators.features import impute_category, quantile_band
 from segmentkit.plans.base import BRANDS, CURRENT, PRIOR
 from segmentkit.session import job_folder
 from segmentkit.sources.snapshots import current_version, write_table
 from segmentkit.sources.tables import read_table
 
-
 ACCEPTED, QUARANTINED, MASTER = "retention_accepted.parquet", "retention_quarantined.parquet", "customer_master.parquet"
 
 
@@ -85,6 +85,14 @@ def churn_summary(spark: SparkSession, root: str) -> DataFrame:
     return H.churn_summary(prior, current, brands)
 
 
+def churn_by_trait(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customer-brands that left since the prior extract, per level of each trait."""
+    prior = Q.latest_versions(read_table(spark, root, PRIOR), count_versions=None)
+    prior = quantile_band(prior, "tenure_months", C.TENURE_BAND_LABELS, "tenure_band")
+    traits = ("channel", *C.PASSPORT_FLAGS, *C.EDM_ATTRIBUTES, "tenure_band")
+    return H.churn_by_trait(impute_category(prior, traits), read_table(spark, root, CURRENT), traits)
+
+
 def brand_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Customers holding both brands versus one brand only."""
     return H.brand_overlap(read_table(spark, root, CURRENT))

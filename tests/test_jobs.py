@@ -186,6 +186,15 @@ def test_snapshot_missing_date_fails_and_rerun_replaces(spark, tables):
     assert read_snapshot(spark, out, "probe", day).count() == 5
 
 
+def test_clusters_against_bands(spark, tables):
+    rows = model.cluster_band_crosstab(spark, tables["odd"]).collect()
+    bands = {r["label"]: r["n"] for r in base.band_counts(spark, tables["odd"]).collect() if r["band"] == "tenure"}
+    assert len(rows) == 4 * len(bands)
+    for r in rows:
+        assert r["band_n"] == bands[r["tenure_band"]] == sum(x["n"] for x in rows if x["tenure_band"] == r["tenure_band"])
+        assert r["cluster_n"] == sum(x["n"] for x in rows if x["cluster"] == r["cluster"]) > 0
+
+
 def test_a_stopped_replacement_leaves_the_old_version_and_old_results(spark, tables, tmp_path, monkeypatch):
     from segmentkit.sources import snapshots
 
