@@ -23,6 +23,9 @@ from segmentkit.functions.stats import unpivot
 from segmentkit.operators.fitting import Means, Moments, Quantiles, fit_all
 
 
+FEW_GROUPS = 10_000
+
+
 def _lit(value) -> Column:
     return F.lit(value).cast("double")
 
@@ -70,12 +73,16 @@ def impute_median(df: DataFrame, cols: Sequence[str], exact: bool = True) -> Dat
 def impute_group_mean(df: DataFrame, col: str, by: str, out: str | None = None) -> DataFrame:
     """Fill nulls with the mean of the row's own group.
 
-    The group means are an aggregate joined back on the group key; a window
-    over the group would send a whole group to one task.
+    The group means are an aggregate joined back on the group key. Up to
+    ``FEW_GROUPS`` of them are broadcast, so that no row is shuffled on its
+    group; more are joined by a shuffle that adaptive execution can split.
     """
     out = out or col
     value = to_double(df, col)
     means = df.groupBy(by).agg(F.avg(value).alias("_group_mean"))
+    few = means.limit(FEW_GROUPS + 1).collect()
+    if len(few) <= FEW_GROUPS:
+        means = F.broadcast(df.sparkSession.createDataFrame(few, means.schema))
     joined = df.join(means, on=df[by].eqNullSafe(means[by]), how="left").drop(means[by])
     return joined.withColumn(out, F.coalesce(value, F.col("_group_mean"))).drop("_group_mean")
 

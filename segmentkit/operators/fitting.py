@@ -17,7 +17,7 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.operators.quantiles import resolve, sketch_exprs
+from segmentkit.operators.quantiles import exact_quantiles
 
 _ids = itertools.count()
 
@@ -34,8 +34,7 @@ class Fit(Protocol):
 def fit_all(df: DataFrame, *fits: Fit) -> list[Any]:
     """Fit every model on ``df`` in one aggregation job."""
     exprs = [e for f in fits for e in f.exprs()]
-    row = df.agg(*exprs).first()
-    values = row.asDict() if row is not None else {}
+    values = df.agg(*exprs).first().asDict() if exprs else {}
     return [f.build(values) for f in fits]
 
 
@@ -65,10 +64,8 @@ class Means:
 class Quantiles:
     """Quantiles of each column at the given probabilities, nulls skipped.
 
-    Exact quantiles (linear interpolation) need the rows they came from:
-    the shared aggregation only seeds them with sketches, and
-    ``quantiles.resolve`` finishes them in a few bounded passes over
-    ``frame``.
+    Exact quantiles (linear interpolation) take no part in the shared
+    aggregation: they sort the distinct values of ``frame`` instead.
     """
 
     def __init__(self, columns: dict[str, Column], probs: Sequence[float], exact: bool = True,
@@ -83,16 +80,13 @@ class Quantiles:
 
     def exprs(self) -> list[Column]:
         if self.exact:
-            return [e for i, c in enumerate(self.columns.values())
-                    for e in sketch_exprs(c.cast("double"), self.probs, f"{self.tag}_{i}")]
+            return []
         return [quantile_expr(c, self.probs).alias(f"{self.tag}_{i}")
                 for i, c in enumerate(self.columns.values())]
 
     def build(self, row: dict[str, Any]) -> dict[str, tuple[float | None, ...]]:
         if self.exact:
-            seeds = [(row.get(f"{self.tag}_{i}_n"), row.get(f"{self.tag}_{i}_b")) for i in range(len(self.columns))]
-            values = resolve(self.frame, list(self.columns.values()), self.probs, seeds)
-            return dict(zip(self.columns, values))
+            return exact_quantiles(self.frame, self.columns, self.probs)
         out = {}
         for i, n in enumerate(self.columns):
             value = row.get(f"{self.tag}_{i}")

@@ -114,15 +114,13 @@ def merge_master(master: DataFrame | None, extract: DataFrame, extract_time, key
     'active' when that is the newest extract merged, else 'left'.
     """
     data_cols = [c for c in extract.columns]
-    latest = latest_versions(extract, keys, ts, count_versions=None)
-    first = extract.groupBy(*keys).agg(F.min(ts).alias("_first"))
-    incoming = (latest.join(first, list(keys))
-                      .withColumn("_extract", F.lit(extract_time).cast("timestamp")))
+    others = [c for c in data_cols if c not in keys]
+    latest = extract.groupBy(*keys).agg(F.max_by(F.struct(*others), ts).alias("_row"), F.min(ts).alias("_first"))
+    incoming = latest.select(*keys, "_row.*", "_first", F.lit(extract_time).cast("timestamp").alias("_extract"))
     if master is None:
         merged = incoming.select(*data_cols, F.col("_first").alias("first_seen"),
                                  F.col("_extract").alias("_last_extract"))
     else:
-        others = [c for c in data_cols if c not in keys]
         m = master.select(*keys, F.struct(*others).alias("_m"), F.col("first_seen").alias("_m_first"),
                           F.col("_last_extract").alias("_m_last"))
         n = incoming.select(*keys, F.struct(*others).alias("_n"), "_first", "_extract")

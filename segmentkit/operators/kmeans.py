@@ -172,8 +172,9 @@ def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[
     """One k-means++ draw for every run that still needs a centre.
 
     The keys' hash is computed in the JVM; each task derives every run's
-    uniforms from it, scores its rows with numpy and returns only its best
-    candidate per run.
+    uniforms from it, scores its rows with numpy and returns its best
+    candidate per run; Spark keeps the best of those, so one row per run is
+    collected.
     """
     need = [(i, r) for i, r in enumerate(runs) if len(r.centers) == draw and r.k > draw]
     if not need:
@@ -188,7 +189,7 @@ def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[
         import numpy as np
         import pandas as pd
 
-        out = []
+        leading = {}
         for pdf in batches:
             X = matrix(pdf)
             row_hash = pdf["_h"].to_numpy()
@@ -199,25 +200,21 @@ def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[
                     score = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1.0), np.inf)
                 if not len(score) or not np.isfinite(score).any():
                     continue
-                top = np.flatnonzero(score == score.min())
-                for t in top:
-                    out.append((i, float(score[t]), *[pdf[k].iloc[t] for k in key_names], *X[t].tolist()))
-        cols = ["run", "score", *key_names, *[f"x{t}" for t in range(len(features))]]
-        yield pd.DataFrame(out, columns=cols)
+                for t in np.flatnonzero(score == score.min()):
+                    row = (float(score[t]), *[pdf[k].iloc[t] for k in key_names], *X[t].tolist())
+                    leading[i] = min(leading.get(i, row), row)
+        yield pd.DataFrame([(i, *row) for i, row in leading.items()], columns=["run", *fields])
 
+    fields = ["score", *key_names, *[f"x{t}" for t in range(len(features))]]
     key_types = ", ".join(f"{k} {data.schema[k].dataType.simpleString()}" for k in key_names)
     schema = f"run int, score double, {key_types}, " + ", ".join(f"x{t} double" for t in range(len(features)))
     hashed = data.select(*keys, *features, F.xxhash64(*[F.col(k) for k in keys]).alias("_h"))
-    rows = hashed.mapInPandas(best, schema).collect()
-    chosen = {}
-    for row in rows:
-        cand = (row["score"], tuple(row[k] for k in key_names), tuple(row[f"x{t}"] for t in range(len(features))))
-        if row["run"] not in chosen or cand < chosen[row["run"]]:
-            chosen[row["run"]] = cand
+    rows = hashed.mapInPandas(best, schema).groupBy("run").agg(F.min(F.struct(*fields)).alias("best")).collect()
+    chosen = {row["run"]: [row["best"][f"x{t}"] for t in range(len(features))] for row in rows}
     for i, run in need:
         if i not in chosen:
             raise ValueError(f"fewer distinct points than k = {run.k}")
-        run.centers.append(list(chosen[i][2]))
+        run.centers.append(chosen[i])
 
 
 def _relocate(data: DataFrame, run: _Run, empty: list[int], features: Sequence[str], keys: Sequence[str]) -> None:
@@ -294,18 +291,16 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
     values of k; use ``finish`` to label rows).
     """
     features = tuple(features)
-    data = df.select(*keys, *features)
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        data = data.repartition(parallelism)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(*keys, *features).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         variances = data.agg(*[F.var_pop(f).alias(f"v{t}") for t, f in enumerate(features)]).first()
         threshold = tol * float(np.mean([variances[f"v{t}"] or 0.0 for t in range(len(features))]))
-        runs = [_Run(k=k, seed=seed + r) for k in ks for r in range(n_init)]
-        chosen: dict[int, int] = {}
+        # A seed draws the same first centres for every k, so it draws once, for the largest.
+        seeded = [_Run(k=max(ks), seed=seed + r) for r in range(n_init)]
         for draw in range(max(ks)):
-            _seed_draw(data, runs, draw, features, keys)
+            _seed_draw(data, seeded, draw, features, keys)
+        runs = [_Run(k=k, seed=s.seed, centers=s.centers[:k]) for k in ks for s in seeded]
+        chosen: dict[int, int] = {}
         for _ in range(max_iter):
             if all(r.done for r in runs):
                 break
@@ -370,6 +365,27 @@ def fit(df: DataFrame, features: Sequence[str], keys: Sequence[str], k: int = 4,
     return fit_many(df, features, keys, [k], seed, n_init, max_iter, tol)[k]
 
 
+def silhouette(labelled: DataFrame, features: Sequence[str], label: str = "cluster") -> DataFrame:
+    """Add ``next_cluster`` and ``silhouette``, by mean squared distances to all rows of each cluster.
+
+    A row's mean squared distance to a cluster is that to its centre plus the
+    cluster's own mean squared distance to it, so no two rows are paired. A
+    row alone in its cluster has silhouette 0; ties go to the lower label.
+    """
+    stats = labelled.groupBy(label).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(f) for f in features]).alias("center"),
+        sum((F.var_pop(f) for f in features), F.lit(0.0)).alias("spread")).collect()
+    stats.sort(key=lambda r: r[label])
+    xs = [F.col(f) for f in features]
+    far = {r[label]: _sq_dist(xs, r["center"]) + F.lit(r["spread"]) for r in stats}
+    own = F.coalesce(*[F.when((F.col(label) == r[label]) & (r["n"] > 1), far[r[label]] * F.lit(r["n"] / max(r["n"] - 1, 1))) for r in stats])
+    others = F.array_min(F.array(*[F.when(F.col(label) != j, F.struct(d.alias("d"), F.lit(j).alias("j"))) for j, d in far.items()]))
+    out = labelled.withColumn("_own", own).withColumn("_next", others)
+    most = F.greatest("_own", "_next.d")
+    value = F.when(F.col("_own").isNull() | (most == 0), 0.0).otherwise((F.col("_next.d") - F.col("_own")) / F.nullif(most, F.lit(0.0)))
+    return out.withColumn("next_cluster", F.col("_next.j")).withColumn("silhouette", value).drop("_own", "_next")
+
+
 def total_sum_of_squares(df: DataFrame, features: Sequence[str]) -> float:
     """Sum of squared distances to the overall mean (the WCSS of k = 1)."""
     row = df.agg(*[F.var_pop(f).alias(f"v{i}") for i, f in enumerate(features)],
@@ -377,4 +393,4 @@ def total_sum_of_squares(df: DataFrame, features: Sequence[str]) -> float:
     return float(sum((row[f"v{i}"] or 0.0) for i in range(len(features))) * row["n"])
 
 
-__all__ = ["KMeansModel", "fit", "fit_many", "nearest", "total_sum_of_squares"]
+__all__ = ["KMeansModel", "fit", "fit_many", "nearest", "silhouette", "total_sum_of_squares"]

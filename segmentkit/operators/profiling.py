@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from segmentkit.functions.parsing import is_readable_number, to_double
-from segmentkit.functions.stats import unpivot
+from segmentkit.functions.stats import safe_corr, unpivot
 from segmentkit.operators.fitting import quantile_expr
-from segmentkit.operators.quantiles import resolve, sketch_exprs
+from segmentkit.operators.quantiles import exact_quantiles
 
 
 def _numeric(dtype) -> bool:
@@ -77,7 +77,7 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True, names=("col
     for i, x in enumerate(xs):
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
                  F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-        aggs += sketch_exprs(x, probs, f"k{i}") if exact else [quantile_expr(x, probs).alias(f"q{i}")]
+        aggs += [] if exact else [quantile_expr(x, probs).alias(f"q{i}")]
     if not exact:
         agg = df.agg(*aggs)
         items = [F.struct(F.lit(c).alias(col_name), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
@@ -87,8 +87,8 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True, names=("col
                  for i, c in enumerate(cols)]
         return agg.select(F.inline(F.array(*items)))
     row = df.agg(*aggs).first()
-    quartiles = resolve(df, xs, probs, [(row[f"k{i}_n"], row[f"k{i}_b"]) for i in range(len(cols))])
-    rows = [(c, row[f"n{i}"], row[f"m{i}"], row[f"s{i}"], row[f"lo{i}"], *quartiles[i], row[f"hi{i}"])
+    quartiles = exact_quantiles(df, dict(zip(cols, xs)), probs)
+    rows = [(c, row[f"n{i}"], row[f"m{i}"], row[f"s{i}"], row[f"lo{i}"], *quartiles[c], row[f"hi{i}"])
             for i, c in enumerate(cols)]
     schema = (f"{col_name} string, count bigint, mean double, {std_name} double, min double, "
               "p25 double, p50 double, p75 double, max double")
@@ -220,16 +220,15 @@ def density_bins(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict[st
     for i, c in enumerate(cols):
         x = to_double(df, c)
         aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), *sketch_exprs(x, (0.25, 0.75), f"q{i}")]
+                 F.stddev_samp(x).alias(f"s{i}")]
     row = df.agg(*aggs).first()
-    seeds = [(row[f"q{i}_n"], row[f"q{i}_b"]) for i in range(len(cols))]
-    quartiles = resolve(df, [to_double(df, c) for c in cols], (0.25, 0.75), seeds)
+    quartiles = exact_quantiles(df, {c: to_double(df, c) for c in cols}, (0.25, 0.75))
     layout = {}
     for i, c in enumerate(cols):
         n = row[f"n{i}"]
         if not n:
             continue
-        q = quartiles[i]
+        q = quartiles[c]
         bins, lo, hi = auto_bins(n, row[f"lo{i}"], row[f"hi{i}"], q[0], q[1])
         layout[c] = (bins, lo, hi, n, row[f"s{i}"])
     spark = df.sparkSession
@@ -296,68 +295,51 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     """Pearson correlation of every ordered pair of numeric columns, pairwise complete.
 
     n counts rows where both are present; corr is null when either column is
-    constant there or n < 2. A first pass takes each column's mean. In the
-    second, each task turns its Arrow batches into a mean-centred matrix X
-    with presence mask M and accumulates, for all pairs at once, the counts
-    M'M, sums X'M, squares (X*X)'M and cross products X'X, plus each column's
-    minimum and maximum over the rows where the other is present. Spark adds
-    the per-task m x m blocks; centring keeps the sums well conditioned for
-    large values such as identifiers.
+    constant there or n < 2. Each row is spread over its column pairs and
+    combined per pair before the shuffle. Moments are centred on the pair's
+    own means, so that a code far from the other values (such as an
+    identifier for "none") leaves the pairs it takes no part in exact.
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if _numeric(f.dataType)]
-    m = len(cols)
-    x = df.select(*[to_double(df, c).alias(f"c{i}") for i, c in enumerate(cols)])
-    means = x.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(m)]).first()
-    shift = [float(means[f"c{i}"] or 0.0) for i in range(m)]
-
-    def partial(batches):
-        import numpy as np
-        import pandas as pd
-
-        n = np.zeros((m, m))
-        s = np.zeros((m, m))
-        q = np.zeros((m, m))
-        p = np.zeros((m, m))
-        lo = np.full((m, m), np.inf)
-        hi = np.full((m, m), -np.inf)
-        for pdf in batches:
-            X = pdf.to_numpy(dtype=float) - np.array(shift)
-            present = ~np.isnan(X)
-            Xz = np.where(present, X, 0.0)
-            Mf = present.astype(float)
-            n += Mf.T @ Mf
-            s += Xz.T @ Mf
-            q += (Xz * Xz).T @ Mf
-            p += Xz.T @ Xz
-            for j in range(m):
-                rows = present[:, j]
-                if rows.any():
-                    sub = X[rows]
-                    lo[:, j] = np.fmin(lo[:, j], np.where(np.isnan(sub), np.inf, sub).min(axis=0))
-                    hi[:, j] = np.fmax(hi[:, j], np.where(np.isnan(sub), -np.inf, sub).max(axis=0))
-        ii, jj = np.meshgrid(np.arange(m), np.arange(m), indexing="ij")
-        yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel().astype("int64"), "s": s.ravel(),
-                            "q": q.ravel(), "p": p.ravel(), "lo": lo.ravel(), "hi": hi.ravel()})
-
-    schema = "i int, j int, n long, s double, q double, p double, lo double, hi double"
-    blocks = (x.mapInPandas(partial, schema).groupBy("i", "j")
-               .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q"), F.sum("p").alias("p"),
-                    F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    a = blocks.alias("a")
-    b = blocks.select(F.col("i").alias("bi"), F.col("j").alias("bj"), F.col("s").alias("sb"),
-                      F.col("q").alias("sbb"), F.col("lo").alias("blo"), F.col("hi").alias("bhi"))
-    pairs = a.join(b, (F.col("i") == F.col("bj")) & (F.col("j") == F.col("bi")))
-    cnt = F.col("n").cast("double")
-    cov = cnt * F.col("p") - F.col("s") * F.col("sb")
-    var_a = cnt * F.col("q") - F.col("s") * F.col("s")
-    var_b = cnt * F.col("sbb") - F.col("sb") * F.col("sb")
-    ok = ((F.col("n") >= 2) & (F.col("lo") < F.col("hi")) & (F.col("blo") < F.col("bhi"))
-          & (var_a > 0) & (var_b > 0))
-    corr = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
+    last = F.lit(len(cols) - 1)
+    rows = df.select(F.array(*[to_double(df, c) for c in cols]).alias("x"))
+    pairs = (rows.select("x", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+             .select("x", "i", F.explode(F.sequence("i", last)).alias("j"))
+             .select("i", "j", F.get("x", F.col("i")).alias("a"), F.get("x", F.col("j")).alias("b")))
+    found = pairs.groupBy("i", "j").agg(F.regr_count("b", "a").alias("n"), safe_corr("a", "b").alias("r"))
     names = F.array(*[F.lit(c) for c in cols])
-    return pairs.select(F.element_at(names, F.col("i") + 1).alias("feature_a"),
-                        F.element_at(names, F.col("j") + 1).alias("feature_b"),
-                        F.col("n").cast("bigint").alias("n"), corr.alias("corr"))
+    corr = F.when(F.col("r").isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("r"))))
+    both = F.array_distinct(F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")), F.struct(F.col("j").alias("a"), F.col("i").alias("b"))))
+    return found.select(F.inline(both), "n", corr.alias("corr")).select(
+        F.get(names, F.col("a")).alias("feature_a"), F.get(names, F.col("b")).alias("feature_b"), "n", "corr")
+
+
+def trait_association(df: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Chi-squared, degrees of freedom and Cramer's V of every two traits, on rows where both are present.
+
+    Rows are counted per pair of traits and pair of levels; everything else
+    is arithmetic on those counts. Combinations of levels that never occur
+    add their expected rows. A pair without rows has null figures.
+    """
+    names = [(a, b) for i, a in enumerate(traits) for b in traits[i + 1:]]
+    pairs = F.array(*[F.struct(F.lit(a).alias("trait_a"), F.lit(b).alias("trait_b"), F.col(a).cast("string").alias("level_a"),
+                               F.col(b).cast("string").alias("level_b")) for a, b in names])
+    cells = (df.select(F.inline(pairs)).where(F.col("level_a").isNotNull() & F.col("level_b").isNotNull())
+             .groupBy("trait_a", "trait_b", "level_a", "level_b").agg(F.count(F.lit(1)).alias("o")))
+    pair = ("trait_a", "trait_b")
+    rows = F.sum("o").over(Window.partitionBy(*pair))
+    expected = F.sum("o").over(Window.partitionBy(*pair, "level_a")) * F.sum("o").over(Window.partitionBy(*pair, "level_b")) / rows
+    cells = cells.withColumn("e", expected)
+    sums = cells.groupBy(*pair).agg(
+        F.sum("o").alias("n"), F.count_distinct("level_a").alias("r"), F.count_distinct("level_b").alias("c"),
+        F.sum((F.col("o") - F.col("e")) ** 2 / F.col("e")).alias("seen"), F.sum("e").alias("e"), F.count(F.lit(1)).alias("cells"))
+    full = F.col("cells") == F.col("r") * F.col("c")
+    chi2 = F.col("seen") + F.when(full, 0.0).otherwise(F.greatest(F.col("n") - F.col("e"), F.lit(0.0)))
+    least = F.least("r", "c") - 1
+    found = sums.select(*pair, "n", chi2.alias("chi2"), ((F.col("r") - 1) * (F.col("c") - 1)).alias("dof"),
+                        F.sqrt(F.try_divide(chi2, F.col("n") * least)).alias("cramers_v"))
+    every = df.sparkSession.createDataFrame(names, "trait_a string, trait_b string")
+    return every.join(found, list(pair), "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
 def coercion_failures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -372,42 +354,18 @@ def coercion_failures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
               .groupBy("column", "raw").agg(F.count(F.lit(1)).alias("n")))
 
 
-def approx_top_levels(df: DataFrame, cols: Sequence[str], k: int = 10, counters: int = 10000) -> DataFrame:
-    """Most frequent levels per column with estimated counts, in bounded memory.
+def approx_top_levels(df: DataFrame, cols: Sequence[str], k: int = 10, tracked: int = 100_000) -> DataFrame:
+    """Most frequent levels per column with estimated counts, nulls left out, in one pass.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` levels per
-    column over its rows (underestimating a level by at most rows/(counters+1));
-    the summaries' counters are summed per level across tasks, so every
-    estimate is within n/(counters+1) of the true count and every level
-    with more than n/k rows survives. Memory per task and the shuffled
-    volume are bounded by ``counters`` per column, whatever the number of
-    distinct levels.
+    A frequent-items sketch per column tracks at most ``tracked`` levels,
+    whatever the number of distinct ones; it is exact while they fit.
     """
-    import pandas as pd
-
-    names = list(cols)
-
-    def summarise(batches):
-        summaries = {c: {} for c in names}
-        for pdf in batches:
-            for c in names:
-                counts = pdf[c].dropna().value_counts()
-                s = summaries[c]
-                for level, cnt in counts.items():
-                    s[level] = s.get(level, 0) + int(cnt)
-                if len(s) > counters:
-                    # Misra-Gries reduction: subtract the (counters+1)-th largest count.
-                    cut = sorted(s.values(), reverse=True)[counters]
-                    summaries[c] = {lv: v - cut for lv, v in s.items() if v > cut}
-        rows = [(c, lv, v) for c, s in summaries.items() for lv, v in s.items()]
-        yield pd.DataFrame(rows, columns=["column", "level", "count"])
-
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in names])
-    partial = text.mapInPandas(summarise, "column string, level string, count long")
-    merged = partial.groupBy("column", "level").agg(F.sum("count").alias("est_count"))
+    tops = df.agg(*[F.expr(f"approx_top_k(cast(`{c}` as string), {k}, {tracked}) filter (where `{c}` is not null)").alias(f"t{i}")
+                    for i, c in enumerate(cols)])
+    items = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"t{i}").alias("top")) for i, c in enumerate(cols)])
+    long = tops.select(F.inline(items)).select("column", F.inline("top")).toDF("column", "level", "est_count")
     w = Window.partitionBy("column").orderBy(F.col("est_count").desc(), F.col("level").asc())
-    return (merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                  .select("column", "level", "est_count", F.col("rank").cast("int").alias("rank")))
+    return long.withColumn("rank", F.row_number().over(w)).select("column", "level", "est_count", "rank")
 
 
 __all__ = [
@@ -428,5 +386,6 @@ __all__ = [
     "missing_values",
     "ranked_counts",
     "text_columns",
+    "trait_association",
     "value_counts",
 ]

@@ -23,13 +23,13 @@ def latest_versions(df: DataFrame, keys: Sequence[str] = C.KEYS, ts: str = C.LOA
     """One row per key: all columns of the row with the greatest ``ts``, unchanged.
 
     Rows equal in key and ``ts`` are copies, so which copy wins does not
-    matter. ``count_versions`` adds the number of distinct ``ts`` of the key.
+    matter. ``count_versions`` adds the number of distinct ``ts`` of the key
+    (null for a key that is null).
     """
     others = [c for c in df.columns if c not in keys]
-    aggs = [F.max_by(F.struct(*others), F.col(ts)).alias("_latest")]
-    if count_versions:
-        aggs.append(F.count_distinct(F.col(ts)).alias(count_versions))
-    grouped = df.groupBy(*keys).agg(*aggs)
+    grouped = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(ts)).alias("_latest"))
+    if count_versions:  # counted on narrow rows: a distinct count beside max_by would shuffle whole rows twice
+        grouped = grouped.join(df.groupBy(*keys).agg(F.count_distinct(ts).alias(count_versions)), list(keys), "left")
     out = [F.col(k) for k in keys] + [F.col(f"_latest.{c}").alias(c) for c in others]
     ordered = grouped.select(*out, *([count_versions] if count_versions else []))
     return ordered.select(*df.columns, *([count_versions] if count_versions else []))
@@ -71,7 +71,7 @@ def household_conflicts(df: DataFrame, household: str = C.HOUSEHOLD, attrs: Sequ
 
 def _score_ok(c: Column) -> Column:
     t = trim_ws(c)
-    value = F.regexp_replace(t, ",", ".").cast("double")
+    value = F.regexp_replace(t, ",", ".").try_cast("double")
     lo, hi = C.ORIENTATION_RANGE
     return t.rlike(SCORE_TEXT) & (value >= F.lit(lo)) & (value <= F.lit(hi))
 

@@ -1,316 +1,78 @@
 """Exact quantiles without a per-value map in one task.
 
-Spark's ``percentile`` aggregate keeps a count per distinct value and merges
-all of them in the final task, which grows with the data on an identifier
-or a continuous measure. Here the exact linear-interpolation quantile (the
-same rule as ``percentile``: position ``p * (n - 1)``, interpolated between
-the values at its floor and ceiling ranks) is found by narrowing:
-
-1. ``percentile_approx`` at ``p -/+ 2/accuracy`` gives a value bracket
-   around each needed rank (memory-bounded sketches, merged like any
-   partial aggregate). Rows inside a bracket are about ``4 n / accuracy``.
-   One capped pass then returns, per bracket, the rows below it and its
-   (value, rows) groups; when all of them fit the cap and hold their
-   ranks, that is the answer (below about 25 million rows it always is).
-2. Otherwise one aggregation counts, per bracket, the rows below it and inside it;
-   that proves the rank lies inside (a side that fails keeps its previous,
-   proven bound).
-3. A bracket holding at most ``candidate_limit`` rows, or an estimated
-   (HyperLogLog) half of that in distinct values, is read as (value, count)
-   groups, and the rank is located exactly on the driver. A larger bracket
-   is narrowed again with sketches over its own rows only, which shrinks it
-   by about ``accuracy / 4`` per round.
-
-A value shared by a third of the rows is one group, and a bracket whose
-bounds are equal is resolved without reading it. Every step is a Spark
-aggregation over all rows; what reaches the driver is bounded by the
-number of brackets times ``candidate_limit``.
+Spark's ``percentile`` keeps a count per distinct value and merges all of them
+in one final task, which grows with the data on an identifier or a continuous
+measure. Here the distinct values of all columns are counted, then sorted
+across partitions. One line per partition (lowest value, highest value, rows)
+tells which partition holds a wanted rank, and only its values are read again
+to find the value at that rank. A value shared by a third of the rows is one
+counted value.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# percentile_approx accuracy of the narrowing sketches.
-SKETCH_ACCURACY = 10000
-# Largest number of rows (or twice the estimated distinct values) a bracket
-# may hold when its values are read back.
-CANDIDATE_LIMIT = 10000
-# Narrowing rounds before giving up; each divides a bracket by about accuracy / 4.
-MAX_ROUNDS = 12
-
-
-def bracket_probs(p: float, accuracy: int = SKETCH_ACCURACY) -> tuple[float, float]:
-    """Sketch probabilities whose values bracket the value at probability ``p``."""
-    margin = 2.0 / accuracy
-    return max(0.0, p - margin), min(1.0, p + margin)
-
-
-@dataclass
-class _Target:
-    column: int
-    ranks: tuple[int, ...]
-    low: float | None
-    high: float | None
-    below: int = 0
-    inside: int | None = None
-    distinct: int | None = None
-    values: dict[int, float] | None = None
-    proven_low: float | None = None
-    proven_high: float | None = None
 
-
-def _interpolate(p: float, n: int, at: dict[int, float]) -> float:
+def _ranks(p: float, n: int) -> tuple[int, int]:
     position = (n - 1) * p
-    lower, higher = math.floor(position), math.ceil(position)
-    lo_value, hi_value = at[lower], at[higher]
-    if lower == higher or lo_value == hi_value:
-        return lo_value
-    return (higher - position) * lo_value + (position - lower) * hi_value
+    return math.floor(position), math.ceil(position)
 
 
-def _ranks(p: float, n: int) -> tuple[int, ...]:
+def _interpolate(p: float, n: int, at: dict[int, float]) -> float:
+    lower, higher = _ranks(p, n)
+    if lower == higher or at[lower] == at[higher]:
+        return at[lower]
     position = (n - 1) * p
-    return tuple(sorted({math.floor(position), math.ceil(position)}))
-
-
-def _inside(x: Column, t: _Target) -> Column:
-    cond = F.lit(True)
-    if t.low is not None:
-        cond = cond & (x >= F.lit(t.low))
-    if t.high is not None:
-        cond = cond & (x <= F.lit(t.high))
-    return cond
-
-
-def sketch_exprs(x: Column, probs: Sequence[float], tag: str, accuracy: int = SKETCH_ACCURACY) -> list[Column]:
-    """Aggregates that seed ``resolve``: the non-null count and the bracket sketches."""
-    flat = [q for p in probs for q in bracket_probs(p, accuracy)]
-    return [F.count(x).alias(f"{tag}_n"), F.percentile_approx(x, flat, accuracy).alias(f"{tag}_b")]
-
-
-def resolve(df: DataFrame, columns: Sequence[Column], probs: Sequence[float], seeds: Sequence[tuple],
-            accuracy: int = SKETCH_ACCURACY, candidate_limit: int = CANDIDATE_LIMIT
-            ) -> list[tuple[float | None, ...]]:
-    """Exact quantiles of each column at ``probs`` from the seed aggregates.
-
-    ``seeds[i]`` is ``(count, bracket values)`` of column ``i`` as returned
-    by the ``sketch_exprs`` aggregates.
-    """
-    xs = [c.cast("double") for c in columns]
-    counts = [int(n or 0) for n, _ in seeds]
-    targets: list[_Target] = []
-    index: dict[tuple[int, int], _Target] = {}
-    for i, (n, brackets) in enumerate(seeds):
-        if not n:
-            continue
-        for j, p in enumerate(probs):
-            low, high = (brackets[2 * j], brackets[2 * j + 1]) if brackets else (None, None)
-            t = _Target(i, _ranks(p, counts[i]), low, high)
-            targets.append(t)
-            index[(i, j)] = t
-    _read_seeded(df, xs, targets, candidate_limit)
-    open_targets = [t for t in targets if t.values is None]
-    for _ in range(MAX_ROUNDS):
-        if not open_targets:
-            break
-        _count(df, xs, open_targets)
-        readable = [t for t in open_targets if t.low is not None and t.low == t.high or
-                    t.inside <= candidate_limit or t.distinct <= max(candidate_limit // 2, 2)]
-        _read(df, xs, readable)
-        open_targets = [t for t in open_targets if t.values is None]
-        _narrow(df, xs, open_targets, accuracy)
-    if open_targets:
-        raise RuntimeError("exact quantile search did not converge; raise the sketch accuracy")
-    out = []
-    for i, n in enumerate(counts):
-        if not n:
-            out.append(tuple(None for _ in probs))
-            continue
-        out.append(tuple(_interpolate(p, n, index[(i, j)].values) for j, p in enumerate(probs)))
-    return out
-
-
-def _place(t: _Target, below: int, groups: list[tuple[float, int]]) -> bool:
-    """Locate the target's ranks among sorted (value, rows) groups above ``below`` rows."""
-    seen = below
-    values = {}
-    for value, n in sorted(groups, key=lambda v: _order_key(v[0])):
-        for r in t.ranks:
-            if r not in values and seen <= r < seen + n:
-                values[r] = float(value)
-        seen += n
-    if len(values) != len(t.ranks):
-        return False
-    t.values = values
-    return True
-
-
-def _in_bracket(t: _Target, value: float) -> bool:
-    key = _order_key(value)
-    return ((t.low is None or key >= _order_key(t.low)) and
-            (t.high is None or key <= _order_key(t.high)))
-
-
-def _bracket_groups(df: DataFrame, xs: Sequence[Column], targets: list[_Target]) -> DataFrame:
-    """(column, value, rows) for the values inside any bracket of their column.
-
-    One struct per column and row, kept when the value lies in one of that
-    column's brackets: plain comparisons inside whole-stage code generation.
-    """
-    by_column: dict[int, list[_Target]] = {}
-    for t in targets:
-        by_column.setdefault(t.column, []).append(t)
-    items = []
-    for c, ts in by_column.items():
-        x = xs[c]
-        cond = _inside(x, ts[0])
-        for t in ts[1:]:
-            cond = cond | _inside(x, t)
-        items.append(F.struct(F.lit(c).alias("c"), F.when(x.isNotNull() & cond, x).alias("x")))
-    long = df.select(F.inline(F.array(*items))) if len(items) > 1 else df.select(items[0].alias("s")).select("s.*")
-    return long.where(F.col("x").isNotNull()).groupBy("c", "x").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _split_groups(rows: list, targets: list[_Target]) -> dict[int, list[tuple[float, int]]]:
-    by_column: dict[int, list[tuple[float, int]]] = {}
-    for r in rows:
-        by_column.setdefault(r["c"], []).append((r["x"], r["n"]))
-    return {k: [g for g in by_column.get(t.column, []) if _in_bracket(t, g[0])] for k, t in enumerate(targets)}
-
-
-def _read_seeded(df: DataFrame, xs: Sequence[Column], targets: list[_Target], candidate_limit: int) -> None:
-    """One job for the common case: rows below and up to each seed bracket, and its (value, rows) groups.
-
-    The counts are plain aggregates. A bracket whose bounds are equal needs
-    no values: the counts prove it holds its ranks. Only values inside the
-    other brackets are grouped, and those groups are capped; when they hold
-    more groups than the cap allows, they are left to the counting rounds.
-    """
-    if not targets:
-        return
-    counts_aggs = []
-    for k, t in enumerate(targets):
-        x = xs[t.column]
-        counts_aggs.append(F.count_if(x < F.lit(t.low)).alias(f"b{k}") if t.low is not None
-                           else F.lit(0).cast("long").alias(f"b{k}"))
-        counts_aggs.append(F.count_if(x <= F.lit(t.high)).alias(f"e{k}") if t.high is not None
-                           else F.count(x).alias(f"e{k}"))
-    counts = df.agg(*counts_aggs).select(F.inline(F.array(*[
-        F.struct(F.lit(-1).alias("c"), F.lit(None).cast("double").alias("x"), F.col(f"b{k}").alias("n"),
-                 F.col(f"e{k}").alias("upto"), F.lit(k).alias("t")) for k in range(len(targets))])))
-    spread = [t for t in targets if t.low is None or t.low != t.high]
-    cap = len(spread) * (candidate_limit + 1)
-    if spread:
-        grouped = (_bracket_groups(df, xs, spread)
-                   .select("c", "x", "n", F.lit(0).cast("long").alias("upto"), F.lit(-1).alias("t"))
-                   .limit(cap + 1))
-        rows = grouped.unionByName(counts).collect()
-    else:
-        rows = counts.collect()
-    bounds = {r["t"]: (r["n"], r["upto"]) for r in rows if r["t"] >= 0}
-    values = [r for r in rows if r["t"] < 0]
-    for k, t in enumerate(targets):
-        below, upto = bounds[k]
-        if not (below <= t.ranks[0] and upto > t.ranks[-1]):
-            continue
-        if t.low is not None and t.low == t.high:
-            t.values = {r: float(t.low) for r in t.ranks}
-    if not spread or len(values) > cap:
-        return
-    groups = _split_groups(values, spread)
-    for k, t in enumerate(spread):
-        _place(t, bounds[targets.index(t)][0], groups[k])
-
-
-def _count(df: DataFrame, xs: Sequence[Column], targets: list[_Target]) -> None:
-    """Rows below and inside every bracket.
-
-    A side that does not hold the ranks falls back to its last proven bound
-    (none at first), and those brackets are counted again.
+    return (higher - position) * at[lower] + (position - lower) * at[higher]
+
+
+def _values_at(counts: DataFrame, wanted: dict[tuple, set[int]]) -> dict[tuple[int, int], float]:
+    """Value at each wanted (column, rank); ``wanted`` has ranks by (column, lowest, highest, rows before)."""
+    places = []
+    for (c, low, high, before), ranks in wanted.items():
+        place = F.struct(F.lit(before).cast("long").alias("before"), F.array(*map(F.lit, sorted(ranks))).cast("array<long>").alias("ranks"))
+        places.append(F.when((F.col("c") == c) & F.col("v").between(F.lit(low), F.lit(high)), place))
+    in_order = Window.partitionBy("c", "place.before").orderBy("v")
+    ranked = (counts.withColumn("place", F.coalesce(*places)).where("place is not null")
+              .withColumn("upto", F.col("place.before") + F.sum("n").over(in_order)))
+    held = F.filter("place.ranks", lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
+    found = ranked.select("c", "v", F.explode(held).alias("rank")).collect()
+    return {(r["c"], r["rank"]): r["v"] for r in found}
+
+
+def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs: Sequence[float]
+                    ) -> dict[str, tuple[float | None, ...]]:
+    """Quantiles of each named column expression at ``probs``, nulls skipped.
+
+    The value at position ``p * (n - 1)`` of the sorted values, interpolated
+    linearly as ``percentile`` does; None for a column without values. NaN
+    sorts above every number.
     """
-    aggs = []
-    for k, t in enumerate(targets):
-        x = xs[t.column]
-        aggs.append(F.count_if(x < F.lit(t.low)).alias(f"lt{k}") if t.low is not None
-                    else F.lit(0).cast("long").alias(f"lt{k}"))
-        aggs.append(F.count_if(x <= F.lit(t.high)).alias(f"le{k}") if t.high is not None
-                    else F.count(x).alias(f"le{k}"))
-        aggs.append(F.approx_count_distinct(F.when(_inside(x, t), x)).alias(f"d{k}"))
-    row = df.agg(*aggs).first()
-    retry = []
-    for k, t in enumerate(targets):
-        below, upto = row[f"lt{k}"], row[f"le{k}"]
-        ok = True
-        if below > t.ranks[0]:
-            t.low, ok = t.proven_low, False
-        if upto <= t.ranks[-1]:
-            t.high, ok = t.proven_high, False
-        if ok:
-            t.below, t.inside, t.distinct = below, upto - below, row[f"d{k}"]
-            t.proven_low, t.proven_high = t.low, t.high
-        else:
-            t.inside = None
-            retry.append(t)
-    if retry:
-        _count(df, xs, retry)
-
-
-def _read(df: DataFrame, xs: Sequence[Column], targets: list[_Target]) -> None:
-    """Read (value, rows) groups inside small brackets and place every rank exactly."""
-    if not targets:
-        return
-    for t in targets:
-        if t.low is not None and t.low == t.high:
-            t.values = {r: float(t.low) for r in t.ranks}
-    rest = [t for t in targets if t.values is None]
-    if not rest:
-        return
-    groups = _split_groups(_bracket_groups(df, xs, rest).collect(), rest)
-    for k, t in enumerate(rest):
-        if not _place(t, t.below, groups[k]):
-            raise RuntimeError("quantile bracket lost its ranks; the input changed between scans")
-
-
-def _order_key(value: float) -> tuple[int, float]:
-    # Spark orders NaN above every number.
-    return (1, 0.0) if value != value else (0, value)
-
-
-def _narrow(df: DataFrame, xs: Sequence[Column], targets: list[_Target], accuracy: int) -> None:
-    """New brackets from sketches over each bracket's own rows."""
-    if not targets:
-        return
-    aggs = []
-    for k, t in enumerate(targets):
-        x = xs[t.column]
-        inner = F.when(_inside(x, t), x)
-        lo_p = (t.ranks[0] - t.below) / max(t.inside - 1, 1)
-        hi_p = (t.ranks[-1] - t.below) / max(t.inside - 1, 1)
-        probs = [bracket_probs(min(max(lo_p, 0.0), 1.0), accuracy)[0],
-                 bracket_probs(min(max(hi_p, 0.0), 1.0), accuracy)[1]]
-        aggs.append(F.percentile_approx(inner, probs, accuracy).alias(f"b{k}"))
-    row = df.agg(*aggs).first()
-    for k, t in enumerate(targets):
-        values = row[f"b{k}"]
-        if values:
-            t.low, t.high = float(values[0]), float(values[1])
-
-
-def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs: Sequence[float],
-                    accuracy: int = SKETCH_ACCURACY) -> dict[str, tuple[float | None, ...]]:
-    """Exact linear-interpolation quantiles of each named column expression at ``probs``."""
     names = list(columns)
-    aggs = [e for i, c in enumerate(columns.values()) for e in sketch_exprs(c.cast("double"), probs, f"s{i}", accuracy)]
-    row = df.agg(*aggs).first()
-    seeds = [(row[f"s{i}_n"], row[f"s{i}_b"]) for i in range(len(names))]
-    values = resolve(df, list(columns.values()), probs, seeds, accuracy)
-    return dict(zip(names, values))
-
-
-__all__ = ["exact_quantiles", "resolve", "sketch_exprs", "bracket_probs", "CANDIDATE_LIMIT"]
+    pairs = F.array(*[F.struct(F.lit(i).alias("c"), columns[name].cast("double").alias("v")) for i, name in enumerate(names)])
+    counts = (df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+              .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        ranges = (counts.repartitionByRange("c", "v").withColumn("part", F.spark_partition_id()).groupBy("part", "c")
+                  .agg(F.min("v").alias("low"), F.max("v").alias("high"), F.sum("n").alias("n")).collect())
+        totals, starts = [0] * len(names), []
+        for r in sorted(ranges, key=lambda r: (r["c"], r["part"])):
+            starts.append((r["c"], r["low"], r["high"], totals[r["c"]], r["n"]))
+            totals[r["c"]] += r["n"]
+        wanted: dict[tuple, set[int]] = {}
+        for c, low, high, before, n in starts:
+            held = {r for p in probs for r in _ranks(p, totals[c]) if before <= r < before + n}
+            if held:
+                wanted[(c, low, high, before)] = held
+        values = _values_at(counts, wanted) if wanted else {}
+    finally:
+        counts.unpersist()
+    return {name: tuple(_interpolate(p, totals[c], {r: values[(c, r)] for r in _ranks(p, totals[c])}) if totals[c] else None
+                        for p in probs)
+            for c, name in enumerate(names)}

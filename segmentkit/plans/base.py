@@ -49,9 +49,9 @@ def snapshot_root(spark: SparkSession, root: str) -> str:
     return job_folder(spark, root, "snapshots")
 
 
-def prepare(raw: DataFrame) -> DataFrame:
-    """Model snapshot columns before the age fill, one row per extract row."""
-    out = [F.col(k) for k in C.KEYS]
+def prepare(raw: DataFrame, keep: Sequence[str] = C.KEYS) -> DataFrame:
+    """Columns ``keep`` and the model snapshot's measures before the age fill, one row per extract row."""
+    out = [F.col(k) for k in keep]
     for m in C.SNAPSHOT_MEASURES:
         if m in ("tenure_months", "age", "days_to_sign"):
             out.append(to_double(raw, m).alias(m))

@@ -26,6 +26,7 @@ from segmentkit.plans.base import (
     CURRENT,
     DEFAULT_AS_OF,
     PRIOR,
+    BaseFit,
     fit_base,
     model_rows,
     prepare,
@@ -130,17 +131,24 @@ def pca_explained_variance(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(_pca(z).explained(), "component int, eigenvalue double, ratio double")
 
 
+CLUSTER_COLUMNS = ("tenure_band", "signing_band", "cluster", "pc1", "pc2")
+
+
+def clustered(snap: DataFrame, fit: BaseFit, spark: SparkSession | None = None, root: str | None = None) -> DataFrame:
+    """Snapshot rows (with bands) and their cluster and PC scores; the model is saved and reused given a root."""
+    z = fit.scaler.transform(snap, keep=C.SNAPSHOT_COLUMNS + ("tenure_band", "signing_band"))
+    model = _fit_kmeans(z, spark=spark, root=root)
+    return _pca(z).transform(model.assign(z)).select(*C.SNAPSHOT_COLUMNS, *CLUSTER_COLUMNS)
+
+
 def _cluster_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot rows with bands, standardised features, cluster label and PC scores."""
     snap, fit = model_rows(spark, root, bands=True, scaler=True)
-    z = fit.scaler.transform(snap, keep=C.KEYS + ("tenure_band", "signing_band"))
-    model = _fit_kmeans(z, spark=spark, root=root)
-    return _pca(z).transform(model.assign(z))
+    return clustered(snap, fit, spark, root)
 
 
 def cluster_snapshot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Segment customers and write the dated cluster snapshot: bands, cluster 1..4, two PC scores."""
-    rows = _cluster_rows(spark, root).select(*C.KEYS, "tenure_band", "signing_band", "cluster", "pc1", "pc2")
+    rows = _cluster_rows(spark, root).select(*C.KEYS, *CLUSTER_COLUMNS)
     out = snapshot_root(spark, root)
     write_snapshot(rows, out, CLUSTER_SNAPSHOT, as_of)
     return read_snapshot(spark, out, CLUSTER_SNAPSHOT, as_of)
@@ -168,6 +176,26 @@ def segment_export(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
     return export_segment(snapshot, "cluster", segment, export_path(spark, root, segment))
 
 
+def segment_export_enriched(spark: SparkSession, root: str, segment: int = EXPORT_SEGMENT) -> DataFrame:
+    """Export one cluster's rows with all snapshot columns and household attributes, and read them back.
+
+    The labelled rows are written first: a filter on a cluster not yet stored
+    would be evaluated as the whole distance expression once more.
+    """
+    labelled = spark.read.parquet(write_table(_cluster_rows(spark, root), job_folder(spark, root, "tables"), "labelled.parquet"))
+    rows = enrich_join(labelled, read_table(spark, root, CURRENT), C.KEYS)
+    return export_segment(rows, "cluster", segment, f"{job_folder(spark, root, 'exports')}/cluster_{segment}_enriched.parquet")
+
+
+def segment_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """How firmly each row sits in its k-means cluster compared with the next nearest one (-1 to 1)."""
+    pre = prepare(read_table(spark, root, CURRENT), keep=(*C.KEYS, C.LOADED_AT))
+    fit = fit_base(pre, bands=False, scaler=True)
+    z = fit.scaler.transform(fit.snapshot(pre), keep=(*C.KEYS, C.LOADED_AT))
+    labelled = _fit_kmeans(z, spark=spark, root=root).assign(z)
+    return KM.silhouette(labelled, Z_FEATURES).select(*C.KEYS, C.LOADED_AT, "cluster", "next_cluster", "silhouette")
+
+
 def segment_drilldown_correlation(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Correlations of all numeric columns of the exported cluster, enriched with household data."""
     exported = segment_export(spark, root, as_of)

@@ -89,6 +89,11 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return P.correlation_matrix(enriched, _numeric_columns(enriched))
 
 
+def trait_association(spark: SparkSession, root: str) -> DataFrame:
+    """Strength of association between every two categorical traits of the extract."""
+    return P.trait_association(read_table(spark, root, CURRENT), ("channel", *C.EDM_ATTRIBUTES))
+
+
 def segment_correlations(spark: SparkSession, root: str, segment: str = DRILLDOWN_SEGMENT) -> DataFrame:
     """Correlations of the numeric columns within one tenure segment of the enriched snapshot."""
     enriched = _enriched(spark, root, bands=True)

@@ -58,9 +58,14 @@ def switch_version(spark: SparkSession, root: str, leaf: str, version: str) -> N
     files.rename(written, jvm.org.apache.hadoop.fs.Path(f"{folder}/_current"), replace)
 
 
+def new_version() -> str:
+    """A version name that no earlier run has used."""
+    return f"version-{uuid.uuid4().hex}"
+
+
 def write_table(df: DataFrame, root: str, leaf: str) -> str:
     """Write ``df`` as the new version of ``<root>/<leaf>`` and return that version's folder."""
-    version = f"version-{uuid.uuid4().hex}"
+    version = new_version()
     df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{leaf}/{version}")
     switch_version(df.sparkSession, root, leaf, version)
     return f"{root.rstrip('/')}/{leaf}/{version}"

@@ -1,6 +1,5 @@
-"""Exact quantiles by narrowing agree with Spark's own percentile, including
-hot values, nulls, tiny and constant columns, and brackets that need
-several narrowing rounds."""
+"""Exact quantiles agree with Spark's own percentile, including hot values,
+nulls, tiny and constant columns, and values spread over many partitions."""
 
 from __future__ import annotations
 
@@ -50,23 +49,17 @@ def test_exact_quantiles_match_percentile(spark, n):
         assert _same(got[c], want[c]), (c, got[c], want[c])
 
 
-def test_narrowing_rounds_stay_exact(spark, monkeypatch):
-    # A coarse sketch and a tiny read limit force several narrowing rounds.
-    monkeypatch.setattr(Q, "CANDIDATE_LIMIT", 5)
-    df = _frame(spark, 3000, seed=11)
+def test_quantiles_across_many_partitions(spark):
+    df = _frame(spark, 30_000, seed=11).repartition(9)
     cols = ["ident", "hot", "levels"]
-    seeds_row = df.agg(*[e for i, c in enumerate(cols)
-                         for e in Q.sketch_exprs(F.col(c), PROBS, f"s{i}", accuracy=50)]).first()
-    seeds = [(seeds_row[f"s{i}_n"], seeds_row[f"s{i}_b"]) for i in range(len(cols))]
-    got = Q.resolve(df, [F.col(c) for c in cols], PROBS, seeds, accuracy=50, candidate_limit=5)
-    want = _spark_percentiles(df, cols, PROBS)
-    for c, values in zip(cols, got):
-        assert _same(values, want[c]), (c, values, want[c])
+    probs = tuple(k / 37 for k in range(38))
+    got = Q.exact_quantiles(df, {c: F.col(c) for c in cols}, probs)
+    want = _spark_percentiles(df, cols, probs)
+    for c in cols:
+        assert _same(got[c], want[c]), (c, got[c], want[c])
 
 
-def test_wrong_seed_brackets_are_repaired(spark):
-    # Brackets that do not hold the ranks are widened to proven bounds.
-    df = spark.range(0, 500).select(F.col("id").cast("double").alias("x"))
-    seeds = [(500, [400.0, 401.0])]
-    (got,) = Q.resolve(df, [F.col("x")], (0.5,), seeds)
-    assert got == (249.5,)
+def test_nan_sorts_last(spark):
+    df = spark.createDataFrame([(float("nan"),), (1.0,), (2.0,), (None,)], "x double")
+    low, middle, high = Q.exact_quantiles(df, {"x": F.col("x")}, (0.0, 0.5, 1.0))["x"]
+    assert (low, middle) == (1.0, 2.0) and high != high
