@@ -296,13 +296,14 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
 
     n counts rows where both are present; corr is null when either column is
     constant there or n < 2. Each row is spread over its column pairs and
-    combined per pair before the shuffle. Moments are centred on the pair's
-    own means, so that a code far from the other values (such as an
-    identifier for "none") leaves the pairs it takes no part in exact.
+    combined per pair before the shuffle. Values are taken from the column's
+    median, then centred on the pair's own means: large values keep their
+    precision, also beside a rare code far from all others.
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if _numeric(f.dataType)]
     last = F.lit(len(cols) - 1)
-    rows = df.select(F.array(*[to_double(df, c) for c in cols]).alias("x"))
+    medians = df.agg(*[F.percentile_approx(to_double(df, c), 0.5) for c in cols]).first()
+    rows = df.select(F.array(*[to_double(df, c) - F.lit(m or 0.0) for c, m in zip(cols, medians)]).alias("x"))
     pairs = (rows.select("x", F.explode(F.sequence(F.lit(0), last)).alias("i"))
              .select("x", "i", F.explode(F.sequence("i", last)).alias("j"))
              .select("i", "j", F.get("x", F.col("i")).alias("a"), F.get("x", F.col("j")).alias("b")))
