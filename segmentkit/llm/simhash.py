@@ -46,14 +46,15 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, fp): each document's fingerprint as a signed long."""
+    """(doc_id, text_hash, fp): each document's fingerprint as a signed long, and a plain hash of its text."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(found)], ["doc_id", "fp"])
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found)], ["doc_id", "text_hash", "fp"])
 
-    return documents.select("doc_id", "text").mapInArrow(batches, "doc_id long, fp long")
+    own = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return own.mapInArrow(batches, "doc_id long, text_hash long, fp long")
 
 
 def close_fingerprints(nodes: DataFrame) -> DataFrame:
@@ -75,6 +76,18 @@ def close_fingerprints(nodes: DataFrame) -> DataFrame:
             .where("a <> b").distinct())
 
 
+def _grouped(documents: DataFrame, shingle: int) -> DataFrame:
+    """(doc_id, text_hash, fp, component, component_id); ``component`` also names groups without any doc_id."""
+    found = durable(fingerprints(documents, shingle))
+    nodes = durable(found.groupBy("fp").agg(F.min("doc_id").alias("node")))
+    groups = component_of(close_fingerprints(nodes.select("fp")))
+    linked = nodes.join(groups, nodes["fp"] == groups["vertex"], "left").select(
+        "fp", "node", F.coalesce("component", "fp").alias("component"))
+    names = linked.groupBy("component").agg(F.min("node").alias("component_id"))
+    named = linked.join(names, "component").select(F.col("fp").alias("_fp"), "component", "component_id")
+    return found.join(named, found["fp"] == named["_fp"]).drop("_fp")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``documents`` (doc_id, text).
 
@@ -83,14 +96,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE) -> DataF
     have fingerprint 0 and are linked like any other. A repeated row is
     returned as often as it comes; an empty table gives an empty result.
     """
-    found = durable(fingerprints(documents, shingle))
-    nodes = durable(found.groupBy("fp").agg(F.min("doc_id").alias("node")))
-    groups = component_of(close_fingerprints(nodes.select("fp")))
-    linked = nodes.join(groups, nodes["fp"] == groups["vertex"], "left").select(
-        "fp", "node", F.coalesce("component", "fp").alias("component"))
-    names = linked.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = linked.join(names, "component").select(F.col("fp").alias("_fp"), "component_id")
-    return found.join(named, found["fp"] == named["_fp"]).select(
+    return _grouped(documents, shingle).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -99,7 +105,20 @@ def near_duplicates(spark: SparkSession, tables_root: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{tables_root}/documents.parquet"))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that have a smaller doc_id in their near-duplicate group."""
-    first = near_duplicate_groups(documents).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first_id")).distinct()
-    return documents.join(first, documents["doc_id"].eqNullSafe(first["_first_id"]), "left_semi")
+def keep_one_of_each(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group: that of the smallest doc_id.
+
+    A row without doc_id stays only if its whole group has none. Of rows that
+    repeat both doc_id and text one stays; a doc_id that comes with different
+    texts is judged text by text.
+    """
+    rows = _grouped(documents, shingle).groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("times"))
+    first = F.min_by(F.struct("doc_id", "text_hash", "times"), F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
+    chosen = durable(rows.groupBy("component").agg(first.alias("first")).select("first.*"))
+
+    def matching(some: DataFrame) -> DataFrame:
+        same = documents["doc_id"].eqNullSafe(some["doc_id"]) & (F.xxhash64(documents["text"]) == some["text_hash"])
+        return documents.join(some, same, "left_semi")
+
+    # Only rows that come several times have to meet each other.
+    return matching(chosen.where("times = 1")).union(matching(chosen.where("times > 1")).dropDuplicates(["doc_id", "text"]))

@@ -70,3 +70,11 @@ def test_groups_match_all_pairs_and_odd_rows(spark):
     assert kept.columns == documents.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want.values()))
     assert near_duplicate_groups(documents.limit(0)).collect() == []
+
+
+def test_one_row_stays_of_repeated_rows_and_keys(spark):
+    rnd = random.Random(5)
+    a, b, c, d = (" ".join(rnd.choices([f"w{i}" for i in range(300)], k=200)) for _ in range(4))
+    rows = [(3, a), (7, a), (7, b), (7, b), (9, b), (None, c), (None, c), (None, d), (12, d), (None, None), (14, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (7, b), (None, c), (12, d), (14, "")], key=str)
