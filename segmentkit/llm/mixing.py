@@ -22,6 +22,7 @@ from segmentkit.llm.durable import durable
 WEIGHTS = (1, 2, 3)  # given to the sources in turn, in order of their names
 MOST_COPIES = 3
 BLOCK = 200          # documents that one task rounds in a row
+FEW_SOURCES = 100_000  # up to here a table of two numbers per source (under 2 MB) goes to every executor
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -93,9 +94,11 @@ def pivotal_rounding(items: DataFrame, block: int = BLOCK) -> DataFrame:
     taken = []
     while True:
         counts = items.groupBy("source_no").agg(F.count("*").alias("n"))
-        if (counts.agg(F.max("n")).first()[0] or 0) <= 1:
+        most, sources = counts.agg(F.max("n"), F.count("*")).first()
+        if (most or 0) <= 1:
             return reduce(DataFrame.union, taken, items.where("part >= 0.5").select("doc_id"))
-        dealt = items.join(counts, "source_no").groupBy(
+        # A shuffle on the source would put a large source's documents into one task.
+        dealt = items.join(F.broadcast(counts) if sources <= FEW_SOURCES else counts, "source_no").groupBy(
             "source_no", F.pmod(F.xxhash64("doc_id", F.lit(len(taken))), F.ceil(F.col("n") / block)).alias("block"))
         in_order = F.sort_array(F.collect_list(F.struct("size", "doc_id", "part")), asc=False)
         rounded = durable(dealt.agg(in_order.alias("items")).select("source_no", _round_block(F.col("items")).alias("r")))
