@@ -2,7 +2,7 @@
 
 The tokenizer never merges across white space, so a text's ids are those of
 its white-space-separated parts end to end; each part is encoded once per
-worker and then looked up. Parts without a split for thousands of characters
+task and then looked up. Parts without a split for thousands of characters
 would take the encoder ever longer, so they are encoded by tree concatenation:
 halves (of halves) are encoded side by side, and at each join a window around
 it is encoded again and widened until its tokens equal those of both sides.
@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 LONG = 2_000       # characters of an unsplit part that is encoded in pieces
 WINDOW = 32        # characters on either side of a join that are encoded again at first
 AGREE = 3          # tokens in a row that a window must share with a side
-CACHED = 400_000   # parts remembered by a worker before it starts afresh
+CACHED = 400_000   # parts remembered by a task before it starts afresh
 
 Token = tuple[int, int, int]  # id, first character, end
 
@@ -79,20 +79,14 @@ def encode_long(tokenizer: Tokenizer, text: str, piece: int = LONG, window: int
 
 
 class Codec:
-    """Looks up the ids and the decoded text of white-space-separated parts."""
+    """Looks up the ids and the decoded text of white-space-separated parts.
 
-    made: dict[int, Codec] = {}
+    Each task has its own, so that a worker's later tasks have the memory.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer, self.known = open_tokenizer(definition), {}
 
-    @classmethod
-    def of(cls, definition: str) -> Codec:
-        """One codec per worker process and definition."""
-        if hash(definition) not in cls.made:
-            cls.made[hash(definition)] = cls(definition)
-        return cls.made[hash(definition)]
-
     def learn(self, parts: set[bytes]) -> None:
         new = [p for p in parts if p not in self.known]
         if len(self.known) + len(new) > CACHED:
@@ -123,7 +117,7 @@ def encode_and_decode(documents: DataFrame, definition: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.of(shared.value)
+        codec = Codec(shared.value)
         for whole in rows:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
