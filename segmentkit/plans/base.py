@@ -122,6 +122,11 @@ def model_rows(spark: SparkSession, root: str, table: str = CURRENT, bands: bool
     return snap, fit
 
 
+def unfilled_rows(spark: SparkSession, root: str, table: str = CURRENT) -> DataFrame:
+    """The model snapshot rows before the age fill, for jobs that don't use age: nothing is fitted."""
+    return prepare(read_table(spark, root, table))
+
+
 def enriched_rows(spark: SparkSession, root: str, left: DataFrame) -> DataFrame:
     """Model rows joined to the stored extract on customer number and brand."""
     return enrich_join(left, read_table(spark, root, CURRENT), C.KEYS)
@@ -162,15 +167,21 @@ def snapshot_read_back(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     return read_model_snapshot(spark, root, as_of)
 
 
-def enrich_snapshot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Join the model snapshot to the dated source snapshot; write the enriched snapshot."""
+def enrich_published(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Join the model and source snapshots published for ``as_of``; write the enriched snapshot."""
     out = snapshot_root(spark, root)
-    model = clean_base_snapshot(spark, root, as_of)
-    source = source_snapshot(spark, root, as_of)
+    model, source = (read_snapshot(spark, out, name, as_of) for name in (MODEL_SNAPSHOT, SOURCE_SNAPSHOT))
     write_snapshot(enrich_join(model, source, C.KEYS), out, ENRICHED_SNAPSHOT, as_of)
     return read_snapshot(spark, out, ENRICHED_SNAPSHOT, as_of)
 
 
+def enrich_snapshot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the source and model snapshots of ``as_of`` and, joined, the enriched one."""
+    source_snapshot(spark, root, as_of)
+    clean_base_snapshot(spark, root, as_of)
+    return enrich_published(spark, root, as_of)
+
+
 def age_mean_impute(spark: SparkSession, root: str) -> DataFrame:
     """Fill missing ages with the mean age of all rows (repeated rows count)."""
     raw = read_table(spark, root, CURRENT)

@@ -12,10 +12,8 @@ from segmentkit.plans.base import (
     ENRICHED_SNAPSHOT,
     MODEL_SNAPSHOT,
     SOURCE_SNAPSHOT,
-    clean_base_snapshot,
     enrich_snapshot,
     snapshot_root,
-    source_snapshot,
 )
 from segmentkit.sources.snapshots import read_snapshot
 
@@ -29,8 +27,6 @@ def run_snapshot_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
     complete version or at the new complete one; running again publishes all
     three completely, so a rerun ends as one clean run would.
     """
-    source_snapshot(spark, root, as_of)
-    clean_base_snapshot(spark, root, as_of)
     enrich_snapshot(spark, root, as_of)
 
 

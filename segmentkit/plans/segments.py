@@ -22,7 +22,7 @@ from segmentkit.operators.features import (
     vocabulary_frame,
 )
 from segmentkit.operators.fitting import fit_all
-from segmentkit.plans.base import CURRENT, enriched_rows, model_rows
+from segmentkit.plans.base import CURRENT, enriched_rows, model_rows, unfilled_rows
 from segmentkit.sources.tables import read_table
 
 SEGMENT = "tenure_band"
@@ -60,29 +60,25 @@ def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, S.Segments]:
 
 def median_impute(spark: SparkSession, root: str) -> DataFrame:
     """The four passport flags as double, nulls set to each column's median."""
-    snap, _ = model_rows(spark, root)
-    rows = enriched_rows(spark, root, snap)
+    rows = enriched_rows(spark, root, unfilled_rows(spark, root))
     return _filled_flags(rows).select(*C.KEYS, C.LOADED_AT, *C.PASSPORT_FLAGS)
 
 
 def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
     """median_impute with approximate, memory-bounded medians for very large extracts."""
-    snap, _ = model_rows(spark, root)
-    rows = enriched_rows(spark, root, snap)
+    rows = enriched_rows(spark, root, unfilled_rows(spark, root))
     return _filled_flags(rows, exact=False).select(*C.KEYS, *C.PASSPORT_FLAGS)
 
 
 def category_impute(spark: SparkSession, root: str) -> DataFrame:
     """The 15 household attributes as text levels, missing values labelled 'Onbekend'."""
-    snap, _ = model_rows(spark, root)
-    rows = enriched_rows(spark, root, snap)
+    rows = enriched_rows(spark, root, unfilled_rows(spark, root))
     return impute_category(rows, C.EDM_ATTRIBUTES).select(*C.KEYS, C.LOADED_AT, *C.EDM_ATTRIBUTES)
 
 
 def edm_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """One-hot vocabulary of the household attributes: every level and its indicator name."""
-    snap, _ = model_rows(spark, root)
-    rows = impute_category(enriched_rows(spark, root, snap), C.EDM_ATTRIBUTES)
+    rows = impute_category(enriched_rows(spark, root, unfilled_rows(spark, root)), C.EDM_ATTRIBUTES)
     return vocabulary_frame(rows, C.EDM_ATTRIBUTES).select("feature", "level", "position", "column")
 
 
