@@ -23,10 +23,12 @@ from segmentkit.operators.features import (
 )
 from segmentkit.operators.fitting import fit_all
 from segmentkit.plans.base import CURRENT, enriched_rows, model_rows, unfilled_rows
+from segmentkit.session import durable
 from segmentkit.sources.tables import read_table
 
 SEGMENT = "tenure_band"
 CHOSEN_SEGMENT = "Net klant"
+TYPICAL_FEATURES = C.PASSPORT_FLAGS + C.EDM_ATTRIBUTES
 
 
 def _segment_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -40,9 +42,14 @@ def _filled_flags(rows: DataFrame, exact: bool = True) -> DataFrame:
     return medians_to_fill(medians).transform(rows)
 
 
+def _traits(rows: DataFrame) -> DataFrame:
+    """Segment and traits of enriched rows, stored: every statistic reads them, and the join above runs once."""
+    return durable(rows.select("segment", *TYPICAL_FEATURES))
+
+
 def prepare_segment_rows(rows: DataFrame) -> tuple[DataFrame, S.Segments]:
     """Rows carrying ``segment``: flags median-filled, attributes as text ('Onbekend' when missing)."""
-    prepared = impute_category(_filled_flags(rows), C.EDM_ATTRIBUTES)
+    prepared = impute_category(_filled_flags(_traits(rows)), C.EDM_ATTRIBUTES)
     return prepared, S.Segments.of(prepared, "segment")
 
 
@@ -141,12 +148,9 @@ def cluster_activation(spark: SparkSession, root: str) -> DataFrame:
     return S.activation(numeric, categorical, seg)
 
 
-TYPICAL_FEATURES = C.PASSPORT_FLAGS + C.EDM_ATTRIBUTES
-
-
 def cluster_typical_values(spark: SparkSession, root: str) -> DataFrame:
     """Per segment, the most common value of each text trait and the mean of each numeric one."""
-    rows = _segment_rows(spark, root)
+    rows = _traits(_segment_rows(spark, root))
     seg = S.Segments.of(rows, "segment")
     text = [c for c in TYPICAL_FEATURES if isinstance(rows.schema[c].dataType, StringType)]
     numeric = [c for c in TYPICAL_FEATURES if isinstance(rows.schema[c].dataType, NumericType)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "segmentkit.workspace"
 
@@ -80,3 +80,14 @@ def source_namespace(tables_root: str) -> str:
 def job_folder(spark: SparkSession, tables_root: str, kind: str) -> str:
     """Workspace folder for one kind of output of one source, e.g. 'snapshots'."""
     return f"{workspace(spark)}/{source_namespace(tables_root)}/{kind}"
+
+
+def durable(frame: DataFrame) -> DataFrame:
+    """``frame`` written once to the shared checkpoint folder and read from there, whatever executors are lost.
+
+    A session without a checkpoint folder gets one below the workspace.
+    """
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(frame.sparkSession) or workspace(frame.sparkSession))
+    return frame.checkpoint(eager=True)
