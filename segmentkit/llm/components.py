@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from segmentkit.session import durable
 
 
-
 def _star(links: DataFrame, towards: str) -> DataFrame:
     """Link each vertex's larger (or smaller) neighbours to its smallest neighbour, itself included."""
     if towards == "large":

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from segmentkit.session import durable
 
-
 WEIGHTS = (1, 2, 3)  # given to the sources in turn, in order of their names
 MOST_COPIES = 3
 BLOCK = 200          # documents that one task rounds in a row
