@@ -24,9 +24,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody "
     "td tfoot th thead tr ul".split())
-SKIPPED = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe menu nav noscript object search select svg "
-    "template textarea".split())
+HIDDEN = frozenset("button canvas datalist iframe noscript object select svg template".split())
+ASIDE = frozenset("aside dialog footer form header menu nav search".split())
 RAW = frozenset("script style textarea title noframes xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = {"li": {"ul", "ol", "menu"}, "dd": {"dl"}, "dt": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"},
@@ -45,7 +44,7 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _is_other(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED:
+    if tag in ASIDE:
         return True
     if not attributes or tag in KEPT:
         return False
@@ -53,23 +52,23 @@ def _is_other(tag: str, attributes: str) -> bool:
 
 
 class Page:
-    """Blocks of a page in document order, and its text in runs that no block edge interrupts."""
+    """Elements of a page in document order, and its text in runs that no block edge interrupts.
+
+    Elements are the blocks, and inline ones that may be left out.
+    """
 
     def __init__(self, html: str):
-        self.parent, self.runs = [-1], []  # runs: block, pieces of text, characters in links
-        stack: list[tuple[str, int]] = [("", 0)]  # open elements and their blocks
-        skip: list[str] = []                      # open elements inside one that is left out
-        at, link, fresh = 0, 0, True              # link: how deep the stack was when a link opened
+        self.parent, self.tag, self.other = [-1], [""], [False]
+        self.runs: list[tuple[int, list[tuple[int, str, bool]]]] = []  # block, pieces: element, text, whether in a link
+        self.stack: list[tuple[str, int]] = [("", 0)]  # open elements
+        at, link, fresh = 0, 0, True                   # link: how deep the stack was when a link opened
+        stack = self.stack
         for mark in MARK.finditer(html):
             if mark.start() < at:
                 continue
-            if not skip and mark.start() > at:
-                if fresh:
-                    self.runs.append([stack[-1][1], [], 0])
-                    fresh = False
-                piece = html[at:mark.start()]
-                self.runs[-1][1].append(piece)
-                self.runs[-1][2] += len(piece) if link else 0
+            if mark.start() > at:
+                self._add(html[at:mark.start()], link > 0, fresh)
+                fresh = False
             at = mark.end()
             close, tag, attributes = mark.groups()
             if not tag:
@@ -79,60 +78,91 @@ class Page:
                 raw_end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
                 at = raw_end.end() if raw_end else len(html)
                 continue
-            if skip:
-                if close and tag in skip:
-                    while skip.pop() != tag:
-                        pass
-                elif not close and tag == skip[0]:
-                    skip.append(tag)
-                continue
-            if close:
-                if tag == "a":
-                    link = 0
-                elif tag == "br":
-                    self._space(fresh)
-                elif tag in BLOCKS and any(t == tag for t, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
-                    fresh, link = True, link if link <= len(stack) else 0
+            if tag == "br":
+                if not fresh:
+                    self._add(" ", False, fresh)
                 continue
+            if close or tag == "a":  # a link also ends the one before it
+                if tag in BLOCKS:
+                    if any(t == tag for t, _ in stack):
+                        while stack.pop()[0] != tag:
+                            pass
+                        fresh = True
+                else:
+                    self._close_inline(tag)
+                link = link if tag != "a" and link <= len(stack) else 0
+                if close:
+                    continue
             if tag in BLOCKS:
                 fresh = True
-                if stack[-1][0] == "p":
-                    stack.pop()
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] in CLOSES_ITSELF.get(tag, ()) or tag not in CLOSES_ITSELF:
-                        break
-                    if stack[k][0] == tag or {stack[k][0], tag} in ({"dt", "dd"}, {"td", "th"}):
-                        del stack[k:]
-                        break
-            if tag not in VOID and not attributes.endswith("/") and _is_other(tag, attributes):
-                skip = [tag]
-            elif tag == "a":
-                link = len(stack)
-            elif tag == "br":
-                self._space(fresh)
-            elif tag in BLOCKS and tag not in VOID:
+                self._close_before(tag)
+            if tag in VOID:
+                continue
+            other = not attributes.endswith("/") and (tag in HIDDEN or _is_other(tag, attributes))
+            if other or tag in BLOCKS:
                 self.parent.append(stack[-1][1])
+                self.tag.append(tag)
+                self.other.append(other)
                 stack.append((tag, len(self.parent) - 1))
-        if not skip and at < len(html):
-            self.runs.append([stack[-1][1], [html[at:]], 0])
-
-    def _space(self, fresh: bool) -> None:
-        if not fresh:
-            self.runs[-1][1].append(" ")
+            elif self._open_inline(tag):
+                stack.append((tag, stack[-1][1]))
+            if tag == "a":
+                link = len(stack)
+        if at < len(html):
+            self._add(html[at:], False, True)
+
+    def _add(self, text: str, linked: bool, fresh: bool) -> None:
+        if fresh:
+            block = next(k for t, k in reversed(self.stack) if t in BLOCKS or not t)
+            self.runs.append((block, []))
+        self.runs[-1][1].append((self.stack[-1][1], text, linked))
+
+    def _open_inline(self, tag: str) -> int:
+        """Place on the stack of the innermost open inline ``tag`` in the current block, or 0."""
+        for k in range(len(self.stack) - 1, 0, -1):
+            if self.stack[k][0] == tag:
+                return k
+            if self.stack[k][0] in BLOCKS:
+                break
+        return 0
+
+    def _close_inline(self, tag: str) -> None:
+        place = self._open_inline(tag)
+        if not place and tag in HIDDEN:  # also closes blocks left open inside
+            place = next((k for k in range(len(self.stack) - 1, 0, -1) if self.stack[k][0] == tag), 0)
+        if place:
+            del self.stack[place:]
+
+    def _close_before(self, tag: str) -> None:
+        """Close the elements that the start of block ``tag`` ends: a paragraph, or an item or cell before this one."""
+        stack = self.stack
+        top = len(stack) - 1
+        while top and stack[top][0] not in BLOCKS and stack[top][0] not in HIDDEN:
+            top -= 1
+        if stack[top][0] == "p":
+            del stack[top:]
+        for k in range(len(stack) - 1, 0, -1):
+            if stack[k][0] in CLOSES_ITSELF.get(tag, ()) or tag not in CLOSES_ITSELF:
+                break
+            if stack[k][0] == tag or {stack[k][0], tag} in ({"dt", "dd"}, {"td", "th"}):
+                del stack[k:]
+                break
 
     def main_text(self) -> str:
-        """Text of the densest subtree, one line per run."""
-        count = len(self.parent)
-        texts = [" ".join(unescape("".join(pieces)).split()) for _, pieces, _ in self.runs]
+        """Text of the article, one line per run."""
+        count, parent = len(self.parent), self.parent
+        out = self.other[:]
+        for k in range(1, count):
+            out[k] = out[k] or out[parent[k]]
+        texts = [" ".join(unescape("".join(t for k, t, _ in pieces if not out[k])).split()) for _, pieces in self.runs]
         chars, links, tags = [0] * count, [0] * count, [0] * count
-        for (block, _, linked), text in zip(self.runs, texts):
+        for (block, pieces), text in zip(self.runs, texts):
             chars[block] += len(text)
-            links[block] += min(linked, len(text))
+            links[block] += min(sum(len(t) for k, t, linked in pieces if linked and not out[k]), len(text))
         for k in range(count - 1, 0, -1):
-            up = self.parent[k]
-            chars[up], links[up], tags[up] = chars[up] + chars[k], links[up] + links[k], tags[up] + tags[k] + 1
+            if not out[k]:
+                up = parent[k]
+                chars[up], links[up], tags[up] = chars[up] + chars[k], links[up] + links[k], tags[up] + tags[k] + 1
         share = links[0] / max(chars[0], 1)
         density, sums = [0.0] * count, [0.0] * count
         for k in range(count - 1, -1, -1):
@@ -141,24 +171,24 @@ class Page:
                 density[k] = c / max(tags[k], 1) * log(c / linked + 1) / log(log(c / plain * links[k] + share * c + e) + e)
             sums[k] = sums[k] or density[k]  # a block without children stands for itself
             if k:
-                sums[self.parent[k]] += density[k]
+                sums[parent[k]] += density[k]
         core = max(range(count), key=lambda k: (sums[k], -k))
         path = [core]
         while path[-1]:
-            path.append(self.parent[path[-1]])
+            path.append(parent[path[-1]])
         least = min(density[k] for k in path)
         thinnest = [float("inf")] * count  # child with text, by block
         for k in range(1, count):
             if chars[k]:
-                thinnest[self.parent[k]] = min(thinnest[self.parent[k]], density[k])
+                thinnest[parent[k]] = min(thinnest[parent[k]], density[k])
         for outer in path[1:]:
             if thinnest[outer] < least:
                 break
             core = outer
         inside = [False] * count
         for k in range(core, count):
-            inside[k] = k == core or self.parent[k] >= core and inside[self.parent[k]]
-        return "\n".join(t for (block, _, _), t in zip(self.runs, texts) if t and inside[block])
+            inside[k] = k == core or parent[k] >= core and inside[parent[k]]
+        return "\n".join(t for (block, _), t in zip(self.runs, texts) if t and inside[block])
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -24,6 +24,17 @@ def test_article_without_its_surroundings(inside, want):
     assert Page(AROUND.format(inside)).main_text() == want
 
 
+@pytest.mark.parametrize("inside", [
+    "<div><p class='notice'>Note</div><article><p>A</p><p>B</p></article>",
+    "<ul><li class=share>Share</ul><article><p>A</p><p>B</p></article>",
+    "<article><ul><li class=share>Share<li>A</ul><p>B</p></article>",
+    "<div><span class=ad>Buy</div><article><p>A</p><p>B</p></article>",
+    "<article><p><span class=ad>Buy <span>this</span> now</span>A <span class=ad>Buy<p>B</p></article>",
+])
+def test_left_out_element_without_end_tag(inside):
+    assert Page(AROUND.format(inside)).main_text() == "A\nB"
+
+
 def test_odd_pages(spark):
     texts = [None, "", "plain text", "<p>a<p>b", "<script>x", "<!-- open", "<div " * 500, "<div>" * 3000 + "deep", "a" * 300_000, "<p title='>'>x</p>"]
     want = ["", "", "plain text", "a\nb", "", "", None, "deep", "a" * 300_000, "x"]
