@@ -3,10 +3,11 @@
 A page is read once into a tree of its block elements; inline markup belongs
 to the block around it. Elements that announce themselves as something other
 than the article (menus, forms, adverts, comments and so on, by tag, role or
-class) are left out. Every block gets a density: characters per tag, adjusted
-for how much of it is link text. The block whose children's densities sum
-highest is the core of the article. It is then widened towards the body as
-long as everything beside it is as dense as the thinnest block on that path.
+class) are left out. Every block gets a
+density: characters per tag, adjusted for how much of it is link text. The
+block whose children's densities sum highest is the core. The text is the
+smallest block around the core and every article and main headline, without the
+link lists that stand beside the core and are thinner than all blocks around it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ BLOCKS = frozenset(
 HIDDEN = frozenset("button canvas datalist iframe noscript object select svg template".split())
 ASIDE = frozenset("aside dialog footer form header menu nav search".split())
 RAW = frozenset("script style textarea title noframes xmp".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = {"li": {"ul", "ol", "menu"}, "dd": {"dl"}, "dt": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"},
                  "tr": {"tbody", "thead", "tfoot", "table"}}
@@ -173,21 +175,26 @@ class Page:
             if k:
                 sums[parent[k]] += density[k]
         core = max(range(count), key=lambda k: (sums[k], -k))
-        path = [core]
-        while path[-1]:
-            path.append(parent[path[-1]])
-        least = min(density[k] for k in path)
-        thinnest = [float("inf")] * count  # child with text, by block
-        for k in range(1, count):
-            if chars[k]:
-                thinnest[parent[k]] = min(thinnest[parent[k]], density[k])
-        for outer in path[1:]:
-            if thinnest[outer] < least:
-                break
-            core = outer
+        around = [core]
+        while around[-1]:
+            around.append(parent[around[-1]])
+        least = min(density[k] for k in around)
+        # Blocks that the text must hold: articles and main headlines; a page without an article is taken whole.
+        held = [k for k in range(1, count) if chars[k] and self.tag[k] in ("article", "main", "h1")]
+        whole = 0
+        if any(self.tag[k] != "h1" for k in held):
+            within = [0] * count
+            for k in held:
+                within[k] = 1
+            for k in range(count - 1, 0, -1):
+                within[parent[k]] += within[k]
+            whole = next(k for k in around if within[k] == len(held))
+        beside, path = set(around[1:around.index(whole) + 1]), set(around)
         inside = [False] * count
-        for k in range(core, count):
-            inside[k] = k == core or parent[k] >= core and inside[parent[k]]
+        inside[whole] = True
+        for k in range(whole + 1, count):
+            menu = parent[k] in beside and k not in path and 2 * links[k] > chars[k] and density[k] < least and self.tag[k] not in HEADINGS
+            inside[k] = inside[parent[k]] and not menu
         return "\n".join(t for (block, _), t in zip(self.runs, texts) if t and inside[block])
 
 

@@ -24,6 +24,21 @@ def test_article_without_its_surroundings(inside, want):
     assert Page(AROUND.format(inside)).main_text() == want
 
 
+PARAGRAPHS = "".join(f"<p>{LONG} {LONG} {LONG}</p>" for _ in range(3))
+PROSE = "\n".join([f"{LONG} {LONG} {LONG}"] * 3)
+ITEMS = [f"{LONG} {i}" for i in range(20)]
+
+
+@pytest.mark.parametrize("inside, want", [
+    (f"<article><h1>Head</h1><section>{PARAGRAPHS}</section><section><p>{LONG}</p><p>{LONG}</p></section></article>", f"Head\n{PROSE}\n{LONG}\n{LONG}"),
+    (f"<article><h1>Head</h1><p>{LONG}</p><p>{LONG}</p><ul><li>{'<li>'.join(ITEMS)}</ul></article>", "\n".join(["Head", LONG, LONG, *ITEMS])),
+    (f"<article><h1>Head</h1><div>{PARAGRAPHS}</div></article>", f"Head\n{PROSE}"),
+    (f"<h1><a href=1>Head</a></h1><div>{PARAGRAPHS}</div><ul><li><a href=1>More</a><li><a href=2>Most</a></ul>", f"Head\n{PROSE}"),
+])
+def test_all_parts_of_an_article(inside, want):
+    assert Page(AROUND.format(inside)).main_text() == want
+
+
 @pytest.mark.parametrize("inside", [
     "<div><p class='notice'>Note</div><article><p>A</p><p>B</p></article>",
     "<ul><li class=share>Share</ul><article><p>A</p><p>B</p></article>",
