@@ -3,7 +3,7 @@
 A page is read once into a tree of its block elements; inline markup belongs
 to the block around it. Elements that announce themselves as something other
 than the article (menus, forms, adverts, comments and so on, by tag, role or
-class) are left out. Every block gets a
+class) are left out, unless they are what holds the article. Every block gets a
 density: characters per tag, adjusted for how much of it is link text. The
 block whose children's densities sum highest is the core. The text is the
 smallest block around the core and every article and main headline, without the
@@ -25,7 +25,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody "
     "td tfoot th thead tr ul".split())
-HIDDEN = frozenset("button canvas datalist iframe noscript object select svg template".split())
+HIDDEN = frozenset("button canvas datalist iframe noscript object select svg template".split())  # never hold an article
 ASIDE = frozenset("aside dialog footer form header menu nav search".split())
 RAW = frozenset("script style textarea title noframes xmp".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -38,6 +38,7 @@ OTHER = frozenset(
     "consent contentinfo cookie cookies disclaimer disqus footer gdpr header menu modal nav navbar navigation newsletter "
     "notice notices notification popup promo promoted promotion related reply replies responses search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+STATES = frozenset("has have hide hides no show shows with without".split())  # "has-sidebar" is no sidebar
 KEPT = frozenset("html body main article".split())
 
 MARK = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
@@ -45,12 +46,19 @@ NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_other(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
+def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the element names itself as no part of the article; an article's own header is part of it."""
+    if tag in ASIDE and not (tag == "header" and in_article):
         return True
     if not attributes or tag in KEPT:
         return False
-    return any(not OTHER.isdisjoint(w.lower() for w in WORD.findall(v)) for v in NAMED.findall(attributes))
+    for value in NAMED.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = [w.lower() for w in WORD.findall(name)]
+            found = next((i for i, w in enumerate(words) if w in OTHER and not (w == "header" and in_article)), None)
+            if found is not None and STATES.isdisjoint(words[:found]):
+                return True
+    return False
 
 
 class Page:
@@ -63,7 +71,7 @@ class Page:
         self.parent, self.tag, self.other = [-1], [""], [False]
         self.runs: list[tuple[int, list[tuple[int, str, bool]]]] = []  # block, pieces: element, text, whether in a link
         self.stack: list[tuple[str, int]] = [("", 0)]  # open elements
-        at, link, fresh = 0, 0, True                   # link: how deep the stack was when a link opened
+        at, link, fresh, articles = 0, 0, True, 0      # link: how deep the stack was when a link opened
         stack = self.stack
         for mark in MARK.finditer(html):
             if mark.start() < at:
@@ -100,7 +108,9 @@ class Page:
                 self._close_before(tag)
             if tag in VOID:
                 continue
-            other = not attributes.endswith("/") and (tag in HIDDEN or _is_other(tag, attributes))
+            if tag in ("article", "main"):
+                articles += 1
+            other = not attributes.endswith("/") and (tag in HIDDEN or _is_other(tag, attributes, articles > 0 and self._in_article()))
             if other or tag in BLOCKS:
                 self.parent.append(stack[-1][1])
                 self.tag.append(tag)
@@ -119,6 +129,9 @@ class Page:
             self.runs.append((block, []))
         self.runs[-1][1].append((self.stack[-1][1], text, linked))
 
+    def _in_article(self) -> bool:
+        return any(t in ("article", "main") for t, _ in self.stack)
+
     def _open_inline(self, tag: str) -> int:
         """Place on the stack of the innermost open inline ``tag`` in the current block, or 0."""
         for k in range(len(self.stack) - 1, 0, -1):
@@ -150,12 +163,39 @@ class Page:
                 del stack[k:]
                 break
 
+    def _left_out(self) -> list[bool]:
+        """Which elements are left out: those marked as other, but for any around the page's largest body of text.
+
+        A body of text is what stands in one marked element, article or main
+        part and in no further one inside it. Links don't count, nor does text
+        that a marked element has outside any block, as notices do; a form may.
+        Text in an article or main part goes first.
+        """
+        count = len(self.parent)
+        hidden, in_article, body, size = [False] * count, [False] * count, [0] * count, [0] * count
+        for k in range(1, count):
+            up, article = self.parent[k], self.tag[k] in ("article", "main")
+            hidden[k] = hidden[up] or self.tag[k] in HIDDEN
+            in_article[k] = in_article[up] or article
+            body[k] = k if article or self.other[k] else body[up]
+        for block, pieces in self.runs:
+            bare = self.other[block] and self.tag[block] != "form"
+            for k, text, linked in pieces:
+                if not linked and not hidden[k] and not bare and body[k] == body[block]:
+                    size[body[k]] += len(text.strip())
+        holder = max(range(count), key=lambda k: (in_article[k] and size[k] > 0, size[k], -k))
+        out = self.other[:]
+        while holder > 0:
+            out[holder] = False
+            holder = self.parent[holder]
+        for k in range(1, count):
+            out[k] = out[k] or out[self.parent[k]]
+        return out
+
     def main_text(self) -> str:
         """Text of the article, one line per run."""
         count, parent = len(self.parent), self.parent
-        out = self.other[:]
-        for k in range(1, count):
-            out[k] = out[k] or out[parent[k]]
+        out = self._left_out() if any(self.other) else self.other
         texts = [" ".join(unescape("".join(t for k, t, _ in pieces if not out[k])).split()) for _, pieces in self.runs]
         chars, links, tags = [0] * count, [0] * count, [0] * count
         for (block, pieces), text in zip(self.runs, texts):

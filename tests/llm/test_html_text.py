@@ -33,6 +33,7 @@ ITEMS = [f"{LONG} {i}" for i in range(20)]
     (f"<article><h1>Head</h1><section>{PARAGRAPHS}</section><section><p>{LONG}</p><p>{LONG}</p></section></article>", f"Head\n{PROSE}\n{LONG}\n{LONG}"),
     (f"<article><h1>Head</h1><p>{LONG}</p><p>{LONG}</p><ul><li>{'<li>'.join(ITEMS)}</ul></article>", "\n".join(["Head", LONG, LONG, *ITEMS])),
     (f"<article><h1>Head</h1><div>{PARAGRAPHS}</div></article>", f"Head\n{PROSE}"),
+    (f"<article><header class='entry-header'><h1>Head</h1></header><div>{PARAGRAPHS}</div></article>", f"Head\n{PROSE}"),
     (f"<h1><a href=1>Head</a></h1><div>{PARAGRAPHS}</div><ul><li><a href=1>More</a><li><a href=2>Most</a></ul>", f"Head\n{PROSE}"),
 ])
 def test_all_parts_of_an_article(inside, want):
@@ -50,6 +51,17 @@ def test_left_out_element_without_end_tag(inside):
     assert Page(AROUND.format(inside)).main_text() == "A\nB"
 
 
+@pytest.mark.parametrize("inside", [
+    "<div class='content has-sidebar'><h1>Head</h1>{}<div class=sidebar><p>Side</p></div></div>",
+    "<div id='post-with-comments'><h1>Head</h1>{}<ol id=comments><li class=comment><p>Well said</p></ol></div>",
+    "<article><h1>Head</h1><section class='no-header'>{}</section></article>",
+    "<div class='widget'><article><h1>Head</h1>{}</article><div class='related'><p>Other</p></div></div>",
+    "<form action='/'><div class='promo-page'><h1>Head</h1>{}</div><div class=search>Find</div></form>",
+])
+def test_marked_element_around_the_article(inside):
+    assert Page(AROUND.format(inside.format(PARAGRAPHS))).main_text() == f"Head\n{PROSE}"
+
+
 def test_odd_pages(spark):
     texts = [None, "", "plain text", "<p>a<p>b", "<script>x", "<!-- open", "<div " * 500, "<div>" * 3000 + "deep", "a" * 300_000, "<p title='>'>x</p>"]
     want = ["", "", "plain text", "a\nb", "", "", None, "deep", "a" * 300_000, "x"]
