@@ -163,6 +163,10 @@ class Page:
                 del stack[k:]
                 break
 
+    def whole_text(self) -> str:
+        """All text of the page, left-out elements included, one line per run."""
+        return "\n".join(unescape("".join(t for _, t, _ in pieces)) for _, pieces in self.runs)
+
     def _left_out(self) -> list[bool]:
         """Which elements are left out: those marked as other, but for any around the page's largest body of text.
 

@@ -3,13 +3,15 @@
 Explicit rules decide first. Any other address is judged by a multinomial
 naive Bayes model over the words in its host and path. Names are often several
 words run together, so each distinct name is first split into the most likely
-words (Viterbi, with unigram counts from all page titles). Addresses that
+words (Viterbi, with unigram counts from the whole text of all pages). Addresses that
 differ only in numbers are one shape and are scored once, so that a busy host
 costs no more than a quiet one.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from math import log
 
@@ -17,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentkit.llm.html_text import Page
 from segmentkit.session import durable
 
-
 # Site rules: host and path prefix, and what becomes of addresses that fit.
 RULES = {
     "org/": "allow",
@@ -32,8 +34,14 @@ RULES = {
 UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "cialis", "crack", "escort", "gambling", "keygen", "loan",
             "lottery", "payday", "pharmacy", "pills", "poker", "porn", "sex", "slots", "spam", "torrent", "tracker",
             "viagra", "warez", "xxx")
-SEED_COUNT = 100     # occurrences that each of these words is given in the unigram counts
-LONGEST_WORD = 24    # letters of the longest word that a name is split into
+# Chances are shares of all words, so that a name is split alike whatever the number of pages. With these, an unwanted
+# word of four letters or more is found beside letters that are no known word ("xyzpoker"), and one of three letters only
+# beside known words ("freebet"), as many names and places end in such letters ("roads", "essex").
+UNWANTED_SHARE = 2e-4  # of all words, given to each unwanted word besides its own occurrences
+UNKNOWN_SHARE = 1e-5   # for any unknown word, and a tenth of it for each letter
+LONGEST_WORD = 24      # letters of the longest word that a name is split into
+TITLE = re.compile(r"<title[^>]*>([^<]*)", re.I)
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -54,14 +62,14 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _most_likely_words(name: str, known: dict[tuple[int, int], int], total: int) -> list[str]:
+def _most_likely_words(name: str, known: dict[tuple[int, int], float], total: float) -> list[str]:
     """Viterbi: the split of ``name`` with the greatest product of word probabilities."""
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
         for start in range(max(0, end - LONGEST_WORD), end):
             count = known.get((start, end - start))
-            chance = log(count / total) if count else log(10 / total) - (end - start) * log(10)
+            chance = log(count / total) if count else log(UNKNOWN_SHARE) - (end - start) * log(10)
             options.append((best[start][0] + chance, start))
         best.append(max(options))
     words, end = [], len(name)
@@ -72,6 +80,24 @@ def _most_likely_words(name: str, known: dict[tuple[int, int], int], total: int)
     return words[::-1]
 
 
+def word_counts(pages: DataFrame) -> DataFrame:
+    """(word, n) over titles and whole texts of ``pages`` (html), with the unwanted words' share added."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in rows:
+            for at in range(0, len(whole), 500):
+                found = Counter()
+                for html in whole.column(0).slice(at, 500).to_pylist():
+                    if html:
+                        found.update(LETTERS.findall(" ".join([*TITLE.findall(html)[:1], Page(html).whole_text()]).lower()))
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.float64())], ["word", "n"])
+
+    counts = durable(pages.select("html").mapInArrow(batches, "word string, n double").groupBy("word").agg(F.sum("n").alias("n")))
+    share = UNWANTED_SHARE * (counts.agg(F.sum("n")).first()[0] or 1.0)
+    unwanted = pages.sparkSession.createDataFrame([(w, share) for w in UNWANTED], "word string, n double")
+    return counts.union(unwanted).groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     """(name, words) for distinct ``names`` (name), by the unigram ``counts`` (word, n)."""
     total = counts.agg(F.sum("n")).first()[0] or 1
@@ -115,11 +141,7 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFram
     parts = parts.withColumn("shape", F.regexp_replace("path", "[0-9]+", "0"))
     names = F.filter(F.split(F.concat_ws("/", "host", F.lower("shape")), r"[^\p{L}]+"), lambda n: n != "")
     shapes = durable(parts.select("host", "shape").distinct().withColumn("names", names))
-    title = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?is)<title[^>]*>([^<]*)", 1))
-    counts = (pages.select(F.explode(F.split(title, r"[^\p{L}]+")).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
-              .union(pages.sparkSession.createDataFrame([(w, SEED_COUNT) for w in UNWANTED], "word string, n long"))
-              .groupBy("word").agg(F.sum("n").alias("n")))
-    split = split_names(shapes.select(F.explode("names").alias("name")).distinct(), durable(counts))
+    split = split_names(shapes.select(F.explode("names").alias("name")).distinct(), durable(word_counts(pages)))
     words = (shapes.select("host", "shape", F.explode("names").alias("name")).join(split, "name")
              .groupBy("host", "shape").agg(F.flatten(F.collect_list("words")).alias("words")))
     bags = durable(words.withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from segmentkit.llm.url_filter import judge_addresses, split_names
+from segmentkit.llm.url_filter import judge_addresses, split_names, word_counts
 
 
 def test_names_split_into_known_words(spark):
@@ -12,6 +12,21 @@ def test_names_split_into_known_words(spark):
         "cheappills": ["cheap", "pills"], "therest": ["the", "rest"], "q": ["q"]}
 
 
+def test_names_split_alike_whatever_the_number_of_pages(spark):
+    names = spark.createDataFrame([("xyzbet",), ("xyzpoker",), ("roads",), ("essex",), ("gardenbet",)], "name string")
+    for times in (10, 50_000):
+        text = "the garden of a house " * times
+        pages = spark.createDataFrame([("<title>the garden</title><p>" + text,), (None,)], "html string")
+        assert {r["name"]: r["words"] for r in split_names(names, word_counts(pages)).collect()} == {
+            "xyzbet": ["xyzbet"], "xyzpoker": ["xyz", "poker"], "roads": ["roads"], "essex": ["essex"], "gardenbet": ["garden", "bet"]}
+
+
+def test_words_are_counted_over_whole_pages(spark):
+    pages = spark.createDataFrame([("<title>Roads</title><nav>Roads</nav><p><b>R</b>oads of &Eacute;vian</p><script>roads</script>",)], "html string")
+    counts = {r["word"]: r["n"] for r in word_counts(pages).collect()}
+    assert (counts["roads"], counts["of"], counts["évian"]) == (3, 1, 1)
+
+
 def test_rules_and_model(spark):
     titles = ["the garden house and the win of free cheap days"] * 5
     rows = [(i, f"http://garden{i % 7}.example.net/en/{i}", f"<title>{titles[i % 5]}</title>") for i in range(60)]
