@@ -86,7 +86,7 @@ def _round_block(items: Column) -> Column:
 
 
 def pivotal_rounding(items: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Ids (doc_id) rounded up, from ``items`` with source_no, doc_id, size (above 0) and part (between 0 and 1).
+    """Source and id (source_no, doc_id) of what is rounded up, from ``items`` with source_no, doc_id, size (above 0) and part (between 0 and 1).
 
     The words of each source's ids come to the sum of size * part, but for
     half of one short document at most.
@@ -96,16 +96,32 @@ def pivotal_rounding(items: DataFrame, block: int = BLOCK) -> DataFrame:
         counts = items.groupBy("source_no").agg(F.count("*").alias("n"))
         most, sources = counts.agg(F.max("n"), F.count("*")).first()
         if (most or 0) <= 1:
-            return reduce(DataFrame.union, taken, items.where("part >= 0.5").select("doc_id"))
+            return reduce(DataFrame.union, taken, items.where("part >= 0.5").select("source_no", "doc_id"))
         # A shuffle on the source would put a large source's documents into one task.
         dealt = items.join(F.broadcast(counts) if sources <= FEW_SOURCES else counts, "source_no").groupBy(
             "source_no", F.pmod(F.xxhash64("doc_id", F.lit(len(taken))), F.ceil(F.col("n") / block)).alias("block"))
         in_order = F.sort_array(F.collect_list(F.struct("size", "doc_id", "part")), asc=False)
         rounded = durable(dealt.agg(in_order.alias("items")).select("source_no", _round_block(F.col("items")).alias("r")))
-        taken.append(rounded.select(F.explode("r.taken").alias("doc_id")))
+        taken.append(rounded.select("source_no", F.explode("r.taken").alias("doc_id")))
         items = rounded.where("r.left is not null").select("source_no", "r.left.*")
 
 
+def _planned_copies(documents: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """(doc_id, source, size, source_size, target, copies) for every row; rows of one source and doc_id have the same copies."""
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    sized = durable(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")))
+    targets = durable(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    planned = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    planned = planned.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate))
+    open_items = planned.where("part > 0 and size > 0 and doc_id is not null").groupBy("source_no", "doc_id").agg(
+        F.max("size").alias("size"), F.max("part").alias("part"))
+    chosen = pivotal_rounding(open_items).select(F.col("source_no").alias("_no"), F.col("doc_id").alias("_up"))
+    mixed = planned.join(chosen, (F.col("doc_id") == F.col("_up")) & (F.col("source_no") == F.col("_no")), "left")
+    copies = (F.col("whole") + F.col("_up").isNotNull().cast("long")).alias("copies")
+    return mixed.select("doc_id", "source", "size", "source_size", "target", copies)
+
+
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """(doc_id, size, source_size, target, copies, taken) for every row of ``documents`` (doc_id, text, source).
 
@@ -113,19 +129,9 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     document, ``taken`` the words that gives. A null source is a source of its
     own, the last in order. Null and empty texts have size 0 and are taken as
     no words. Rows without doc_id are taken as often as is whole; rows that
-    repeat a doc_id share its rounding. An empty table gives an empty result.
+    repeat a doc_id within a source share its rounding. An empty table gives an empty result.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sized = durable(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")))
-    targets = durable(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    planned = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    planned = planned.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate))
-    open_items = planned.where("part > 0 and size > 0 and doc_id is not null").select("source_no", "doc_id", "size", "part")
-    chosen = pivotal_rounding(open_items.dropDuplicates(["doc_id"])).withColumnRenamed("doc_id", "_up")
-    mixed = planned.join(chosen, F.col("doc_id") == F.col("_up"), "left")
-    copies = (F.col("whole") + F.col("_up").isNotNull().cast("long")).alias("copies")
-    return mixed.select("doc_id", "size", "source_size", "target", copies).withColumn("taken", F.col("size") * F.col("copies"))
+    return _planned_copies(documents, weights, most).drop("source").withColumn("taken", F.col("size") * F.col("copies"))
 
 
 def document_mix(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -135,6 +141,7 @@ def document_mix(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def repeat_by_mix(documents: DataFrame) -> DataFrame:
     """``documents`` with each row as often as the mix takes it, none included."""
-    copies = mix_sources(documents).where("copies > 0").select(F.col("doc_id").alias("_mixed"), "copies").dropDuplicates(["_mixed"])
-    taken = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_mixed"]))
+    copies = _planned_copies(documents, WEIGHTS, MOST_COPIES).where("copies > 0").select(
+        F.col("doc_id").alias("_mixed"), F.col("source").alias("_from"), "copies").dropDuplicates(["_mixed", "_from"])
+    taken = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_mixed"]) & documents["source"].eqNullSafe(copies["_from"]))
     return taken.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*(documents[c] for c in documents.columns))

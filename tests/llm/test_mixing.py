@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -54,3 +54,13 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert repeated.columns == documents.columns
     assert repeated.count() == sum(r["copies"] for r in got)
     assert mix_sources(documents.limit(0)).collect() == []
+
+
+def test_ids_that_are_missing_or_in_several_sources(spark):
+    words = {"a": 2, "b": 3, "c": 4, None: 5}
+    rows = [(i if i % 4 else None, "w " * n, s) for i in range(60) for s, n in words.items()]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = Counter()
+    for r in mix_sources(documents).collect():
+        want[r["doc_id"], r["size"]] += r["copies"]
+    assert Counter((r["doc_id"], len(r["text"].split())) for r in repeat_by_mix(documents).collect()) == +want
