@@ -10,6 +10,9 @@ column expressions; no row leaves its partition.
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved"
 
 # License label, a word that all of its names hold, and a pattern of its names in lower-case words.
 NAMES = [
-    ("0bsd", "0bsd", "0bsd|zero clause bsd license"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("0bsd", "zero", "zero clause bsd license"),
     ("afl-3.0", "academic", "academic free license(?: version)? (?:v ?)?3 0"),
     ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: version)?(?: v?3(?: 0)?)?"),
     ("apache-1.1", "apache", "apache (?:software )?license(?: version)? 1 1"),
@@ -26,7 +30,8 @@ NAMES = [
     ("artistic-1.0", "artistic", "artistic license(?: version)? 1 0"),
     ("artistic-2.0", "artistic", "artistic license(?: version)?(?: 2 0)?"),
     ("bsd", "bsd", "bsd(?: style)? license"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) license"),
+    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd) license"),
+    ("bsd-2-clause", "freebsd", "freebsd license"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) license"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd) license"),
     ("bsl-1.0", "boost", "boost software license(?: version)?(?: 1 0)?"),
@@ -57,11 +62,13 @@ NAMES = [
     ("gpl-2.0", "general", "(?:gnu )?general public license(?: version)? v?2(?: 0)?"),
     ("gpl-3.0", "general", "(?:gnu )?general public license(?: version)? v?3(?: 0)?"),
     ("isc", "isc", "isc license"),
-    ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public license"),
+    ("lgpl", "lesser", "(?:gnu )?lesser general public license"),
+    ("lgpl", "library", "(?:gnu )?library general public license"),
     ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public license(?: version)? v?2 1"),
     ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public license(?: version)? v?3(?: 0)?"),
     ("lppl-1.3c", "latex", "latex project public license(?: version)?(?: 1 3c?)?"),
-    ("mit", "mit", "mit license|expat license mit"),
+    ("mit", "mit", "mit license"),
+    ("mit", "expat", "expat license"),
     ("mit-0", "mit", "mit no attribution(?: license)?"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: version)? 1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version)?(?: v?2(?: 0)?)?"),
@@ -88,36 +95,93 @@ NAMES = [
     ("zlib", "zlib", "zlib(?: libpng)? license"),
     ("zpl-2.1", "zope", "zope public license(?: version)?(?: 2 1)?"),
 ]
+# SPDX identifiers and other short forms, by license label.
+SHORT_FORMS = {
+    "0bsd": "0BSD", "afl-3.0": "AFL-3.0, AFLv3", "agpl-3.0": "AGPL-3.0, AGPL-3.0-only, AGPL-3.0-or-later, AGPLv3, AGPL v3, AGPL",
+    "apache-1.1": "Apache-1.1", "apache-2.0": "Apache-2.0, Apache 2, Apache v2, ASL 2.0, Apache", "artistic-1.0": "Artistic-1.0, Artistic-1.0-Perl",
+    "artistic-2.0": "Artistic-2.0", "bsd": "BSD", "bsd-2-clause": "BSD-2-Clause, BSD-2-Clause-Patent, 2-clause BSD, simplified BSD",
+    "bsd-3-clause": "BSD-3-Clause, BSD-3-Clause-Clear, 3-clause BSD, new BSD, modified BSD", "bsd-4-clause": "BSD-4-Clause, 4-clause BSD",
+    "bsl-1.0": "BSL-1.0", "busl-1.1": "BUSL-1.1", "cc0-1.0": "CC0-1.0, CC0",
+    "cc-by": "CC-BY-1.0, CC-BY-2.0, CC-BY-2.5, CC-BY-3.0, CC-BY-4.0", "cc-by-nc": "CC-BY-NC-2.0, CC-BY-NC-2.5, CC-BY-NC-3.0, CC-BY-NC-4.0",
+    "cc-by-nc-nd": "CC-BY-NC-ND-2.0, CC-BY-NC-ND-2.5, CC-BY-NC-ND-3.0, CC-BY-NC-ND-4.0",
+    "cc-by-nc-sa": "CC-BY-NC-SA-2.0, CC-BY-NC-SA-2.5, CC-BY-NC-SA-3.0, CC-BY-NC-SA-4.0",
+    "cc-by-nd": "CC-BY-ND-2.0, CC-BY-ND-2.5, CC-BY-ND-3.0, CC-BY-ND-4.0", "cc-by-sa": "CC-BY-SA-2.0, CC-BY-SA-2.5, CC-BY-SA-3.0, CC-BY-SA-4.0",
+    "cddl-1.0": "CDDL-1.0, CDDL", "cddl-1.1": "CDDL-1.1", "cecill-2.1": "CECILL-2.1, CeCILL", "cpl-1.0": "CPL-1.0", "ecl-2.0": "ECL-2.0",
+    "epl-1.0": "EPL-1.0", "epl-2.0": "EPL-2.0, EPLv2", "eupl-1.2": "EUPL-1.2, EUPL",
+    "gfdl-1.3": "GFDL-1.3, GFDL-1.3-only, GFDL-1.3-or-later, GFDL", "gpl": "GPL, GNU GPL",
+    "gpl-2.0": "GPL-2.0, GPL-2.0-only, GPL-2.0-or-later, GPLv2, GPL v2, GPL 2, GPL version 2",
+    "gpl-3.0": "GPL-3.0, GPL-3.0-only, GPL-3.0-or-later, GPLv3, GPL v3, GPL 3, GPL version 3", "isc": "ISC", "lgpl": "LGPL, GNU LGPL",
+    "lgpl-2.1": "LGPL-2.1, LGPL-2.1-only, LGPL-2.1-or-later, LGPLv2.1, LGPL v2.1", "lgpl-3.0": "LGPL-3.0, LGPL-3.0-only, LGPL-3.0-or-later, LGPLv3, LGPL v3",
+    "lppl-1.3c": "LPPL-1.3c, LPPL", "mit": "MIT, MIT/X11, Expat", "mit-0": "MIT-0", "mpl-1.1": "MPL-1.1", "mpl-2.0": "MPL-2.0, MPLv2, MPL 2, MPL",
+    "ms-pl": "MS-PL", "ms-rl": "MS-RL", "ncsa": "NCSA", "odbl-1.0": "ODbL-1.0, ODbL", "odc-by-1.0": "ODC-By-1.0", "ofl-1.1": "OFL-1.1, SIL OFL",
+    "openssl": "OpenSSL", "osl-3.0": "OSL-3.0", "php-3.01": "PHP-3.01", "postgresql": "PostgreSQL", "psf-2.0": "PSF-2.0, Python-2.0",
+    "qpl-1.0": "QPL-1.0", "ruby": "Ruby", "sspl-1.0": "SSPL-1.0, SSPL", "unlicense": "Unlicense", "upl-1.0": "UPL-1.0", "vim": "Vim", "w3c": "W3C",
+    "wtfpl": "WTFPL", "zlib": "Zlib", "zpl-2.1": "ZPL-2.1",
+}
 # Wordings that are no license's name: label, keyword, pattern.
 WORDINGS = [
+    ("agpl-3.0", "affero", "under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("apache-2.0", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
     ("apache-2.0", "compliance", "you may not use this file except in compliance with the license"),
     ("bsd", "redistributions", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "binary", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("bsl-1.0", "obtaining", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("cc0-1.0", "waived", "has waived all copyright and related or neighboring rights"),
     ("copyright", "copyright", "copyright (?:c )?(?:19|20)\\d\\d"),
     ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("gfdl-1.3", "documentation", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("gpl", "copies", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"),
+    ("lgpl", "lesser", "under the terms of the gnu lesser general public license as published by the free software foundation"),
     ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "substantial", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ofl-1.1", "font", "this font software is licensed under the sil open font license version 1 1"),
     ("proprietary", "permission", "(?:may not be|no part of this \\w+ may be) (?:reproduced|copied|distributed)[a-z ]{0,80}? without (?:the )?(?:prior )?(?:written )?permission"),
     ("reserved", "reserved", "all rights reserved"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
 ]
 # How a name is used, strongest first: each makes a rule of every name.
 USES = [
     (3, r"(?:licen[cs]ed|released|distributed|available|published|provided) (?:to you )?(?:under|with|by) (?:the )?(?:terms of )?(?:the )?(?:{})"),
-    (2, r"spdx license identifier (?:{})"),
     (1, r"(?:{})"),
 ]
+# How a short form is used: in an SPDX tag, alone or later in its expression, and beside the word license or after "under".
+TAGGED = r"spdx license identifier {0}|(?<= spdx license identifier [a-z0-9 ]{{1,80}} (?:or|and) ){0}"
+SHORTLY = r"under (?:the )?(?:terms of (?:the )?)?{0}(?: licen[cs]e)?|{0} licen[cs]ed?|licen[cs]e(?: is)? {0}"
+# Short forms that also name programs, which much else runs under.
+PROGRAMS = frozenset("apache openssl php postgresql python ruby vim w3c zlib".split())
 
 LETTERS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+
+
+def _short_starts() -> list[str]:
+    """How short forms start, as patterns: the first word, or all of them if that is an ordinary one."""
+    forms = [re.findall("[a-z0-9]+", f.lower()) for forms in SHORT_FORMS.values() for f in forms.split(", ")]
+    return sorted({f"{GAPS}+".join(w if w[0] in ("2", "3", "4", "new", "modified", "simplified") else w[:1]) for w in forms})
+
+
 KEYWORDS = (rf"(?i)licen[cs]|copyright|reserved|cc0|0bsd|cc{GAPS}+by|public{GAPS}+domain|creative{GAPS}+commons|"
-            rf"permission|redistribut|unencumbered|mit{GAPS}+no|attribution")
+            rf"permission|redistribut|unencumbered|mit{GAPS}+no|attribution|misrepresented|advertising{GAPS}+materials|"
+            rf"(?:released|distributed|available|published|provided){GAPS}+under|mozilla{GAPS}+public|"
+            rf"under{GAPS}+(?:the{GAPS}+)?(?:terms{GAPS}+of{GAPS}+(?:the{GAPS}+)?)?(?:{'|'.join(_short_starts())})")
 
 
 def signature_rules() -> list[tuple[str, str, int, str]]:
     """All rules as (label, keyword, priority, pattern), in order of priority."""
     rules = [(label, keyword, 4, pattern) for label, keyword, pattern in WORDINGS]
     rules += [(label, keyword, priority, use.format(names)) for priority, use in USES for label, keyword, names in NAMES]
-    return rules
+    for label, forms in SHORT_FORMS.items():
+        for form in forms.split(", "):
+            words = re.findall("[a-z0-9]+", form.lower())
+            use = SHORTLY if words[0] not in PROGRAMS else SHORTLY.replace("under", "(?:licen[cs]ed|released|distributed|published) under", 1)
+            rules += [(label, "spdx", 2, TAGGED.format(" ".join(words))), (label, words[0], 1, use.format(" ".join(words)))]
+    return sorted(rules, key=lambda r: -r[2])
 
 
 def _spaces(text: Column) -> Column:
@@ -126,8 +190,10 @@ def _spaces(text: Column) -> Column:
 
 def _detections(words: Column) -> Column:
     """Places (start, end, priority, label) where rules fit ``words`` (space-separated, a space at both ends)."""
-    rules = F.array(*(F.struct(F.lit(a).alias("label"), F.lit(f" {k} ").alias("keyword"), F.lit(p).alias("priority"),
-                               F.lit(f"(?<= )(?:{r})(?= )").alias("pattern")) for a, k, p, r in signature_rules()))
+    by_keyword = groupby(sorted(signature_rules(), key=lambda r: r[1]), key=lambda r: r[1])
+    rules = F.array(*(F.struct(F.lit(f" {keyword} ").alias("keyword"), F.array(*(
+        F.struct(F.lit(a).alias("label"), F.lit(p).alias("priority"), F.lit(f"(?<= )(?:{r})(?= )").alias("pattern")) for a, _, p, r in group)).alias("rules"))
+        for keyword, group in by_keyword))
 
     def places(rule: Column) -> Column:
         found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
@@ -143,7 +209,8 @@ def _detections(words: Column) -> Column:
         pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
         return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("places")), add, lambda s: s["places"])
 
-    return F.flatten(F.transform(F.filter(rules, lambda r: F.contains(words, r["keyword"])), places))
+    near = F.flatten(F.transform(F.filter(rules, lambda r: F.contains(words, r["keyword"])), lambda r: r["rules"]))
+    return F.flatten(F.transform(near, places))
 
 
 def _unsuppressed(places: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from segmentkit.llm.licenses import BASE, scan_licenses, signature_rules
+from segmentkit.llm.licenses import BASE, SHORT_FORMS, scan_licenses, signature_rules
 
 
 def plain_base(text):
@@ -37,3 +37,24 @@ def test_stronger_rules_hide_what_they_contain(spark):
     got = {r["doc_id"]: r["labels"] for r in scan_licenses(documents).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
     assert len(signature_rules()) > 200
+
+
+def example(pattern):
+    """A text that ``pattern`` fits: first alternatives, without optional parts."""
+    pattern = pattern.replace("[cs]", "s").replace("\\d", "4").replace("\\w+", "book").replace("[a-z ]{0,80}?", "")
+    while "(" in pattern:
+        pattern = re.sub(r"\(\?(?::|<=)([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], pattern, count=1)
+    return re.sub(r".\?", "", pattern.split("|")[0])
+
+
+def test_every_rule_finds_its_text(spark):
+    rules = signature_rules()
+    assert len(set(rules)) == len(rules) > 400
+    cases = [(label, example(pattern)) for label, _, _, pattern in rules]
+    for label, forms in SHORT_FORMS.items():
+        cases += [(label, text.format(form)) for form in forms.split(", ") for text in (
+            "SPDX-License-Identifier: {}", "// SPDX-License-Identifier: (X-1 OR {})", "Licensed under {}.", "License: {}")]
+    cases += [("mit", "Use it under the MIT."), ("bsd-2-clause", "FreeBSD License"), ("0bsd", "Zero Clause BSD License"), ("gpl-3.0", "Released under GPLv3")]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"].split(",") for r in scan_licenses(documents).collect()}
+    assert [(*case, got[i]) for i, case in enumerate(cases) if case[0] not in got[i]] == []
