@@ -18,6 +18,11 @@ import pyarrow as pa
 WHITE = np.zeros(256, bool)
 WHITE[[*range(0x09, 0x0E), 0x20]] = True
 
+# For words of letters and digits: what stands between them in ASCII, and A-Z as a-z.
+# Every byte of a character beyond ASCII belongs to a word.
+BETWEEN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
+
 BASE = 0xD6E8FEB86659FD93
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -94,10 +99,10 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Runs of bytes other than ASCII white space; none crosses a document's bounds."""
+def split_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE) -> Words:
+    """Runs of bytes other than those marked in ``between``; none crosses a document's bounds."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~WHITE[data]
+    inside[1:-1] = ~between[data]
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edge = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[edge] = inside[1:-1][edge]
