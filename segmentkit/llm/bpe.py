@@ -24,6 +24,8 @@ LONG = 2_000       # characters of an unsplit part that is encoded in pieces
 WINDOW = 32        # characters on either side of a join that are encoded again at first
 AGREE = 3          # tokens in a row that a window must share with a side
 CACHED = 400_000   # parts remembered by a task before it starts afresh
+TOGETHER = 500     # parts encoded as one text
+MARK = "0"         # stands between them; a digit is always a token of its own
 
 Token = tuple[int, int, int]  # id, first character, end
 
@@ -86,22 +88,44 @@ class Codec:
 
     def __init__(self, definition: str):
         self.tokenizer, self.known = open_tokenizer(definition), {}
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark_text = self.tokenizer.decode([self.mark], skip_special_tokens=False)
+
+    def _one_by_one(self, parts: list[bytes]) -> None:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)]
+        self._remember(parts, ids)
+
+    def _remember(self, parts: list[bytes], ids: list[list[int]]) -> None:
+        texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        self.known.update(zip(parts, ((np.array(i, "<u4").tobytes(), t) for i, t in zip(ids, texts))))
+
+    def _together(self, parts: list[bytes]) -> None:
+        """Encode parts as one text, told apart by a mark that none of them holds."""
+        ids = self.tokenizer.encode_batch_fast([f" {MARK} ".join([p.decode() for p in parts])], add_special_tokens=False)[0].ids
+        texts = self.tokenizer.decode(ids, skip_special_tokens=False).split(f" {self.mark_text} ")
+        packed = np.array(ids, "<u4")
+        at = (4 * np.flatnonzero(packed == self.mark)).tolist()
+        if len(texts) == len(at) + 1 == len(parts):
+            packed = packed.tobytes()
+            self.known.update(zip(parts, zip([packed[a:b] for a, b in zip([0, *(x + 4 for x in at)], [*at, len(packed)])], texts)))
+        else:  # a part without tokens
+            self._one_by_one(parts)
 
     def learn(self, parts: set[bytes]) -> None:
         new = [p for p in parts if p not in self.known]
         if len(self.known) + len(new) > CACHED:
             self.known.clear()
             new = list(parts)
-        short = [p for p in new if len(p) <= LONG]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in short], add_special_tokens=False)]
-        long = [p for p in new if len(p) > LONG]
-        ids += [encode_long(self.tokenizer, p.decode()) for p in long]
-        texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.known.update(zip(short + long, ((np.array(i, "<u4").tobytes(), t) for i, t in zip(ids, texts))))
-
-    def round_trip(self, text: bytes) -> tuple[bytes, str]:
+        long, short = [p for p in new if len(p) > LONG], [p for p in new if len(p) <= LONG]
+        plain = [p for p in short if MARK.encode() not in p]
+        for k in range(0, len(plain), TOGETHER):
+            self._together(plain[k:k + TOGETHER])
+        self._one_by_one([p for p in short if MARK.encode() in p])
+        self._remember(long, [encode_long(self.tokenizer, p.decode()) for p in long])
+
+    def round_trip(self, parts: list[bytes]) -> tuple[bytes, str]:
         """Ids as little-endian 32-bit integers, and the text decoded from them."""
-        found = [self.known[p] for p in text.split()]
+        found = [self.known[p] for p in parts]
         return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[0]])
 
 
@@ -109,7 +133,7 @@ def encode_and_decode(documents: DataFrame, definition: str) -> DataFrame:
     """``documents`` with ``ids`` (binary, little-endian 32-bit) and ``decoded`` appended.
 
     ``definition`` is a tokenizer's JSON whose pre-tokenizer drops white space
-    and which joins tokens by a space when decoding. Null and empty texts have
+    and splits off digits, and which joins tokens by a space when decoding. Null and empty texts have
     no ids and decode to an empty text; repeated rows are encoded each;
     existing columns named ids or decoded are replaced.
     """
@@ -121,8 +145,8 @@ def encode_and_decode(documents: DataFrame, definition: str) -> DataFrame:
         for whole in rows:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                texts = [(t.as_py() or "").encode() for t in batch.column("text")]
-                codec.learn({p for t in texts for p in t.split()})
+                texts = [(t.as_py() or "").encode().split() for t in batch.column("text")]
+                codec.learn(set().union(*texts))
                 ids, decoded = zip(*map(codec.round_trip, texts))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
