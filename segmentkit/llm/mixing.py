@@ -21,7 +21,7 @@ from segmentkit.session import durable
 
 WEIGHTS = (1, 2, 3)  # given to the sources in turn, in order of their names
 MOST_COPIES = 3
-BLOCK = 200          # documents that one task rounds in a row
+BLOCK = 2_000        # documents that one task rounds in a row; enough that few outweigh the rest of their block and are left over
 FEW_SOURCES = 100_000  # up to here a table of two numbers per source (under 2 MB) goes to every executor
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,13 +49,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return table.select("source_no", "source", "source_size", F.when(free, share * F.col("weight")).otherwise(F.col("cap")).cast("double").alias("target"))
 
 
-def _round_block(items: Column) -> Column:
+def _round_block(items: Column, level: int) -> Column:
     """Fold a block's items (size, doc_id, part), longest first: the ids rounded up, and the item left with a fraction.
 
     Each item meets the pool of those after it. Words move one way or the
     other, by chances that keep everyone's expected fraction, until the item is
     whole or the pool is. The pool's fractions are scaled together, so
-    ``shift`` + ``scale`` * part is what each of them has become.
+    ``shift`` + ``scale`` * part is what each of them has become. A document
+    that comes again at a later ``level`` draws anew.
     """
     item = "struct<size:bigint,doc_id:bigint,part:double>"
     zero = F.lit(0.0)
@@ -69,7 +70,7 @@ def _round_block(items: Column) -> Column:
         held = F.greatest(s["shift"] * mass + s["scale"] * words, zero)  # words that the pool is to give
         spare = F.greatest(mass - held, zero)
         gain, loss = F.least(x["size"] * (1 - part), held), F.least(x["size"] * part, spare)
-        chance = F.xxhash64(x["doc_id"], F.lit("mix")) / F.lit(2.0 ** 64) + 0.5
+        chance = F.xxhash64(x["doc_id"], F.lit("mix"), F.lit(level)) / F.lit(2.0 ** 64) + 0.5
         up = chance * (gain + loss) < loss
         now = part + F.when(up, gain).otherwise(-loss) / x["size"]
         keeps = F.when(up, 1 - F.coalesce(F.try_divide(gain, held), zero)).otherwise(1 - F.coalesce(F.try_divide(loss, spare), zero))
@@ -101,7 +102,7 @@ def pivotal_rounding(items: DataFrame, block: int = BLOCK) -> DataFrame:
         dealt = items.join(F.broadcast(counts) if sources <= FEW_SOURCES else counts, "source_no").groupBy(
             "source_no", F.pmod(F.xxhash64("doc_id", F.lit(len(taken))), F.ceil(F.col("n") / block)).alias("block"))
         in_order = F.sort_array(F.collect_list(F.struct("size", "doc_id", "part")), asc=False)
-        rounded = durable(dealt.agg(in_order.alias("items")).select("source_no", _round_block(F.col("items")).alias("r")))
+        rounded = durable(dealt.agg(in_order.alias("items")).select("source_no", _round_block(F.col("items"), len(taken)).alias("r")))
         taken.append(rounded.select("source_no", F.explode("r.taken").alias("doc_id")))
         items = rounded.where("r.left is not null").select("source_no", "r.left.*")
 
@@ -140,8 +141,11 @@ def document_mix(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def repeat_by_mix(documents: DataFrame) -> DataFrame:
-    """``documents`` with each row as often as the mix takes it, none included."""
+    """``documents`` with each row as often as the mix takes it, none included.
+
+    Null and empty texts are repeated as their source asks in whole copies; an empty table gives an empty result.
+    """
     copies = _planned_copies(documents, WEIGHTS, MOST_COPIES).where("copies > 0").select(
-        F.col("doc_id").alias("_mixed"), F.col("source").alias("_from"), "copies").dropDuplicates(["_mixed", "_from"])
+        F.col("doc_id").alias("_mixed"), F.col("source").alias("_from"), F.col("copies").alias("_times")).dropDuplicates(["_mixed", "_from"])
     taken = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_mixed"]) & documents["source"].eqNullSafe(copies["_from"]))
-    return taken.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*(documents[c] for c in documents.columns))
+    return taken.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*(documents[c] for c in documents.columns))

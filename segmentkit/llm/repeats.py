@@ -29,7 +29,7 @@ from segmentkit.llm.text_arrays import BASE, mix
 from segmentkit.session import durable
 
 GROUP_BYTES = 5_000_000   # text whose suffixes one group holds
-FLUSH_BYTES = 16_000_000  # text that a task gathers before it hands its groups on
+FLUSH_BYTES = 8_000_000   # text that a task gathers before it hands its groups on
 SAMPLE_BYTES = 8_000_000  # text sampled to place the borders between groups; results do not depend on it
 INDEX_BITS = np.uint64((1 << 28) - 1)
 

@@ -6,8 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from segmentkit.llm.mixing import mix_sources, repeat_by_mix, source_targets
+from segmentkit.llm.mixing import mix_sources, pivotal_rounding, repeat_by_mix, source_targets
 
 
 def plain_targets(sizes):
@@ -37,7 +38,7 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     rnd = random.Random(8)
     rows = [(i, "w " * int(rnd.paretovariate(1.2) * 10 % 3000), rnd.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
     rows += [(5000, None, "empty"), (5001, "", "empty"), (5002, "one word", "tiny"), (None, "x", "a")]
-    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumnRenamed("x", "size")
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("copies", F.lit(9)).withColumn("size", F.lit("x"))
     got = mix_sources(documents).collect()
     assert len(got) == len(rows)
     taken, target = defaultdict(int), {}
@@ -64,3 +65,11 @@ def test_ids_that_are_missing_or_in_several_sources(spark):
     for r in mix_sources(documents).collect():
         want[r["doc_id"], r["size"]] += r["copies"]
     assert Counter((r["doc_id"], len(r["text"].split())) for r in repeat_by_mix(documents).collect()) == +want
+
+
+def test_documents_left_over_by_many_small_blocks_draw_anew(spark):
+    items = spark.range(60_000).select(
+        F.lit(1).alias("source_no"), F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, 900).otherwise(F.col("id") % 30 + 1).cast("long").alias("size"), F.lit(0.3).alias("part"))
+    chosen = pivotal_rounding(items, 10).join(items, ["source_no", "doc_id"])
+    short, long = chosen.agg(F.count_if(F.col("size") < 900), F.count_if(F.col("size") == 900)).first()
+    assert short / 54_000 == pytest.approx(0.3, abs=0.01) and long / 6_000 == pytest.approx(0.3, abs=0.02)
