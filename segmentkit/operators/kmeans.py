@@ -1,15 +1,16 @@
 """Reproducible k-means on DataFrames.
 
-Seeding is k-means++ (Arthur and Vassilvitskii, 2007) drawn by weighted
-sampling (Efraimidis and Spirakis, 2006): every row's keys are hashed once
-in the JVM (``xxhash64``); for restart seed ``s`` and draw ``j`` each task
-mixes that hash with a salt of ``(s, j)`` through the SplitMix64 finaliser
-(Steele et al., 2014) to get ``u = (top 53 bits + 0.5) / 2^53``, and the row
-with the smallest ``-ln(u) / D2`` becomes the next centre, ``D2`` being its
-squared distance to the nearest centre chosen so far (1 for the first draw;
-rows with ``D2 = 0`` are skipped). The draw depends on the keys and values
-only, never on partitioning, so the result is the same on 1 or 1000
-executors.
+Starts come from k-means|| (Bahmani et al., 2012): a few passes draw a sample
+that follows the data's spread, many rows at a time and each by its squared
+distance ``D2`` to those drawn before. Every point of it is weighted by the
+rows nearest to it, and the restarts cluster this small weighted sample; the
+best of them go on to all rows. The draws are weighted sampling (Efraimidis
+and Spirakis, 2006): every row's keys are hashed once in the JVM
+(``xxhash64``), each task mixes that hash with a salt of the seed and pass
+through the SplitMix64 finaliser (Steele et al., 2014) to get
+``u = (top 53 bits + 0.5) / 2^53``, and the rows with the smallest
+``-ln(u) / D2`` are taken. They depend on the keys and values only, never on
+partitioning, so the result is the same on 1 or 1000 executors.
 
 Lloyd iterations then assign every row to its nearest centre (ties to the
 lower index) and average per cluster. All restarts (and, for the elbow
@@ -21,7 +22,8 @@ with k x d terms per model, which outgrows the JVM code generator when many
 restarts run together); the final labelling is a plain column expression.
 
 Restarts are compared once their centres settle (summed squared shift below
-a tolerance times the mean feature variance); the best one then runs until
+a tolerance times the mean feature variance); one that has settled waits
+without being computed. The best one then runs until
 no row changes its cluster from one iteration to the next: each centre is the mean of its rows
 and each row is nearest its own centre. An empty cluster is re-seeded with
 the row farthest from its centre.
@@ -32,13 +34,18 @@ Clusters are numbered 1..k by descending size, ties by centre coordinates.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROUNDS = 2          # passes that draw the sample, after one for its first row
+OVERSAMPLING = 20   # rows drawn in each, for each cluster
+LEAST_SAMPLE = 200  # and at least so many
+FINALISTS = 2       # starts of each k that run on all rows
+
 _MASK64 = (1 << 64) - 1
 # SplitMix64 constants: the golden-ratio increment and the two finaliser multipliers.
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -85,16 +92,20 @@ def _uniforms(row_hash, salt: int):
 @dataclass
 class _Run:
     k: int
-    seed: int
-    centers: list = field(default_factory=list)
+    centers: list
     before: list | None = None  # centres of the previous iteration
-    settled: bool = False
+    settled: bool = False  # waits, without being computed, until it wins or loses
+    winner: bool = False
     done: bool = False
     iterations: int = 0
     counts: list | None = None
     wcss: float | None = None
     wcss_means: float | None = None
 
+    @property
+    def active(self) -> bool:
+        return not self.done and (self.winner or not self.settled)
+
 
 @dataclass(frozen=True)
 class KMeansModel:
@@ -168,53 +179,104 @@ def _kernels(features: Sequence[str]):
     return matrix, nearest
 
 
-def _seed_draw(data: DataFrame, runs: list[_Run], draw: int, features: Sequence[str], keys: Sequence[str]) -> None:
-    """One k-means++ draw for every run that still needs a centre.
+def _oversample(data: DataFrame, seed: int, per_round: int, features: Sequence[str], keys: Sequence[str]) -> np.ndarray:
+    """Distinct rows drawn in a few passes: one at random, then ``per_round`` at a time, by their squared distance to those before.
 
-    The keys' hash is computed in the JVM; each task derives every run's
-    uniforms from it, scores its rows with numpy and returns its best
-    candidate per run; Spark keeps the best of those, so one row per run is
-    collected.
+    A row's chance comes from its keys' hash, so the draw does not depend on
+    how rows are dealt. Each task returns its leading candidates.
     """
-    need = [(i, r) for i, r in enumerate(runs) if len(r.centers) == draw and r.k > draw]
-    if not need:
-        return
-    centers = {i: np.array(r.centers, float) for i, r in need}
-    salts = {i: _salt(r.seed, draw) for i, r in need}
+    d = len(features)
+    names = [f"x{t}" for t in range(d)]
+    schema = "score double, " + ", ".join(f"{n} double" for n in names)
+    hashed = data.select(*features, F.xxhash64(*[F.col(k) for k in keys]).alias("_h"))
+    matrix, nearest_np = _kernels(features)
     uniforms = _uniforms
-    key_names = list(keys)
+    chosen = np.zeros((0, d))
+    for turn in range(ROUNDS + 1):
+        salt, take, before = _salt(seed, turn), per_round if turn else 1, chosen
+
+        def leading(batches):
+            import numpy as np
+            import pandas as pd
+
+            best = np.zeros((0, d + 1))
+            for pdf in batches:
+                X = matrix(pdf)
+                for at in range(0, len(X), 2000):
+                    own = X[at:at + 2000]
+                    d2 = nearest_np(own, before)[1] if len(before) else np.ones(len(own))
+                    far = d2 > 0
+                    score = -np.log(uniforms(pdf["_h"].to_numpy()[at:at + 2000][far], salt)) / d2[far]
+                    best = np.unique(np.concatenate([best, np.column_stack([score, own[far]])]), axis=0)[:take]
+            yield pd.DataFrame(best, columns=["score", *names])
+
+        found = hashed.mapInPandas(leading, schema).distinct().orderBy("score", *names).limit(take).collect()
+        chosen = np.unique(np.concatenate([chosen, np.array([r[1:] for r in found], float).reshape(-1, d)]), axis=0)
+    return chosen
+
+
+def _weights(data: DataFrame, points: np.ndarray, features: Sequence[str]) -> np.ndarray:
+    """Rows nearest to each point."""
     matrix, nearest_np = _kernels(features)
 
-    def best(batches):
+    def counted(batches):
         import numpy as np
         import pandas as pd
 
-        leading = {}
+        n = np.zeros(len(points), int)
         for pdf in batches:
             X = matrix(pdf)
-            row_hash = pdf["_h"].to_numpy()
-            for i, _ in need:
-                d2 = np.ones(len(X)) if draw == 0 else nearest_np(X, centers[i])[1]
-                u = uniforms(row_hash, salts[i])
-                with np.errstate(divide="ignore"):
-                    score = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1.0), np.inf)
-                if not len(score) or not np.isfinite(score).any():
-                    continue
-                for t in np.flatnonzero(score == score.min()):
-                    row = (float(score[t]), *[pdf[k].iloc[t] for k in key_names], *X[t].tolist())
-                    leading[i] = min(leading.get(i, row), row)
-        yield pd.DataFrame([(i, *row) for i, row in leading.items()], columns=["run", *fields])
-
-    fields = ["score", *key_names, *[f"x{t}" for t in range(len(features))]]
-    key_types = ", ".join(f"{k} {data.schema[k].dataType.simpleString()}" for k in key_names)
-    schema = f"run int, score double, {key_types}, " + ", ".join(f"x{t} double" for t in range(len(features)))
-    hashed = data.select(*keys, *features, F.xxhash64(*[F.col(k) for k in keys]).alias("_h"))
-    rows = hashed.mapInPandas(best, schema).groupBy("run").agg(F.min(F.struct(*fields)).alias("best")).collect()
-    chosen = {row["run"]: [row["best"][f"x{t}"] for t in range(len(features))] for row in rows}
-    for i, run in need:
-        if i not in chosen:
-            raise ValueError(f"fewer distinct points than k = {run.k}")
-        run.centers.append(chosen[i])
+            for at in range(0, len(X), 2000):
+                n += np.bincount(nearest_np(X[at:at + 2000], points)[0], minlength=len(points))
+        yield pd.DataFrame({"j": np.flatnonzero(n), "n": n[n > 0]})
+
+    weights = np.zeros(len(points))
+    for row in data.select(*features).mapInPandas(counted, "j long, n long").groupBy("j").agg(F.sum("n").alias("n")).collect():
+        weights[row["j"]] = row["n"]
+    return weights
+
+
+def _cluster_points(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, list[list[float]]]:
+    """Weighted k-means of a small set of points: sum of squares and centres."""
+    rnd = np.random.default_rng(seed)
+    centers = points[[rnd.choice(len(points), p=weights / weights.sum())]]
+    d2 = ((points - centers[0]) ** 2).sum(axis=1)
+    while len(centers) < k:
+        chance = weights * d2
+        if not chance.sum():  # points without rows of their own
+            chance = d2
+        centers = np.vstack([centers, points[rnd.choice(len(points), p=chance / chance.sum())]])
+        d2 = np.minimum(d2, ((points - centers[-1]) ** 2).sum(axis=1))
+    label = None
+    for _ in range(300):
+        distances = ((points[:, None, :] - centers[None]) ** 2).sum(axis=2)
+        before, label = label, distances.argmin(axis=1)
+        if before is not None and (before == label).all():
+            break
+        for j in range(k):
+            own = weights * (label == j)
+            if own.sum():
+                centers[j] = own @ points / own.sum()
+    return float(weights @ distances.min(axis=1)), centers.tolist()
+
+
+def _seeds(data: DataFrame, ks: Sequence[int], seed: int, n_init: int, features: Sequence[str], keys: Sequence[str]) -> list[_Run]:
+    """The most promising starts for each k.
+
+    A sample that follows the data's spread is drawn in a few passes and
+    weighted by the rows that each point stands for. The restarts run on it
+    here, which costs no pass; the best ``FINALISTS`` of each k go on to all rows.
+    """
+    points = _oversample(data, seed, max(LEAST_SAMPLE, OVERSAMPLING * max(ks)), features, keys)
+    if len(points) < max(ks):
+        raise ValueError(f"fewer distinct points than k = {max(ks)}")
+    weights = _weights(data, points, features)
+    runs = []
+    for k in ks:
+        starts = sorted(_cluster_points(points, weights, k, seed + r) for r in range(n_init))
+        distinct = [c for i, (w, c) in enumerate(starts) if not i or w > starts[i - 1][0] * (1 + 1e-9)]
+        runs += [_Run(k=k, centers=c) for c in distinct[:FINALISTS]]
+    return runs
 
 
 def _relocate(data: DataFrame, run: _Run, empty: list[int], features: Sequence[str], keys: Sequence[str]) -> None:
@@ -235,8 +297,8 @@ def _lloyd_step(data: DataFrame, runs: list[_Run], features: Sequence[str]) -> l
     Each task turns its Arrow batches into a matrix, assigns with numpy and
     emits one partial row per run and cluster; Spark adds the partials.
     """
-    active = [(i, np.array(r.centers, float)) for i, r in enumerate(runs) if not r.done]
-    before = {i: np.array(r.before, float) for i, r in enumerate(runs) if r.before is not None and r.settled}
+    active = [(i, np.array(r.centers, float)) for i, r in enumerate(runs) if r.active]
+    before = {i: np.array(r.before, float) for i, r in enumerate(runs) if r.before is not None and r.winner}
     d = len(features)
     matrix, nearest_np = _kernels(features)
 
@@ -279,7 +341,7 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
              finish: bool = True) -> dict[int, KMeansModel]:
     """Fit k-means for every k in ``ks``: best of ``n_init`` restarts each, in shared scans.
 
-    Restarts compete as in the classic formulation: each runs until its
+    The restarts that did best on the weighted sample compete on all rows: each runs until its
     centres move less than ``tol`` times the mean feature variance (summed
     squared shift), and the restart with the lowest within-cluster sum of
     squares at that point wins. With ``finish`` only the winner then
@@ -295,11 +357,7 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
     try:
         variances = data.agg(*[F.var_pop(f).alias(f"v{t}") for t, f in enumerate(features)]).first()
         threshold = tol * float(np.mean([variances[f"v{t}"] or 0.0 for t in range(len(features))]))
-        # A seed draws the same first centres for every k, so it draws once, for the largest.
-        seeded = [_Run(k=max(ks), seed=seed + r) for r in range(n_init)]
-        for draw in range(max(ks)):
-            _seed_draw(data, seeded, draw, features, keys)
-        runs = [_Run(k=k, seed=s.seed, centers=s.centers[:k]) for k in ks for s in seeded]
+        runs = _seeds(data, ks, seed, n_init, features, keys)
         chosen: dict[int, int] = {}
         for _ in range(max_iter):
             if all(r.done for r in runs):
@@ -309,7 +367,7 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
             for row in rows:
                 by_model.setdefault(row["m"], []).append(row)
             for i, run in enumerate(runs):
-                if run.done:
+                if not run.active:
                     continue
                 got = {row["j"]: row for row in by_model.get(i, [])}
                 run.iterations += 1
@@ -322,7 +380,7 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
                 sums = np.array([[got[j][f"s{t}"] for t in range(len(features))] for j in range(run.k)], float)
                 run.counts = counts
                 run.wcss = float(sum(got[j]["wcss"] for j in range(run.k)))
-                if run.settled and run.before is not None and not sum(row["moved"] for row in got.values()):
+                if run.winner and run.before is not None and not sum(row["moved"] for row in got.values()):
                     run.done = True
                     run.wcss_means = run.wcss
                     continue
@@ -342,8 +400,8 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
                     winner = min(members, key=lambda i: (runs[i].wcss, i))
                     chosen[k] = winner
                     for i in members:
-                        if i != winner or not finish:
-                            runs[i].done = True
+                        runs[i].winner = i == winner
+                        runs[i].done = i != winner or not finish
         if not all(r.done for r in runs):
             raise RuntimeError(f"k-means has no stable labelling after {max_iter} iterations")
         best: dict[int, KMeansModel] = {}
