@@ -279,8 +279,8 @@ def standardize(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), pr
 
 def feature_matrix(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], by: str | None = None,
                    label: str = UNKNOWN_LEVEL, exact: bool = True,
-                   vocabulary: Vocabulary | None = None) -> tuple[DataFrame, Vocabulary]:
-    """Median-filled numerics, one 0/1 column per category level and the segment label, side by side.
+                   vocabulary: Vocabulary | None = None, keep: Sequence[str] = ()) -> tuple[DataFrame, Vocabulary]:
+    """Columns ``keep``, median-filled numerics, one 0/1 column per category level and the segment label, side by side.
 
     Categories become text with missing values labelled ``label``; the
     vocabulary is fitted on ``df`` unless given, and levels it does not know
@@ -291,4 +291,4 @@ def feature_matrix(df: DataFrame, numeric: Sequence[str], categorical: Sequence[
     texts = impute_category(medians_to_fill(medians).transform(df), categorical, label)
     vocab = vocabulary or Vocabulary.fit(texts, categorical)
     indicators = [F.coalesce(expr, F.lit(0)).alias(name) for name, expr in vocab.indicators().items()]
-    return texts.select(*[F.col(c) for c in numeric], *indicators, *([F.col(by)] if by else [])), vocab
+    return texts.select(*keep, *[F.col(c) for c in numeric], *indicators, *([F.col(by)] if by else [])), vocab

@@ -48,7 +48,7 @@ EXPORT_SEGMENT = 1
 Z_FEATURES = tuple("z_" + f for f in C.MODEL_FEATURES)
 
 
-def _fit_kmeans(z: DataFrame, k: int = K, spark: SparkSession | None = None, root: str | None = None,
+def fit_kmeans(z: DataFrame, k: int = K, spark: SparkSession | None = None, root: str | None = None,
                 table: str = CURRENT) -> KM.KMeansModel:
     """Fit k-means, or reuse the model already fitted on the same source files.
 
@@ -78,14 +78,14 @@ def _fit_kmeans(z: DataFrame, k: int = K, spark: SparkSession | None = None, roo
 def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     """k-means (k = 4, k-means++ seeded, best of 10) on the 17 standardised features; label 1..4 by size."""
     z, _ = standardized_rows(spark, root)
-    model = _fit_kmeans(z, spark=spark, root=root)
+    model = fit_kmeans(z, spark=spark, root=root)
     return model.assign(z).select(*C.KEYS, "cluster", "dist2")
 
 
 def cluster_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Centre of each cluster in standardised units and in original units, with its size."""
     z, fit = standardized_rows(spark, root)
-    model = _fit_kmeans(z, spark=spark, root=root)
+    model = fit_kmeans(z, spark=spark, root=root)
     scaler = fit.scaler
     rows = []
     for label, (center, size) in enumerate(zip(model.centers, model.sizes), start=1):
@@ -137,7 +137,7 @@ CLUSTER_COLUMNS = ("tenure_band", "signing_band", "cluster", "pc1", "pc2")
 def clustered(snap: DataFrame, fit: BaseFit, spark: SparkSession | None = None, root: str | None = None) -> DataFrame:
     """Snapshot rows (with bands) and their cluster and PC scores; the model is saved and reused given a root."""
     z = fit.scaler.transform(snap, keep=C.SNAPSHOT_COLUMNS + ("tenure_band", "signing_band"))
-    model = _fit_kmeans(z, spark=spark, root=root)
+    model = fit_kmeans(z, spark=spark, root=root)
     return _pca(z).transform(model.assign(z)).select(*C.SNAPSHOT_COLUMNS, *CLUSTER_COLUMNS)
 
 
@@ -192,7 +192,7 @@ def segment_silhouette(spark: SparkSession, root: str) -> DataFrame:
     pre = prepare(read_table(spark, root, CURRENT), keep=(*C.KEYS, C.LOADED_AT))
     fit = fit_base(pre, bands=False, scaler=True)
     z = fit.scaler.transform(fit.snapshot(pre), keep=(*C.KEYS, C.LOADED_AT))
-    labelled = _fit_kmeans(z, spark=spark, root=root).assign(z)
+    labelled = fit_kmeans(z, spark=spark, root=root).assign(z)
     return KM.silhouette(labelled, Z_FEATURES).select(*C.KEYS, C.LOADED_AT, "cluster", "next_cluster", "silhouette")
 
 
@@ -248,7 +248,7 @@ def prior_fitted_pca(spark: SparkSession, root: str) -> DataFrame:
 def _prior_kmeans(spark: SparkSession, root: str):
     fit, prior_snap = _prior_fit(spark, root)
     prior_z = fit.scaler.transform(prior_snap, keep=C.KEYS)
-    return fit, _fit_kmeans(prior_z, spark=spark, root=root, table=PRIOR)
+    return fit, fit_kmeans(prior_z, spark=spark, root=root, table=PRIOR)
 
 
 def assign_to_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +287,7 @@ def segment_drift(spark: SparkSession, root: str) -> DataFrame:
     results = {}
     for table in (PRIOR, CURRENT):
         z, fit = standardized_rows(spark, root, table)
-        model = _fit_kmeans(z, spark=spark, root=root, table=table)
+        model = fit_kmeans(z, spark=spark, root=root, table=table)
         snap = fit.snapshot(prepare(read_table(spark, root, table)))
         labelled = model.assign(fit.scaler.transform(snap, keep=C.KEYS + C.MODEL_FEATURES)
                                 .select(*C.KEYS, *C.MODEL_FEATURES, *[F.col(f"z_{f}") for f in C.MODEL_FEATURES]))
@@ -320,11 +320,11 @@ def segment_drift(spark: SparkSession, root: str) -> DataFrame:
         rows, "prior_cluster int, current_cluster int, measure string, prior double, current double, delta double")
 
 
-def _kmeans_segment_rows(spark: SparkSession, root: str) -> DataFrame:
+def kmeans_segment_rows(spark: SparkSession, root: str) -> DataFrame:
     """Enriched snapshot rows carrying their k-means cluster as ``segment``."""
     snap, fit = model_rows(spark, root, scaler=True)
     z = fit.scaler.transform(snap, keep=C.SNAPSHOT_COLUMNS)
-    labelled = _fit_kmeans(z, spark=spark, root=root).assign(z).select(*C.SNAPSHOT_COLUMNS, "cluster")
+    labelled = fit_kmeans(z, spark=spark, root=root).assign(z).select(*C.SNAPSHOT_COLUMNS, "cluster")
     return enrich_join(labelled, read_table(spark, root, CURRENT), C.KEYS).withColumn("segment", F.col("cluster"))
 
 
@@ -332,7 +332,7 @@ def kmeans_passport(spark: SparkSession, root: str) -> DataFrame:
     """Segment passport on the k-means clusters: z-scores of the flags, log-lift of household levels, heat."""
     from segmentkit.plans.segments import passport_of
 
-    passport, _ = passport_of(_kmeans_segment_rows(spark, root))
+    passport, _ = passport_of(kmeans_segment_rows(spark, root))
     return passport.select("segment", "feature", "score", "heat")
 
 
@@ -340,5 +340,5 @@ def kmeans_top_features(spark: SparkSession, root: str, chosen: int = 1, n: int
     """The top n passport traits of one k-means cluster, with every cluster's score and heat."""
     from segmentkit.plans.segments import passport_of
 
-    passport, seg = passport_of(_kmeans_segment_rows(spark, root))
+    passport, seg = passport_of(kmeans_segment_rows(spark, root))
     return S.top_features(passport, seg, chosen, n)
