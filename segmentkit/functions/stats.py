@@ -8,19 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def safe_corr(a: str, b: str) -> Column:
-    """Pearson correlation over rows where both are present; null when either is constant.
-
-    ``corr`` raises a division by zero under ANSI mode on a constant column;
-    the regression sums give the same value and null there instead.
-    """
-    sxy = F.regr_sxy(F.col(b), F.col(a))
-    sxx = F.regr_sxx(F.col(b), F.col(a))
-    syy = F.regr_syy(F.col(b), F.col(a))
-    n = F.regr_count(F.col(b), F.col(a))
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-
-
 def unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name_col: str,
             value_col: str, value_type: str | None = None) -> DataFrame:
     """Long form: one row per input row and listed column, as (ids..., name, value).

@@ -12,12 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from segmentkit.functions.parsing import is_readable_number, to_double
-from segmentkit.functions.stats import safe_corr, unpivot
+from segmentkit.functions.stats import unpivot
 from segmentkit.operators.fitting import quantile_expr
 from segmentkit.operators.quantiles import exact_quantiles
 
@@ -291,27 +291,58 @@ def density_curve(df: DataFrame, layout: dict[str, tuple], points: int = 200) ->
     return sums.select("feature", "point", "t", (density * F.col("n") * F.col("width")).alias("curve"))
 
 
+def _pair_sums(values: DataFrame) -> DataFrame:
+    """Per pair of columns i <= j: rows where both are present, and the sums of a, b, aa, bb and ab over them.
+
+    Every batch is multiplied with itself and with the table of its present
+    values; each task returns one row per pair.
+    """
+    width = len(values.columns)
+
+    def sums(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        total = np.zeros((4, width, width))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0.0), there.astype(float)
+            total += there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x
+        i, j = np.triu_indices(width)
+        n, one, square, both = total
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(i), pa.array(j), *map(pa.array, (n[i, j], one[i, j], one[j, i], square[i, j], square[j, i], both[i, j]))],
+            ["i", "j", "n", "a", "b", "aa", "bb", "ab"])
+
+    found = values.mapInArrow(sums, "i long, j long, n double, a double, b double, aa double, bb double, ab double")
+    return found.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "a", "b", "aa", "bb", "ab")])
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, pairwise complete.
 
-    n counts rows where both are present; corr is null when either column is
-    constant there or n < 2. Each row is spread over its column pairs and
-    combined per pair before the shuffle. Values are taken from the column's
-    median, then centred on the pair's own means: large values keep their
-    precision, also beside a rare code far from all others.
+    n counts rows where both are present (NaN is not); corr is null when either
+    column is constant there or n < 2. Values are taken from the column's
+    median: large values keep their precision, also beside a rare code far
+    from all others.
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if _numeric(f.dataType)]
-    last = F.lit(len(cols) - 1)
     medians = df.agg(*[F.percentile_approx(to_double(df, c), 0.5) for c in cols]).first()
-    rows = df.select(F.array(*[to_double(df, c) - F.lit(m or 0.0) for c, m in zip(cols, medians)]).alias("x"))
-    pairs = (rows.select("x", F.explode(F.sequence(F.lit(0), last)).alias("i"))
-             .select("x", "i", F.explode(F.sequence("i", last)).alias("j"))
-             .select("i", "j", F.get("x", F.col("i")).alias("a"), F.get("x", F.col("j")).alias("b")))
-    found = pairs.groupBy("i", "j").agg(F.regr_count("b", "a").alias("n"), safe_corr("a", "b").alias("r"))
+    found = _pair_sums(df.select(*[(to_double(df, c) - F.lit(m or 0.0)).alias(f"x{k}") for k, (c, m) in enumerate(zip(cols, medians))]))
+
+    rows = F.nullif("n", F.lit(0.0))
+
+    def spread(one: str, square: str) -> Column:  # null for a constant, whose spread is nothing but rounding
+        around = F.col(square) - F.col(one) * F.col(one) / rows
+        return F.when(around > 1e-12 * F.col(square), F.sqrt(around))
+
+    r = (F.col("ab") - F.col("a") * F.col("b") / rows) / spread("a", "aa") / spread("b", "bb")
+    r = F.when(F.col("i") == F.col("j"), 1.0).when(r > 1, 1.0).when(r < -1, -1.0).otherwise(r)
+    corr = F.when((F.col("n") > 1) & spread("a", "aa").isNotNull() & spread("b", "bb").isNotNull(), r)
     names = F.array(*[F.lit(c) for c in cols])
-    corr = F.when(F.col("r").isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("r"))))
     both = F.array_distinct(F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")), F.struct(F.col("j").alias("a"), F.col("i").alias("b"))))
-    return found.select(F.inline(both), "n", corr.alias("corr")).select(
+    return found.select(F.col("n").cast("long").alias("n"), corr.alias("corr"), F.inline(both)).select(
         F.get(names, F.col("a")).alias("feature_a"), F.get(names, F.col("b")).alias("feature_b"), "n", "corr")
 
 

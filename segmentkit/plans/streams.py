@@ -4,36 +4,52 @@ Each job watches the table's files as a stream, runs until everything
 present has been processed (``availableNow``) and returns the resulting
 table. Checkpoints and outputs live in the workspace under the names of the
 job and the table, so running a job again after files have arrived resumes
-from its checkpoint and reads only the new ones.
+from its checkpoint and reads only the new ones. A stream reads a file once:
+when one that was read has since been replaced or taken away, what it brought
+can't be undone, and the job starts over in a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentkit.plans.base import BRANDS, CURRENT
 from segmentkit.session import job_folder
-from segmentkit.sources.tables import read_table, stream_table
-from segmentkit.streaming.latest_state import read_latest_state, start_latest_state
+from segmentkit.sources.snapshots import current_version, write_table
+from segmentkit.sources.tables import read_table, stream_table, table_files
+from segmentkit.streaming.latest_state import fold_latest_state, read_latest_state, start_latest_state
 from segmentkit.streaming.load_monitor import read_load_monitor, start_load_monitor
 
 
-def _stream_folder(spark: SparkSession, root: str, name: str) -> str:
-    return job_folder(spark, root, f"streams/{name}_{CURRENT}")
+def stream_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of the job's checkpoint and output: the last run's, if all files it found are still the same."""
+    base, files = job_folder(spark, root, f"streams/{name}_{CURRENT}"), table_files(spark, root, CURRENT)
+    last, run = current_version(spark, base, "files"), None
+    if last is not None:
+        known = spark.read.parquet(last)
+        if known.join(files, files.columns, "left_anti").isEmpty():
+            run = known.first()["run"]
+    run = run or uuid.uuid4().hex
+    write_table(files.withColumn("run", F.lit(run)), base, "files")
+    return f"{base}/{run}"
 
 
 def streaming_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Live table of each customer-brand's latest version, built from the extract as a stream."""
-    folder = _stream_folder(spark, root, "latest_state")
+    folder = stream_folder(spark, root, "latest_state")
     stream = stream_table(spark, root, CURRENT)
     query = start_latest_state(stream, f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
+    fold_latest_state(spark, f"{folder}/table", stream.columns)
     return read_latest_state(spark, f"{folder}/table", stream.columns)
 
 
 def streaming_load_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct customers and quarantined rows per brand and load hour, from the stream."""
-    folder = _stream_folder(spark, root, "load_monitor")
+    folder = stream_folder(spark, root, "load_monitor")
     stream = stream_table(spark, root, CURRENT)
     query = start_load_monitor(stream, read_table(spark, root, BRANDS), f"{folder}/log", f"{folder}/checkpoint")
     query.awaitTermination()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,19 +41,18 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path + "*")
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table's current files: path, modificationTime and length. No file is opened."""
+    return spark.read.format("binaryFile").load(table_path(root, name) + "*").select("path", "modificationTime", "length")
+
+
 def table_fingerprint(spark: SparkSession, root: str, name: str) -> str:
     """Identity of a table's current files (paths, sizes, modification times).
 
-    Outputs derived from a table (fitted models, stream checkpoints) are
-    stored under this identity, so they are reused while the files stay the
-    same and never confused with outputs of other data.
+    Outputs derived from a table (fitted models) are stored under this
+    identity, so they are reused while the files stay the same and never
+    confused with outputs of other data.
     """
-    df = read_table(spark, root, name)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{f}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    each = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
+    files, total = table_files(spark, root, name).agg(F.count(F.lit(1)), F.sum(each)).first()
+    return hashlib.sha1(f"{files}|{total}".encode()).hexdigest()[:16]

@@ -4,7 +4,9 @@ The stream is aggregated per customer-brand with ``max_by(row, loaded_at)``
 in Spark's state store (update mode): each micro-batch emits the current
 latest version of every key it touched. ``foreachBatch`` appends those rows,
 tagged with the batch id, to a change-log table. Reading the live table
-resolves each key to its row with the greatest load time.
+resolves each key to its row with the greatest load time. From time to time
+the log so far is folded into a table of one row per key, so that a read
+resolves that table and the batches since, however long the stream has run.
 
 Why this survives stops and replays: offsets and state are checkpointed, so
 a restart continues where the last committed batch ended; a batch that is
@@ -26,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from segmentkit import columns as C
 from segmentkit.operators.quality import latest_versions
+from segmentkit.sources.snapshots import current_version, write_table
 
 
 def start_latest_state(stream: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str] = C.KEYS,
@@ -45,8 +48,30 @@ def start_latest_state(stream: DataFrame, table_path: str, checkpoint: str, keys
     return writer.start()
 
 
+def _unfolded(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, DataFrame]:
+    """The folded table, if there is one, and the log's batches since."""
+    log, path = spark.read.parquet(table_path), current_version(spark, f"{table_path}_folded", "latest")
+    if path is None:
+        return None, log
+    folded = spark.read.parquet(path)
+    return folded, log.where(F.col("batch_id") > (folded.agg(F.max("batch_id")).first()[0] or 0))
+
+
 def read_latest_state(spark: SparkSession, table_path: str, columns: Sequence[str], keys: Sequence[str] = C.KEYS,
                       ts: str = C.LOADED_AT) -> DataFrame:
     """The live table: one row per key, the version with the greatest load time."""
-    log = spark.read.parquet(table_path).select(*columns)
-    return latest_versions(log, keys, ts, count_versions=None)
+    folded, log = _unfolded(spark, table_path)
+    rows = log.select(*columns) if folded is None else folded.select(*columns).unionByName(log.select(*columns))
+    return latest_versions(rows, keys, ts, count_versions=None)
+
+
+def fold_latest_state(spark: SparkSession, table_path: str, columns: Sequence[str], keys: Sequence[str] = C.KEYS,
+                      ts: str = C.LOADED_AT, batches: int = 20) -> bool:
+    """Fold the log once ``batches`` batches have come since the last time. Call it while the stream is stopped."""
+    _, log = _unfolded(spark, table_path)
+    waiting, last = log.select("batch_id").distinct().agg(F.count(F.lit(1)), F.max("batch_id")).first()
+    if waiting < batches:
+        return False
+    rows = read_latest_state(spark, table_path, columns, keys, ts)
+    write_table(rows.withColumn("batch_id", F.lit(last)), f"{table_path}_folded", "latest")
+    return True

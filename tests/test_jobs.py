@@ -22,7 +22,7 @@ from segmentkit.plans import base, jobs, model, profiles, quality, segments, str
 from segmentkit.session import job_folder
 from segmentkit.sources.snapshots import current_version, read_snapshot, write_snapshot, write_table
 from segmentkit.sources.tables import read_table
-from segmentkit.streaming.latest_state import read_latest_state, start_latest_state
+from segmentkit.streaming.latest_state import fold_latest_state, read_latest_state, start_latest_state
 from segmentkit.streaming.load_monitor import read_load_monitor, start_load_monitor
 
 
@@ -245,7 +245,7 @@ def test_streaming_job_reads_only_files_that_arrived_since(spark, tables, tmp_pa
     release(1)
     release(2)
     got = streams.streaming_latest_state(spark, root)
-    log = spark.read.parquet(job_folder(spark, root, "streams/latest_state_retention_base") + "/table")
+    log = spark.read.parquet(streams.stream_folder(spark, root, "latest_state") + "/table")
     per_batch = {r["batch_id"]: r["count"] for r in log.groupBy("batch_id").count().collect()}
     keys = [spark.read.parquet(str(landing / f"load-{i}.parquet")).select(*C.KEYS).distinct().count() for i in range(3)]
     assert len(per_batch) == 2 and per_batch[min(per_batch)] == keys[0] and per_batch[max(per_batch)] == keys[1] + keys[2]
@@ -253,6 +253,40 @@ def test_streaming_job_reads_only_files_that_arrived_since(spark, tables, tmp_pa
     assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).count() == 0
 
 
+def test_streams_start_over_when_a_file_is_replaced(spark, tables, tmp_path):
+    landing, release = _landing(tmp_path, spark, tables, 3)
+    root, whole = str(landing.parent), read_table(spark, tables["odd"], base.CURRENT)
+    read_table(spark, tables["odd"], base.BRANDS).write.parquet(f"{root}/{base.BRANDS}.parquet")
+    release(0)
+    release(1)
+    for job in (streams.streaming_latest_state, streams.streaming_load_monitor):
+        job(spark, root).count()
+    release(2)
+    shutil.copy(landing / "load-2.parquet", landing / "load-1.parquet")
+    now = read_table(spark, root, base.CURRENT)
+    assert 0 < now.count() != whole.count()
+    want = latest_versions(now, count_versions=None)
+    got = streams.streaming_latest_state(spark, root)
+    assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).count() == 0
+    assert streams.streaming_load_monitor(spark, root).agg(F.sum("rows")).first()[0] == now.count()
+
+
+def test_folded_state_reads_the_same(spark, tables, tmp_path):
+    landing, release = _landing(tmp_path, spark, tables, 4)
+    out, want = str(tmp_path / "state"), latest_versions(read_table(spark, tables["odd"], base.CURRENT), count_versions=None)
+    stream = spark.readStream.schema(want.schema).option("maxFilesPerTrigger", "1").parquet(str(landing))
+    for parts, folds in (((0, 1), True), ((2,), False), ((3,), True)):
+        for i in parts:
+            release(i)
+        start_latest_state(stream, f"{out}/table", f"{out}/ckpt").awaitTermination()
+        before = read_latest_state(spark, f"{out}/table", stream.columns)
+        count = before.count()
+        assert fold_latest_state(spark, f"{out}/table", stream.columns, batches=2) == folds
+        after = read_latest_state(spark, f"{out}/table", stream.columns)
+        assert after.count() == count and after.exceptAll(before).count() == 0
+    assert after.count() == want.count() and after.exceptAll(want).count() == 0
+
+
 def test_snapshot_job_counts(spark, tables):
     rows = {r.name: r.rows for r in jobs.snapshot_job_restart(spark, tables["odd"]).collect()}
     n = read_table(spark, tables["odd"], base.CURRENT).count()
