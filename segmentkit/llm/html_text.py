@@ -5,9 +5,10 @@ to the block around it. Elements that announce themselves as something other
 than the article (menus, forms, adverts, comments and so on, by tag, role or
 class) are left out, unless they are what holds the article. Every block gets a
 density: characters per tag, adjusted for how much of it is link text. The
-block whose children's densities sum highest is the core. The text is the
-smallest block around the core and every article and main headline, without the
-link lists that stand beside the core and are thinner than all blocks around it.
+block whose children's densities sum highest is the core. The thinnest of the
+blocks around the core, up to the body, sets the threshold that other blocks
+must reach to belong to the article; an article element around the core is
+taken whole, but for thinner link lists and articles inside it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ OTHER = frozenset(
     "consent contentinfo cookie cookies disclaimer disqus footer gdpr header menu modal nav navbar navigation newsletter "
     "notice notices notification popup promo promoted promotion related reply replies responses search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that may follow these in a name ("share-buttons"); after any other word they say nothing ("notice-board").
+PARTS = frozenset(
+    "area bar block body bottom box button buttons card cards column container content form group holder icon icons inner item "
+    "items left link links list message module outer overlay panel right row section slot space strip text title top unit "
+    "wrap wrapper zone".split())
 STATES = frozenset("has have hide hides no show shows with without".split())  # "has-sidebar" is no sidebar
 KEPT = frozenset("html body main article".split())
 
@@ -55,7 +61,8 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     for value in NAMED.findall(attributes):
         for name in value.strip("\"'").split():
             words = [w.lower() for w in WORD.findall(name)]
-            found = next((i for i, w in enumerate(words) if w in OTHER and not (w == "header" and in_article)), None)
+            found = next((i for i, w in enumerate(words) if w in OTHER and not (w == "header" and in_article)
+                          and all(x in OTHER or x in PARTS for x in words[i + 1:])), None)
             if found is not None and STATES.isdisjoint(words[:found]):
                 return True
     return False
@@ -219,27 +226,72 @@ class Page:
             if k:
                 sums[parent[k]] += density[k]
         core = max(range(count), key=lambda k: (sums[k], -k))
+        inside = self._around(core, density, chars, links)
+        return "\n".join(t for (block, _), t in zip(self.runs, texts) if t and inside[block])
+
+    def _around(self, core: int, density: list[float], chars: list[int], links: list[int]) -> list[bool]:
+        """Which blocks belong to the article that holds block ``core``.
+
+        An article element counts whole. Elsewhere the blocks beside the core
+        and beside those around it are taken too, if their densest part is no
+        thinner than all blocks around the core. Headings go with what follows
+        them, but a second main headline does not.
+        """
+        count, parent, tag = len(self.parent), self.parent, self.tag
         around = [core]
         while around[-1]:
             around.append(parent[around[-1]])
         least = min(density[k] for k in around)
-        # Blocks that the text must hold: articles and main headlines; a page without an article is taken whole.
-        held = [k for k in range(1, count) if chars[k] and self.tag[k] in ("article", "main", "h1")]
-        whole = 0
-        if any(self.tag[k] != "h1" for k in held):
-            within = [0] * count
-            for k in held:
-                within[k] = 1
-            for k in range(count - 1, 0, -1):
-                within[parent[k]] += within[k]
-            whole = next(k for k in around if within[k] == len(held))
-        beside, path = set(around[1:around.index(whole) + 1]), set(around)
-        inside = [False] * count
-        inside[whole] = True
-        for k in range(whole + 1, count):
-            menu = parent[k] in beside and k not in path and 2 * links[k] > chars[k] and density[k] < least and self.tag[k] not in HEADINGS
-            inside[k] = inside[parent[k]] and not menu
-        return "\n".join(t for (block, _), t in zip(self.runs, texts) if t and inside[block])
+        within: list[list[int]] = [[] for _ in range(count)]
+        dense, headed, titled = density[:], [0] * count, [False] * count  # densest part, characters in headings, whether with an h1
+        for k in range(count - 1, 0, -1):
+            up = parent[k]
+            if chars[k]:
+                within[up].insert(0, k)
+                headed[k] = chars[k] if tag[k] in HEADINGS else headed[k]
+                titled[k] = titled[k] or tag[k] == "h1"
+                dense[k] = 0.0 if 2 * links[k] > chars[k] else dense[k]
+                dense[up], headed[up], titled[up] = max(dense[up], dense[k]), headed[up] + headed[k], titled[up] or titled[k]
+        articles = [k for k in around if tag[k] == "article"]
+        if not articles:  # the core may be what holds the article: then nearly all of its text is there
+            inner = [k for k in range(core + 1, count) if tag[k] == "article" and 2 * (chars[k] - links[k]) > chars[core] - links[core]]
+            articles = [k for k in inner if self._is_in(k, core)][:1]
+        top = articles[-1] if articles else core
+        inside, title = [False] * count, titled[top]
+
+        def take(block: int) -> None:
+            waiting = [block]
+            while waiting:
+                k = waiting.pop()
+                inside[k] = True
+                waiting += [c for c in within[k] if c in path or density[c] >= least or headed[c] or not (
+                    2 * links[c] > chars[c] or tag[c] == "article")]
+
+        path = {*around, *articles}
+        take(top)
+        at = top
+        while at:
+            up, follows = parent[at], False
+            for k in reversed(within[up]):
+                if k == at:
+                    follows = True
+                elif headed[k] == chars[k]:
+                    if follows and not (titled[k] and title) and (titled[k] or not articles):
+                        take(k)
+                        title = title or titled[k]
+                else:
+                    follows = not articles and tag[k] != "article" and dense[k] >= least
+                    if follows:
+                        take(k)
+            own = chars[up] - sum(chars[k] for k in within[up])
+            inside[up] = not articles and own * log(own + 1) >= least > 0
+            at = up
+        return inside
+
+    def _is_in(self, block: int, outer: int) -> bool:
+        while block > outer:
+            block = self.parent[block]
+        return block == outer
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -62,6 +62,33 @@ def test_marked_element_around_the_article(inside):
     assert Page(AROUND.format(inside.format(PARAGRAPHS))).main_text() == f"Head\n{PROSE}"
 
 
+BESIDE = "<div><a href=1>Home</a></div><div>Call us now.</div>{}<div>All prices include tax.</div>"
+CARD = "<article><h3><a href=2>Other news</a></h3><p>Somebody did something.</p></article>"
+
+
+@pytest.mark.parametrize("page, want", [
+    (BESIDE.format(f"<div><h1>Head</h1>{PARAGRAPHS}<p>Short.</p></div>"), f"Head\n{PROSE}\nShort."),
+    (BESIDE.format(f"<article><h1>Head</h1>{PARAGRAPHS}<p>Short.</p></article>"), f"Head\n{PROSE}\nShort."),
+    (f"<main>{CARD}<article><h1>Head</h1>{PARAGRAPHS}</article>{CARD}{CARD}</main>", f"Head\n{PROSE}"),
+    (f"<h1>Our site</h1><article><h1>Head</h1>{PARAGRAPHS}</article>", f"Head\n{PROSE}"),
+    (f"<h1>Our site</h1><div><h1>Head</h1>{PARAGRAPHS}</div>", f"Head\n{PROSE}"),
+    (f"<h1>Head</h1><article>{PARAGRAPHS}</article>", f"Head\n{PROSE}"),
+    (f"<article>{PARAGRAPHS}<p class='notice-board'>Board</p><p id='social-history'>History</p><p class='share-buttons'>Share</p></article>",
+     f"{PROSE}\nBoard\nHistory"),
+])
+def test_text_beside_the_article(page, want):
+    assert Page(f"<html><body>{page}</body></html>").main_text() == want
+
+
+def test_density_decides_which_article():
+    other = "<article><h2>Other</h2><p>A few words.</p></article>"
+    page = f"<body>{other}<article><h1>Head</h1>{PARAGRAPHS}</article>{other}</body>"
+    assert Page(page).main_text() == f"Head\n{PROSE}"
+    longer = " ".join([LONG] * 30)
+    page = page.replace("A few words.", longer, 1)
+    assert Page(page).main_text() == f"Other\n{longer}"
+
+
 def test_odd_pages(spark):
     texts = [None, "", "plain text", "<p>a<p>b", "<script>x", "<!-- open", "<div " * 500, "<div>" * 3000 + "deep", "a" * 300_000, "<p title='>'>x</p>"]
     want = ["", "", "plain text", "a\nb", "", "", None, "deep", "a" * 300_000, "x"]
