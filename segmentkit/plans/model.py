@@ -245,7 +245,8 @@ def prior_fitted_pca(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(current_z).select(*C.KEYS, "pc1", "pc2")
 
 
-def _prior_kmeans(spark: SparkSession, root: str):
+def prior_kmeans(spark: SparkSession, root: str) -> tuple[BaseFit, KM.KMeansModel]:
+    """Scaling and clusters fitted on the prior extract."""
     fit, prior_snap = _prior_fit(spark, root)
     prior_z = fit.scaler.transform(prior_snap, keep=C.KEYS)
     return fit, fit_kmeans(prior_z, spark=spark, root=root, table=PRIOR)
@@ -253,7 +254,7 @@ def _prior_kmeans(spark: SparkSession, root: str):
 
 def assign_to_segments(spark: SparkSession, root: str) -> DataFrame:
     """Assign every current row to the nearest centre of k-means fitted on the prior extract."""
-    fit, model = _prior_kmeans(spark, root)
+    fit, model = prior_kmeans(spark, root)
     current_z = fit.scaler.transform(_current_rows(spark, root), keep=C.KEYS)
     return model.assign(current_z).select(*C.KEYS, "cluster", "dist2")
 
@@ -265,7 +266,7 @@ def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     and labelled with the same prior-fitted model, so segment numbers mean
     the same in both. A null segment means absent from that extract.
     """
-    fit, model = _prior_kmeans(spark, root)
+    fit, model = prior_kmeans(spark, root)
 
     def labels(table: str, name: str) -> DataFrame:
         latest = latest_versions(read_table(spark, root, table), count_versions=None)

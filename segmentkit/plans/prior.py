@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit import columns as C
@@ -19,37 +21,54 @@ from segmentkit.sources.tables import read_table
 PENALTY = 0.005  # times the sum of squared weights, added to the mean log loss
 
 
-def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Each current customer-brand's probability of leaving, learned from who left since the prior extract.
+@dataclass(frozen=True)
+class LeaveModel:
+    """A logistic regression on standardised model features: how likely a customer-brand is to leave."""
 
-    A logistic regression on the standardised model features of every key's
-    latest version. The weights, means and deviations are saved as a table.
-    Fails when no key left, or all did.
-    """
+    scaler: Standardizer
+    weights: tuple[float, ...]
+    intercept: float
+
+    def margin(self, rows: DataFrame) -> Column:
+        """Log odds of leaving; a missing feature counts as average."""
+        terms = [F.coalesce(self.scaler.expr(rows, f), F.lit(0.0)) * w for f, w in zip(C.MODEL_FEATURES, self.weights)]
+        return sum(terms, F.lit(self.intercept))
+
+
+def prior_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Each prior customer-brand's latest version, prepared for the model, and whether it has left since (``left``)."""
     still = read_table(spark, root, CURRENT).select(*C.KEYS).distinct().withColumn("_still", F.lit(True))
     prior = prepare(latest_versions(read_table(spark, root, PRIOR), count_versions=None))
-    (moments,) = fit_all(prior, standardizer_fit(prior, C.MODEL_FEATURES))
-    scaler = Standardizer.from_moments(moments)
-    names = [scaler.prefix + f for f in C.MODEL_FEATURES]
+    return prior.join(still, list(C.KEYS), "left").withColumn("left", F.col("_still").isNull()).drop("_still")
 
-    def features(rows: DataFrame) -> DataFrame:
-        return scaler.transform(rows, keep=C.KEYS).fillna(0.0, names)
 
-    marked = features(prior).join(still, list(C.KEYS), "left").select(
-        array_to_vector(F.array(*names)).alias("features"), F.col("_still").isNull().cast("double").alias("label"))
-    rows, left = marked.agg(F.count(F.lit(1)), F.sum("label")).first()
+def fit_leave_model(customers: DataFrame) -> LeaveModel:
+    """Learn from customers with ``left``. Fails when none left, or all did."""
+    rows, left = customers.agg(F.count(F.lit(1)), F.count_if("left")).first()
     if not left or left == rows:
-        raise ValueError(f"nothing to learn: {int(left or 0)} of {rows} customer-brands left since the prior extract")
+        raise ValueError(f"nothing to learn: {left} of {rows} customer-brands left since the prior extract")
+    (moments,) = fit_all(customers, standardizer_fit(customers, C.MODEL_FEATURES))
+    scaler = Standardizer.from_moments(moments)
+    features = F.array(*[F.coalesce(scaler.expr(customers, f), F.lit(0.0)) for f in C.MODEL_FEATURES])
+    marked = customers.select(array_to_vector(features).alias("features"), F.col("left").cast("double").alias("label"))
     # Spark halves the sum of squares in its penalty.
     model = LogisticRegression(regParam=2 * PENALTY, standardization=False, tol=1e-14, maxIter=1000).fit(marked)
-    weights = [float(w) for w in model.coefficients]
-    saved = [(f, scaler.means[f], scaler.stds[f], w) for f, w in zip(C.MODEL_FEATURES, weights)]
-    write_table(spark.createDataFrame([*saved, ("intercept", None, None, float(model.intercept))],
+    return LeaveModel(scaler, tuple(float(w) for w in model.coefficients), float(model.intercept))
+
+
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each current customer-brand's probability of leaving, learned from who left since the prior extract.
+
+    The model looks at every key's latest version. Its weights, means and
+    deviations are saved as a table. Fails when no key left, or all did.
+    """
+    model = fit_leave_model(prior_customers(spark, root))
+    saved = [(f, model.scaler.means[f], model.scaler.stds[f], w) for f, w in zip(C.MODEL_FEATURES, model.weights)]
+    write_table(spark.createDataFrame([*saved, ("intercept", None, None, model.intercept)],
                                       "feature string, mean double, std double, weight double"),
                 job_folder(spark, root, "models"), "churn_risk.parquet")
-    current = features(prepare(latest_versions(read_table(spark, root, CURRENT), count_versions=None)))
-    margin = sum((F.col(n) * w for n, w in zip(names, weights)), F.lit(float(model.intercept)))
-    return current.select(*C.KEYS, (1 / (1 + F.exp(-margin))).alias("p_leave"))
+    current = prepare(latest_versions(read_table(spark, root, CURRENT), count_versions=None))
+    return current.select(*C.KEYS, (1 / (1 + F.exp(-model.margin(current)))).alias("p_leave"))
 
 
 def prior_fitted_encoding(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from segmentkit.sources.snapshots import current_version, write_table
 from segmentkit.sources.tables import read_table
 
 ACCEPTED, QUARANTINED, MASTER = "retention_accepted.parquet", "retention_quarantined.parquet", "customer_master.parquet"
+HISTORY = "customer_history.parquet"
 
 
 def latest_record_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -121,3 +122,16 @@ def customer_master_upsert(spark: SparkSession, root: str) -> DataFrame:
     merge_into_master(spark, master_root, read_table(spark, root, PRIOR), start_empty=True)
     path = merge_into_master(spark, master_root, read_table(spark, root, CURRENT))
     return H.master_view(spark.read.parquet(path))
+
+
+def merge_into_history(spark: SparkSession, folder: str, extract: DataFrame, start_empty: bool = False) -> str:
+    """Merge one extract into the persistent history table; a merge that stops leaves the previous version in place."""
+    history = None if start_empty else _written(spark, folder, HISTORY)
+    return write_table(H.merge_history(history, extract), folder, HISTORY)
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every customer-brand over both extracts, with the time until which it was valid."""
+    folder = job_folder(spark, root, "history")
+    merge_into_history(spark, folder, read_table(spark, root, PRIOR), start_empty=True)
+    return spark.read.parquet(merge_into_history(spark, folder, read_table(spark, root, CURRENT)))

@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmentkit.plans.base import BRANDS, CURRENT
+from segmentkit import columns as C
+from segmentkit.operators.quality import latest_versions
+from segmentkit.plans.base import BRANDS, CURRENT, PRIOR, prepare
+from segmentkit.plans.model import prior_kmeans
 from segmentkit.session import job_folder
 from segmentkit.sources.snapshots import current_version, write_table
-from segmentkit.sources.tables import read_table, stream_table, table_files
+from segmentkit.sources.tables import read_table, stream_table, table_files, table_fingerprint
 from segmentkit.streaming.latest_state import fold_latest_state, read_latest_state, start_latest_state
 from segmentkit.streaming.load_monitor import read_load_monitor, start_load_monitor
 
@@ -54,3 +57,32 @@ def streaming_load_monitor(spark: SparkSession, root: str) -> DataFrame:
     query = start_load_monitor(stream, read_table(spark, root, BRANDS), f"{folder}/log", f"{folder}/checkpoint")
     query.awaitTermination()
     return read_load_monitor(spark, f"{folder}/log")
+
+
+def segment_change_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Versions that put a customer-brand in another segment than its version before, found from the extract as a stream.
+
+    Segments are those of the prior extract, saved with its scaling. The
+    stream labels each version as it arrives. The alerts are drawn from all
+    labelled versions in order of load time, so one that arrives late also
+    corrects the alert after it.
+    """
+    fit, model = prior_kmeans(spark, root)
+    saved = [(j + 1, f, c, fit.scaler.means[f], fit.scaler.stds[f])
+             for j, center in enumerate(model.centers) for f, c in zip(C.MODEL_FEATURES, center)]
+    models = job_folder(spark, root, "models")
+    write_table(spark.createDataFrame(saved, "cluster int, feature string, center double, mean double, std double"), models, "alert_segments.parquet")
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        names = (*C.KEYS, C.LOADED_AT)
+        return model.assign(fit.scaler.transform(fit.snapshot(prepare(rows, keep=names)), keep=names)).select(*names, "cluster")
+
+    folder = stream_folder(spark, root, f"segments_{table_fingerprint(spark, root, PRIOR)}")
+    (labelled(stream_table(spark, root, CURRENT)).writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+     .trigger(availableNow=True).start(f"{folder}/versions").awaitTermination())
+    before = labelled(latest_versions(read_table(spark, root, PRIOR), count_versions=None)).withColumn("arrived", F.lit(False))
+    versions = spark.read.parquet(f"{folder}/versions").dropDuplicates([*C.KEYS, C.LOADED_AT]).withColumn("arrived", F.lit(True))
+    previous = F.lag("cluster").over(Window.partitionBy(*C.KEYS).orderBy("arrived", C.LOADED_AT))
+    moved = before.union(versions).withColumn("previous_cluster", previous).where("arrived and previous_cluster != cluster")
+    alerts = moved.select(*C.KEYS, C.LOADED_AT, "previous_cluster", "cluster")
+    return spark.read.parquet(write_table(alerts, job_folder(spark, root, "tables"), "segment_alerts.parquet"))
