@@ -34,6 +34,9 @@ class LeaveModel:
         terms = [F.coalesce(self.scaler.expr(rows, f), F.lit(0.0)) * w for f, w in zip(C.MODEL_FEATURES, self.weights)]
         return sum(terms, F.lit(self.intercept))
 
+    def probability(self, rows: DataFrame) -> Column:
+        return 1 / (1 + F.exp(-self.margin(rows)))
+
 
 def prior_customers(spark: SparkSession, root: str) -> DataFrame:
     """Each prior customer-brand's latest version, prepared for the model, and whether it has left since (``left``)."""
@@ -56,19 +59,25 @@ def fit_leave_model(customers: DataFrame) -> LeaveModel:
     return LeaveModel(scaler, tuple(float(w) for w in model.coefficients), float(model.intercept))
 
 
-def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Each current customer-brand's probability of leaving, learned from who left since the prior extract.
-
-    The model looks at every key's latest version. Its weights, means and
-    deviations are saved as a table. Fails when no key left, or all did.
-    """
+def saved_leave_model(spark: SparkSession, root: str) -> LeaveModel:
+    """The model learned from all prior customers; its weights, means and deviations are saved as a table."""
     model = fit_leave_model(prior_customers(spark, root))
     saved = [(f, model.scaler.means[f], model.scaler.stds[f], w) for f, w in zip(C.MODEL_FEATURES, model.weights)]
     write_table(spark.createDataFrame([*saved, ("intercept", None, None, model.intercept)],
                                       "feature string, mean double, std double, weight double"),
                 job_folder(spark, root, "models"), "churn_risk.parquet")
+    return model
+
+
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each current customer-brand's probability of leaving, learned from who left since the prior extract.
+
+    The model looks at every key's latest version. Fails when no key left, or
+    all did.
+    """
+    model = saved_leave_model(spark, root)
     current = prepare(latest_versions(read_table(spark, root, CURRENT), count_versions=None))
-    return current.select(*C.KEYS, (1 / (1 + F.exp(-model.margin(current)))).alias("p_leave"))
+    return current.select(*C.KEYS, model.probability(current).alias("p_leave"))
 
 
 def prior_fitted_encoding(spark: SparkSession, root: str) -> DataFrame:

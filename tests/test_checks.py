@@ -12,7 +12,7 @@ from segmentkit.operators.mixed import costs, mixed_clusters
 from segmentkit.operators.stability import adjusted_rand
 from segmentkit.operators.sums import running_totals
 from segmentkit.operators.unusual import unusual_rows
-from segmentkit.plans import base, checks, quality, streams
+from segmentkit.plans import base, checks, prior, quality, scorecard, streams
 from segmentkit.plans.model import prior_kmeans
 from segmentkit.plans.prior import fit_leave_model, prior_customers
 from segmentkit.session import job_folder
@@ -156,3 +156,18 @@ def test_alerts_follow_each_customer(spark, root):
         state[(r.customer_number, r.brand_id)] = r.cluster
     assert want and set(got.itertuples(index=False, name=None)) == want and len(got) == len(want)
     assert streams.segment_change_alerts(spark, root).count() == len(want)
+
+
+def test_scorecard_of_valid_versions(spark, root):
+    got = scorecard.retention_scorecard(spark, root)
+    valid = quality.quarantine_invalid_rows(spark, root).where("not quarantined")
+    want = valid.groupBy(*C.KEYS).agg(F.max(C.LOADED_AT).alias(C.LOADED_AT), F.max_by("consent", C.LOADED_AT).alias("consent"))
+    assert got.count() == want.count() and got.select(want.columns).exceptAll(want).isEmpty()
+    risk = {r[:2]: r[2] for r in prior.churn_risk_scores(spark, root).collect()}
+    latest = {(r["customer_number"], r["brand_id"]): r[C.LOADED_AT] for r in read_table(spark, root, base.CURRENT).groupBy(*C.KEYS).agg(
+        F.max(C.LOADED_AT).alias(C.LOADED_AT)).collect()}
+    rows = got.toPandas()
+    same = [r for r in rows.itertuples() if latest[(r.customer_number, r.brand_id)] == r.loaded_at.to_pydatetime()]
+    assert same and all(r.p_leave == pytest.approx(risk[(r.customer_number, r.brand_id)]) for r in same)
+    sizes = rows["cluster"].value_counts().sort_index()
+    assert list(sizes.index) == [1, 2, 3, 4] and (sizes.diff().dropna() <= 0).all()
