@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmentkit.llm.block_pairs import CHUNKS_OF_A_TASK, every_pair, in_groups
 from segmentkit.session import durable
 
 POSITIVES = 5
@@ -120,11 +121,8 @@ def complete(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)) & (F.size(vector) > 0)
 
 
-def _grouped(rows: DataFrame, size: int, name: str, *more: str) -> DataFrame:
-    """Rows of one vector length in groups of about ``size``, each an array in order of ids."""
-    groups = max(1, -(-rows.count() // size))
-    return rows.groupBy("width", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias(f"{name}_no")).agg(
-        F.sort_array(F.collect_list(F.struct("id", "label", "v", *more))).alias(name))
+def _members(*more: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("id", "label", "v", *more)))
 
 
 def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = POSITIVES, negatives: int = NEGATIVES,
@@ -149,8 +147,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = POSI
         rows = kept.select(F.col("vec_id").cast("long").alias("id"), F.struct(F.col("label").cast("long").alias("label"), F.col("embedding").alias("v")).alias("row"))
         return rows.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*", F.size("row.v").alias("width"))
 
-    blocks = durable(_grouped(usable(vectors), block, "block"))
-    last_block = blocks.agg(F.max("block_no")).first()[0] or 0
+    blocks = in_groups(usable(vectors), block, "block", _members())
     asked = durable(usable(anchors))
 
     def meet(groups: DataFrame, search: Callable[[Rows, Rows, pa.Scalar], Iterator[tuple]], schema: str) -> DataFrame:
@@ -167,18 +164,17 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = POSI
                     if found:
                         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names)
 
-        everywhere = groups.withColumn("block_no", F.explode(F.sequence(F.lit(0), F.lit(last_block))))
-        return blocks.join(everywhere, ["width", "block_no"]).select("width", "block_no", "block", "chunk").mapInArrow(batches, schema)
+        return every_pair(blocks, groups).select("width", "block_no", "block", "chunk").mapInArrow(batches, schema)
 
     def first_of(found: DataFrame, keys: list[str], name: str, score: str, k: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(score), name))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    near = meet(_grouped(asked, chunk, "chunk"), lambda a, c, _: _positives(a, c, positives), "anchor_id long, positive_id long, score long")
+    near = meet(in_groups(asked, chunk, "chunk", _members(), CHUNKS_OF_A_TASK), lambda a, c, _: _positives(a, c, positives), "anchor_id long, positive_id long, score long")
     near = first_of(near, ["anchor_id"], "positive_id", "score", positives).groupBy("anchor_id").agg(
         F.collect_list(F.struct(F.col("positive_id").alias("id"), "score")).alias("positives"))
     with_positives = durable(asked.join(near, asked["id"] == near["anchor_id"]).drop("anchor_id"))
-    found = meet(_grouped(with_positives, chunk, "chunk", "positives"),
+    found = meet(in_groups(with_positives, chunk, "chunk", _members("positives"), CHUNKS_OF_A_TASK),
                  lambda a, c, cell: _negatives(a, c, negatives, window, cell.values.field(3).to_pylist()),
                  "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
     return first_of(found, ["anchor_id", "positive_id"], "negative_id", "negative_score", negatives).select(

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmentkit.llm.block_pairs import CHUNKS_OF_A_TASK, every_pair, in_groups
+
 DIRECTIONS = 8         # projected dimensions; even, for the closed form below
 CERTAINTY = 0.97       # chi-square probability at which a query stops
 BLOCK = 16_384         # vectors of one tree
@@ -96,12 +98,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, certain
         kept = frame.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
         return kept.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("v"), F.size("embedding").alias("width"))
 
-    count = vectors.count()
-    blocks, chunks = max(1, -(-count // block)), max(1, -(-queries.count() // QUERIES))
-    part = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    index = rows(vectors).groupBy("width", part.alias("part")).agg(F.collect_list(F.struct("id", "v")).alias("index"))
-    asked = rows(queries).groupBy("width", F.pmod(F.xxhash64("id"), F.lit(chunks)).alias("chunk")).agg(F.collect_list(F.struct("id", "v")).alias("asked"))
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    members = F.collect_list(F.struct("id", "v"))
+    index = in_groups(rows(vectors), block, "index", members)
+    asked = in_groups(rows(queries), QUERIES, "asked", members, CHUNKS_OF_A_TASK)
 
     def matrix(cell: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
         ids, flat = (cell.values.field(k) for k in range(2))
@@ -110,7 +109,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, certain
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, tree = None, None
         for batch in found:
-            for key, members, wanted in zip(zip(batch.column("width").to_pylist(), batch.column("part").to_pylist()), batch.column("index"), batch.column("asked")):
+            for key, members, wanted in zip(zip(batch.column("width").to_pylist(), batch.column("index_no").to_pylist()), batch.column("index"), batch.column("asked")):
                 if key != last:
                     ids, data = matrix(members)
                     ids, once = np.unique(ids, return_index=True)
@@ -119,7 +118,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, certain
                 if near:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*near)], ["query_id", "vec_id", "score"])
 
-    found = index.join(asked, ["width", "part"]).select("width", "part", "index", "asked").mapInArrow(
+    found = every_pair(index, asked).select("width", "index_no", "index", "asked").mapInArrow(
         batches, "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -51,3 +51,12 @@ def test_spanning_tree_is_minimal():
     points = np.array([[0.0], [10.0], [1.0], [11.0], [3.0]])
     below, lengths = spanning_tree(points)
     assert lengths.tolist() == [0, 7, 1, 1, 2] and below == [[2], [3], [4], [], [1]]
+
+
+def test_chunks_are_not_copied_through_the_driver(spark, tables, capsys):
+    vectors = spark.read.parquet(f"{tables['sf0.01']}/embeddings.parquet")
+    found = hard_negatives(vectors, vectors.where("vec_id % 10 = 0"), block=50, chunk=5)
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
