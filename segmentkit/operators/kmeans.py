@@ -16,7 +16,8 @@ Lloyd iterations then assign every row to its nearest centre (ties to the
 lower index) and average per cluster. All restarts (and, for the elbow
 curve, all k) advance together: one scan per iteration computes every
 model's assignment and per-cluster sums, and only the k x d sums reach the
-driver. The per-row distance work of the fit runs as numpy on Arrow batches
+driver. As centres come to rest, iterations read only the rows that could
+still change their cluster (see ``LloydSums``). The per-row distance work of the fit runs as numpy on Arrow batches
 inside each task (one matrix operation per batch instead of an expression
 with k x d terms per model, which outgrows the JVM code generator when many
 restarts run together); the final labelling is a plain column expression.
@@ -33,7 +34,7 @@ Clusters are numbered 1..k by descending size, ties by centre coordinates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,10 +42,15 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.session import durable
+
 ROUNDS = 2          # passes that draw the sample, after one for its first row
 OVERSAMPLING = 20   # rows drawn in each, for each cluster
 LEAST_SAMPLE = 200  # and at least so many
 FINALISTS = 2       # starts of each k that run on all rows
+REACH = 10          # a centre may go so many times its last move before all rows are read again
+NEARBY = 0.1        # share of the distance between two centres that such a reach may have
+ROWS_OF_A_TASK = 500_000
 
 _MASK64 = (1 << 64) - 1
 # SplitMix64 constants: the golden-ratio increment and the two finaliser multipliers.
@@ -291,49 +297,122 @@ def _relocate(data: DataFrame, run: _Run, empty: list[int], features: Sequence[s
         taken = taken.where(~(F.array(*xs) == F.array(*[F.lit(v) for v in value])))
 
 
-def _lloyd_step(data: DataFrame, runs: list[_Run], features: Sequence[str]) -> list:
-    """Assign rows to their nearest centre for every active run; per (run, cluster) sums.
+class LloydSums:
+    """What the iterations of several models need of the same rows: per cluster the rows, those that moved, and sums.
+
+    Once centres move little, one pass parts the rows. A row whose second
+    nearest centre is farther away than its nearest by more than twice some
+    reach keeps its cluster while no centre goes farther than that (Hamerly,
+    2010). Such rows are added up once, and the next iterations read only the
+    others. The sums are always those of all rows.
 
-    Each task turns its Arrow batches into a matrix, assigns with numpy and
-    emits one partial row per run and cluster; Spark adds the partials.
+    ``times(hashes, model)`` says how often rows count, by their column ``_h``.
     """
-    active = [(i, np.array(r.centers, float)) for i, r in enumerate(runs) if r.active]
-    before = {i: np.array(r.before, float) for i, r in enumerate(runs) if r.before is not None and r.winner}
-    d = len(features)
-    matrix, nearest_np = _kernels(features)
 
-    def partial(batches):
-        import numpy as np
-        import pandas as pd
+    def __init__(self, data: DataFrame, features: Sequence[str], times: Callable[[np.ndarray, int], np.ndarray] | None = None):
+        self.features, self.times = list(features), times
+        self.data = data.select(*features, "_h" if times else F.lit(0).cast("long").alias("_h"))
+        self.last: dict[int, np.ndarray] = {}   # centres of the latest iteration
+        self.moves: dict[int, float] = {}       # how far the farthest of them went in it
+        self._forget()
+
+    def _forget(self) -> None:
+        self.open, self.start, self.reach, self.held = self.data, {}, {}, {}
+
+    def renumber(self, model: int, order: np.ndarray) -> None:
+        """Clusters of a model get new numbers."""
+        for kept in (self.last, self.start, self.held):
+            if model in kept:
+                kept[model] = kept[model][order]
+
+    def step(self, centers: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """For every model an array with a row per cluster: rows, rows that moved into it, sum of squares, sum of each feature.
+
+        Until a model's rows are parted, all of them count as moved.
+        """
+        self.moves = {i: _farthest(c, self.last[i]) if i in self.last else np.inf for i, c in centers.items()}
+        left = {i: self.reach[i] - _farthest(c, self.start[i]) if i in self.start else -1.0 for i, c in centers.items()}
+        if min(left.values()) < 0:
+            self._forget()
+            left = dict.fromkeys(centers, np.inf)
+        wanted = {i: min(REACH * self.moves[i], left[i]) for i in centers}
+        if all(wanted[i] <= (self.reach[i] / 4 if i in self.reach else NEARBY * _apart(c)) and (wanted[i] or not self.reach) for i, c in centers.items()):
+            self._part(centers, wanted)
+        before = {i: self.last[i] for i in centers} if self.reach else {}
+        found = self._summed(self._pass(self.open, centers, before), centers)
+        self.last.update({i: c.copy() for i, c in centers.items()})
+        return {i: found[i] + self.held[i] if i in self.held else found[i] for i in centers}
+
+    def _part(self, centers: dict[int, np.ndarray], reach: dict[int, float]) -> None:
+        """Add up the rows that keep their clusters within ``reach`` and go on with the others."""
+        parted = durable(self._pass(self.open, centers, centers, reach))
+        more = self._summed(parted.where("m >= 0"), centers)
+        self.held = {i: more[i] + self.held.get(i, 0) for i in centers}
+        self.open = parted.where("m < 0").select(*[F.col(f"s{t}").alias(f) for t, f in enumerate(self.features)], "_h")
+        self.start, self.reach = {i: c.copy() for i, c in centers.items()}, reach
+
+    def _pass(self, rows: DataFrame, centers: dict[int, np.ndarray], before: dict[int, np.ndarray], reach: dict[int, float] | None = None) -> DataFrame:
+        """Each task's sums by model ``m`` and cluster ``j``; with ``reach`` without the rows that may move, which follow with m = -1."""
+        matrix, nearest_np = _kernels(self.features)
+        d, times = len(self.features), self.times
+        names = ["m", "j", "_h", "n", "moved", "squares", *[f"s{t}" for t in range(d)]]
+
+        def partial(batches):
+            import numpy as np
+            import pandas as pd
 
-        acc = {i: (np.zeros(len(C)), np.zeros(len(C)), np.zeros((len(C), d)), np.zeros(len(C))) for i, C in active}
-        for pdf in batches:
-            X = matrix(pdf)
-            if not len(X):
-                continue
-            x2 = np.einsum("ij,ij->i", X, X)
-            for i, C in active:
-                lab, dist = nearest_np(X, C, x2)
-                onehot = np.zeros((len(lab), len(C)))
-                onehot[np.arange(len(lab)), lab] = 1.0
-                n, w, sums, moved = acc[i]
-                if i in before:
-                    moved += onehot.T @ (nearest_np(X, before[i], x2)[0] != lab)
-                n += onehot.sum(axis=0)
-                w += onehot.T @ dist
-                sums += onehot.T @ X
-        rows = []
-        for i, C in active:
-            n, w, sums, moved = acc[i]
-            for j in range(len(C)):
-                if n[j] > 0:
-                    rows.append((i, j, int(n[j]), int(moved[j]), float(w[j]), *sums[j].tolist()))
-        yield pd.DataFrame(rows, columns=["m", "j", "n", "moved", "wcss", *[f"s{t}" for t in range(d)]])
-
-    schema = "m int, j int, n long, moved long, wcss double, " + ", ".join(f"s{t} double" for t in range(d))
-    part = data.select(*features).mapInPandas(partial, schema)
-    return part.groupBy("m", "j").agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"), F.sum("wcss").alias("wcss"),
-                                      *[F.sum(f"s{t}").alias(f"s{t}") for t in range(d)]).collect()
+            sums = {i: np.zeros((len(C), d + 3)) for i, C in centers.items()}
+            for pdf in batches:
+                X, h = matrix(pdf), pdf["_h"].to_numpy()
+                x2 = np.einsum("ij,ij->i", X, X)
+                if reach is not None and len(X):
+                    near = np.zeros(len(X), bool)
+                    for i, C in centers.items():
+                        if len(C) > 1:
+                            away = np.sqrt(np.maximum(x2[:, None] - 2 * (X @ C.T) + (C ** 2).sum(1), 0))
+                            two = np.partition(away, 1, axis=1)
+                            near |= two[:, 1] - two[:, 0] <= 2 * reach[i] + 1e-6 * (1 + np.sqrt(x2))
+                    out = pd.DataFrame(X[near], columns=names[6:])
+                    yield out.assign(m=-1, j=0, _h=h[near], n=0.0, moved=0.0, squares=0.0)[names]
+                    X, h, x2 = X[~near], h[~near], x2[~near]
+                if not len(X):
+                    continue
+                for i, C in centers.items():
+                    label = nearest_np(X, C, x2)[0]
+                    own = np.zeros((len(X), len(C)))
+                    own[np.arange(len(X)), label] = 1.0 if times is None else times(h, i)
+                    if i not in before:
+                        moved = np.ones(len(X))
+                    else:
+                        moved = np.zeros(len(X)) if before is centers else nearest_np(X, before[i], x2)[0] != label
+                    sums[i] += own.T @ np.column_stack([np.ones(len(X)), moved, x2, X])
+            rows = [(i, j, 0, *row) for i, found in sums.items() for j, row in enumerate(found.tolist()) if row[0]]
+            yield pd.DataFrame(rows, columns=names)
+
+        return rows.mapInPandas(partial, "m int, j int, _h long, " + ", ".join(f"{n} double" for n in names[3:]))
+
+    def _summed(self, partial: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        values = ["n", "moved", "squares", *[f"s{t}" for t in range(len(self.features))]]
+        out = {i: np.zeros((len(c), len(values))) for i, c in centers.items()}
+        for row in partial.groupBy("m", "j").agg(*[F.sum(v).alias(v) for v in values]).collect():
+            out[row["m"]][row["j"]] = row[2:]
+        return out
+
+
+def _farthest(a: np.ndarray, b: np.ndarray) -> float:
+    return float(np.sqrt(((a - b) ** 2).sum(1)).max())
+
+
+def _apart(centers: np.ndarray) -> float:
+    """Distance of the two nearest centres."""
+    between = np.sqrt(((centers[:, None] - centers[None]) ** 2).sum(2))
+    return float(between[~np.eye(len(centers), dtype=bool)].min()) if len(centers) > 1 else np.inf
+
+
+def dealt(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows spread evenly over all cores, in parts of bounded size, for many passes."""
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_OF_A_TASK))
+    return df.repartition(parts, *keys)
 
 
 def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Sequence[int], seed: int = 42,
@@ -353,43 +432,40 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
     values of k; use ``finish`` to label rows).
     """
     features = tuple(features)
-    data = df.select(*keys, *features).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
+    data = dealt(df.select(*keys, *features), keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         variances = data.agg(*[F.var_pop(f).alias(f"v{t}") for t, f in enumerate(features)]).first()
         threshold = tol * float(np.mean([variances[f"v{t}"] or 0.0 for t in range(len(features))]))
         runs = _seeds(data, ks, seed, n_init, features, keys)
         chosen: dict[int, int] = {}
+        sums_of = LloydSums(data, features)
         for _ in range(max_iter):
             if all(r.done for r in runs):
                 break
-            rows = _lloyd_step(data, runs, features)
-            by_model: dict[int, list] = {}
-            for row in rows:
-                by_model.setdefault(row["m"], []).append(row)
+            found = sums_of.step({i: np.array(r.centers, float) for i, r in enumerate(runs) if r.active})
             for i, run in enumerate(runs):
                 if not run.active:
                     continue
-                got = {row["j"]: row for row in by_model.get(i, [])}
+                counts, changed, squares, sums = found[i][:, 0], found[i][:, 1], found[i][:, 2], found[i][:, 3:]
                 run.iterations += 1
-                empty = [j for j in range(run.k) if j not in got]
+                empty = np.flatnonzero(counts == 0).tolist()
                 if empty:
                     _relocate(data, run, empty, features, keys)
                     run.before, run.settled = None, False
                     continue
-                counts = [got[j]["n"] for j in range(run.k)]
-                sums = np.array([[got[j][f"s{t}"] for t in range(len(features))] for j in range(run.k)], float)
-                run.counts = counts
-                run.wcss = float(sum(got[j]["wcss"] for j in range(run.k)))
-                if run.winner and run.before is not None and not sum(row["moved"] for row in got.values()):
+                at = np.array(run.centers, float)
+                run.counts = counts.astype(int).tolist()
+                run.wcss = float((squares - 2 * (at * sums).sum(axis=1) + counts * (at ** 2).sum(axis=1)).sum())
+                if run.winner and run.before is not None and not changed.any():
                     run.done = True
                     run.wcss_means = run.wcss
                     continue
-                new_centers = [list(sums[j] / counts[j]) for j in range(run.k)]
+                new_centers = (sums / counts[:, None]).tolist()
                 moved = (np.array(new_centers) - np.array(run.centers)) ** 2
                 shift = float(np.sum(moved))
                 # Same labels, centres at their means: each cluster's sum of squares
                 # drops by its size times the squared move of its centre.
-                run.wcss_means = run.wcss - float(np.dot(np.array(counts, float), moved.sum(axis=1)))
+                run.wcss_means = run.wcss - float(np.dot(counts, moved.sum(axis=1)))
                 run.settled = run.settled or shift <= threshold
                 run.before, run.centers = run.centers, new_centers
             for k in ks:
