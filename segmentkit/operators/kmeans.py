@@ -174,9 +174,11 @@ def _kernels(features: Sequence[str]):
         D = x2[:, None] - 2.0 * (X @ C.T) + c2[None, :]
         lab = D.argmin(axis=1)
         if C.shape[0] > 1:
-            two = numpy.partition(D, 1, axis=1)[:, :2]
+            each = numpy.arange(len(D))
+            first = D[each, lab]
+            D[each, lab] = numpy.inf
             scale = 1.0 + x2 + c2.max()
-            close = numpy.flatnonzero(two[:, 1] - two[:, 0] <= 1e-9 * scale)
+            close = numpy.flatnonzero(D.min(axis=1) - first <= 1e-9 * scale)
             if close.size:
                 lab[close] = exact(X[close], C).argmin(axis=1)
         diff = X - C[lab]
@@ -213,7 +215,11 @@ def _oversample(data: DataFrame, seed: int, per_round: int, features: Sequence[s
                     d2 = nearest_np(own, before)[1] if len(before) else np.ones(len(own))
                     far = d2 > 0
                     score = -np.log(uniforms(pdf["_h"].to_numpy()[at:at + 2000][far], salt)) / d2[far]
-                    best = np.unique(np.concatenate([best, np.column_stack([score, own[far]])]), axis=0)[:take]
+                    fresh = np.column_stack([score, own[far]])
+                    if len(best) == take:
+                        fresh = fresh[score <= best[-1, 0]]
+                    if len(fresh):
+                        best = np.unique(np.concatenate([best, fresh]), axis=0)[:take]
             yield pd.DataFrame(best, columns=["score", *names])
 
         found = hashed.mapInPandas(leading, schema).distinct().orderBy("score", *names).limit(take).collect()

@@ -13,6 +13,7 @@ from math import comb, exp, factorial
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ def resampled_centers(rows: DataFrame, features: Sequence[str], row: str, k: int
     """
     names, d = list(features), len(features)
     _, nearest = KM._kernels(names)
-    data = rows.select(*names, F.xxhash64(row).alias("_h"))
-    points = KM._oversample(rows, seed, KM.LEAST_SAMPLE, names, [row])
+    data = KM.dealt(rows.select(*names, row, F.xxhash64(row).alias("_h")), [row]).persist(StorageLevel.MEMORY_AND_DISK)
+    points = KM._oversample(data, seed, KM.LEAST_SAMPLE, names, [row])
 
     def weights(pdf: pd.DataFrame) -> np.ndarray:
         label = nearest(pdf[names].to_numpy(float), points)[0]
@@ -45,38 +46,30 @@ def resampled_centers(rows: DataFrame, features: Sequence[str], row: str, k: int
 
     held = vector_sum(data, weights, resamples * len(points)).reshape(resamples, -1)
     centers = np.array([min(KM._cluster_points(points, w, k, seed + s) for s in range(STARTS))[1] for w in held])
-    before: dict[int, np.ndarray] = {}
+    sums_of = KM.LloydSums(data, names, lambda hashes, r: times_drawn(hashes, r, seed))
+    compared: set[int] = set()  # resamples whose last two labellings went by the same numbers
     running = set(range(resamples))
     for _ in range(max_iter):
         if not running:
+            data.unpersist()
             return centers
-
-        def sums(pdf: pd.DataFrame) -> np.ndarray:
-            X, out = pdf[names].to_numpy(float), np.zeros((resamples, k, d + 2))
-            for r in running:
-                times = times_drawn(pdf["_h"].to_numpy(), r, seed).astype(float)
-                label = nearest(X, centers[r])[0]
-                own = np.zeros((len(X), k))
-                own[np.arange(len(X)), label] = times
-                out[r, :, 0], out[r, :, 2:] = own.sum(0), own.T @ X
-                out[r, :, 1] = own.T @ (nearest(X, before[r])[0] != label) if r in before else 1
-            return out
-
-        found = vector_sum(data, sums, resamples * k * (d + 2)).reshape(resamples, k, -1)
+        found = sums_of.step({r: centers[r] for r in sorted(running)})
         for r in sorted(running):
-            n, moved, total = found[r, :, 0], found[r, :, 1], found[r, :, 2:]
+            n, moved, total = found[r][:, 0], found[r][:, 1], found[r][:, 3:]
             order = np.argsort(-n, kind="stable")
             if not n.all():  # a cluster without rows starts again from the sampled point farthest from all centres
                 away = ((points[:, None] - centers[r][None]) ** 2).sum(2).min(1) * (held[r] > 0)
                 centers[r, np.argmin(n)] = points[np.argmax(away)]
-                before.pop(r, None)
-            elif moved.any():
-                before[r], centers[r] = centers[r].copy(), total / n[:, None]
+                compared.discard(r)
+            elif moved.any() or r not in compared:
+                centers[r] = total / n[:, None]
+                compared.add(r)
             elif (np.diff(order) == 1).all():
                 running.remove(r)
             else:  # ties between centres go to the lower label, so the new numbers need another look
                 centers[r] = centers[r][order]
-                before.pop(r, None)
+                sums_of.renumber(r, order)
+                compared.discard(r)
     raise RuntimeError(f"no stable labelling of every resample after {max_iter} iterations")
 
 
