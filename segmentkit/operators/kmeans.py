@@ -17,10 +17,10 @@ lower index) and average per cluster. All restarts (and, for the elbow
 curve, all k) advance together: one scan per iteration computes every
 model's assignment and per-cluster sums, and only the k x d sums reach the
 driver. As centres come to rest, iterations read only the rows that could
-still change their cluster (see ``LloydSums``). The per-row distance work of the fit runs as numpy on Arrow batches
-inside each task (one matrix operation per batch instead of an expression
-with k x d terms per model, which outgrows the JVM code generator when many
-restarts run together); the final labelling is a plain column expression.
+still change their cluster (see ``LloydSums``). The rows are read from their
+source once and kept as blocks: each holds the feature matrix of some thousand
+rows (see ``packed``), so a pass costs a few matrix operations a block and no
+conversion of single rows. Labels come from the same function as the fit's.
 
 Restarts are compared once their centres settle (summed squared shift below
 a tolerance times the mean feature variance); one that has settled waits
@@ -34,14 +34,17 @@ Clusters are numbered 1..k by descending size, ties by centre coordinates.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.operators.sums import vector_sum
 from segmentkit.session import durable
 
 ROUNDS = 2          # passes that draw the sample, after one for its first row
@@ -51,6 +54,7 @@ FINALISTS = 2       # starts of each k that run on all rows
 REACH = 10          # a centre may go so many times its last move before all rows are read again
 NEARBY = 0.1        # share of the distance between two centres that such a reach may have
 ROWS_OF_A_TASK = 500_000
+FEW = 16            # centres that are compared one after the other
 
 _MASK64 = (1 << 64) - 1
 # SplitMix64 constants: the golden-ratio increment and the two finaliser multipliers.
@@ -86,13 +90,11 @@ def _salt(seed: int, draw: int) -> int:
 
 def _uniforms(row_hash, salt: int):
     """Per-row uniforms in (0, 1) from the keys' hash (int64 array) and a draw's salt."""
-    import numpy
-
-    z = row_hash.astype(numpy.int64).view(numpy.uint64) ^ numpy.uint64(salt)
-    z = (z ^ (z >> numpy.uint64(30))) * numpy.uint64(_MIX1)
-    z = (z ^ (z >> numpy.uint64(27))) * numpy.uint64(_MIX2)
-    z = z ^ (z >> numpy.uint64(31))
-    return ((z >> numpy.uint64(11)).astype(float) + 0.5) / float(2 ** 53)
+    z = row_hash.astype(np.int64).view(np.uint64) ^ np.uint64(salt)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(_MIX1)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(_MIX2)
+    z = z ^ (z >> np.uint64(31))
+    return ((z >> np.uint64(11)).astype(float) + 0.5) / float(2 ** 53)
 
 
 @dataclass
@@ -129,123 +131,127 @@ class KMeansModel:
 
     def assign(self, df: DataFrame, label: str = "cluster", dist: str = "dist2") -> DataFrame:
         """Add the nearest cluster (1..k, ties to the lower label) and the squared distance to it."""
-        near = nearest([F.col(f) for f in self.features], self.centers)
-        return (df.withColumn("_near", near)
-                  .withColumn(label, (F.col("_near.j") + 1).cast("int"))
+        centers = np.array(self.centers, float)
+
+        @F.pandas_udf("j int, d double")
+        def near(*columns: pd.Series) -> pd.DataFrame:
+            X = np.column_stack([c.to_numpy(float) for c in columns])
+            j = nearest_center(X, centers)
+            return pd.DataFrame({"j": j + 1, "d": squared_distances(X, centers[j])})
+
+        return (df.withColumn("_near", near(*[F.col(f).cast("double") for f in self.features]))
+                  .withColumn(label, F.col("_near.j"))
                   .withColumn(dist, F.col("_near.d"))
                   .drop("_near"))
 
 
-def _kernels(features: Sequence[str]):
-    """Numpy helpers for executor-side code: (feature matrix of a batch, nearest centre).
+def packed(df: DataFrame, features: Sequence[str], row_hash: Column) -> DataFrame:
+    """Blocks of rows: ``x`` has the feature matrix of a batch as bytes, ``h`` the rows' hashes.
 
-    Built as closures so executors need only numpy and pandas, not this package.
-    ``nearest(X, C)`` ranks centres with one matrix product (|x|^2 - 2 x.c + |c|^2),
-    recomputes rows whose two best centres are within rounding of each other
-    with direct differences, and returns labels (ties to the lower index) and
-    exact squared distances, so it agrees with the column expression used to
-    label rows afterwards.
+    They are dealt evenly over all cores, in parts of bounded size, for many passes.
     """
-    names = list(features)
+    rows = df.select(*[F.col(f).cast("double").alias(f"x{t}") for t, f in enumerate(features)], row_hash.alias("h"))
 
-    def matrix(pdf):
-        import numpy
+    def pack(batches):
+        for batch in batches:
+            *columns, h = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            X = np.column_stack(columns)
+            if np.isnan(X).any():
+                raise ValueError("k-means features hold missing values; fill them before clustering")
+            yield block(X, h)
 
-        X = pdf[names].to_numpy(dtype=float)
-        if numpy.isnan(X).any():
-            raise ValueError("k-means features hold missing values; fill them before clustering")
-        return X
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_OF_A_TASK))
+    return rows.mapInArrow(pack, "x binary, h binary").repartition(parts)
 
-    def exact(X, C):
-        import numpy
 
-        D = numpy.empty((X.shape[0], C.shape[0]))
-        for j in range(C.shape[0]):
-            diff = X - C[j]
-            D[:, j] = numpy.einsum("ij,ij->i", diff, diff)
-        return D
+def block(X: np.ndarray, h: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"x": pa.array([X.astype(float).tobytes()], pa.binary()), "h": pa.array([h.astype(np.int64).tobytes()], pa.binary())})
 
-    def nearest(X, C, x2=None):
-        import numpy
 
-        if x2 is None:
-            x2 = numpy.einsum("ij,ij->i", X, X)
-        c2 = numpy.einsum("ij,ij->i", C, C)
-        D = x2[:, None] - 2.0 * (X @ C.T) + c2[None, :]
-        lab = D.argmin(axis=1)
-        if C.shape[0] > 1:
-            each = numpy.arange(len(D))
-            first = D[each, lab]
-            D[each, lab] = numpy.inf
-            scale = 1.0 + x2 + c2.max()
-            close = numpy.flatnonzero(D.min(axis=1) - first <= 1e-9 * scale)
-            if close.size:
-                lab[close] = exact(X[close], C).argmin(axis=1)
-        diff = X - C[lab]
-        return lab, numpy.einsum("ij,ij->i", diff, diff)
+def matrices(pdf: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature matrix and hashes of every block that has rows."""
+    for x, h in zip(pdf["x"], pdf["h"]):
+        if len(h):
+            hashes = np.frombuffer(h, np.int64)
+            yield np.frombuffer(x).reshape(len(hashes), -1), hashes
+
 
-    return matrix, nearest
+def squared_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
+    """Of each row to its own line of ``C``, or to the same centre; feature by feature, so all rows of equal values get the same."""
+    total = np.zeros(len(X))
+    for x, c in zip(X.T, C.T):
+        total += (x - c) ** 2
+    return total
 
 
-def _oversample(data: DataFrame, seed: int, per_round: int, features: Sequence[str], keys: Sequence[str]) -> np.ndarray:
+def nearest_center(X: np.ndarray, C: np.ndarray) -> np.ndarray:
+    """Index of each row's nearest centre, ties to the lower.
+
+    Ranks centres with one matrix product (|c|^2 - 2 x.c) and looks again at
+    rows whose two best centres are within rounding of each other, with
+    direct differences.
+    """
+    c2 = np.einsum("ij,ij->i", C, C)
+    if len(C) <= FEW:
+        D = c2[:, None] - 2.0 * (C @ X.T)
+        lab, first, second = np.zeros(len(X), np.int64), D[0], np.full(len(X), np.inf)
+        for j in range(1, len(C)):
+            second = np.minimum(second, np.maximum(first, D[j]))
+            lab[D[j] < first] = j
+            first = np.minimum(first, D[j])
+    else:
+        D, each = c2 - 2.0 * (X @ C.T), np.arange(len(X))
+        lab = D.argmin(axis=1)
+        first = D[each, lab]
+        D[each, lab] = np.inf
+        second = D.min(axis=1)
+    close = np.flatnonzero(second - first <= 1e-9 * (1.0 + np.einsum("ij,ij->i", X, X) + c2.max()))
+    if close.size:
+        lab[close] = np.stack([squared_distances(X[close], c) for c in C]).argmin(axis=0)
+    return lab
+
+
+def _oversample(blocks: DataFrame, seed: int, per_round: int, d: int) -> np.ndarray:
     """Distinct rows drawn in a few passes: one at random, then ``per_round`` at a time, by their squared distance to those before.
 
-    A row's chance comes from its keys' hash, so the draw does not depend on
+    A row's chance comes from its hash, so the draw does not depend on
     how rows are dealt. Each task returns its leading candidates.
     """
-    d = len(features)
     names = [f"x{t}" for t in range(d)]
     schema = "score double, " + ", ".join(f"{n} double" for n in names)
-    hashed = data.select(*features, F.xxhash64(*[F.col(k) for k in keys]).alias("_h"))
-    matrix, nearest_np = _kernels(features)
-    uniforms = _uniforms
     chosen = np.zeros((0, d))
     for turn in range(ROUNDS + 1):
         salt, take, before = _salt(seed, turn), per_round if turn else 1, chosen
 
         def leading(batches):
-            import numpy as np
-            import pandas as pd
-
             best = np.zeros((0, d + 1))
             for pdf in batches:
-                X = matrix(pdf)
-                for at in range(0, len(X), 2000):
-                    own = X[at:at + 2000]
-                    d2 = nearest_np(own, before)[1] if len(before) else np.ones(len(own))
-                    far = d2 > 0
-                    score = -np.log(uniforms(pdf["_h"].to_numpy()[at:at + 2000][far], salt)) / d2[far]
-                    fresh = np.column_stack([score, own[far]])
-                    if len(best) == take:
-                        fresh = fresh[score <= best[-1, 0]]
-                    if len(fresh):
-                        best = np.unique(np.concatenate([best, fresh]), axis=0)[:take]
+                for X, h in matrices(pdf):
+                    for at in range(0, len(X), 500):
+                        own = X[at:at + 500]
+                        d2 = squared_distances(own, before[nearest_center(own, before)]) if len(before) else np.ones(len(own))
+                        far = d2 > 0
+                        score = -np.log(_uniforms(h[at:at + 500][far], salt)) / d2[far]
+                        fresh = np.column_stack([score, own[far]])
+                        if len(best) == take:
+                            fresh = fresh[score <= best[-1, 0]]
+                        if len(fresh):
+                            best = np.unique(np.concatenate([best, fresh]), axis=0)[:take]
             yield pd.DataFrame(best, columns=["score", *names])
 
-        found = hashed.mapInPandas(leading, schema).distinct().orderBy("score", *names).limit(take).collect()
+        found = blocks.mapInPandas(leading, schema).distinct().orderBy("score", *names).limit(take).collect()
         chosen = np.unique(np.concatenate([chosen, np.array([r[1:] for r in found], float).reshape(-1, d)]), axis=0)
     return chosen
 
 
-def _weights(data: DataFrame, points: np.ndarray, features: Sequence[str]) -> np.ndarray:
+def _weights(blocks: DataFrame, points: np.ndarray) -> np.ndarray:
     """Rows nearest to each point."""
-    matrix, nearest_np = _kernels(features)
 
-    def counted(batches):
-        import numpy as np
-        import pandas as pd
+    def counted(pdf: pd.DataFrame) -> np.ndarray:
+        return sum(np.bincount(nearest_center(X[at:at + 500], points), minlength=len(points))
+                   for X, _ in matrices(pdf) for at in range(0, len(X), 500))
 
-        n = np.zeros(len(points), int)
-        for pdf in batches:
-            X = matrix(pdf)
-            for at in range(0, len(X), 2000):
-                n += np.bincount(nearest_np(X[at:at + 2000], points)[0], minlength=len(points))
-        yield pd.DataFrame({"j": np.flatnonzero(n), "n": n[n > 0]})
-
-    weights = np.zeros(len(points))
-    for row in data.select(*features).mapInPandas(counted, "j long, n long").groupBy("j").agg(F.sum("n").alias("n")).collect():
-        weights[row["j"]] = row["n"]
-    return weights
+    return vector_sum(blocks, counted, len(points))
 
 
 def _cluster_points(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, list[list[float]]]:
@@ -272,17 +278,17 @@ def _cluster_points(points: np.ndarray, weights: np.ndarray, k: int, seed: int)
     return float(weights @ distances.min(axis=1)), centers.tolist()
 
 
-def _seeds(data: DataFrame, ks: Sequence[int], seed: int, n_init: int, features: Sequence[str], keys: Sequence[str]) -> list[_Run]:
+def _seeds(blocks: DataFrame, ks: Sequence[int], seed: int, n_init: int, d: int) -> list[_Run]:
     """The most promising starts for each k.
 
     A sample that follows the data's spread is drawn in a few passes and
     weighted by the rows that each point stands for. The restarts run on it
     here, which costs no pass; the best ``FINALISTS`` of each k go on to all rows.
     """
-    points = _oversample(data, seed, max(LEAST_SAMPLE, OVERSAMPLING * max(ks)), features, keys)
+    points = _oversample(blocks, seed, max(LEAST_SAMPLE, OVERSAMPLING * max(ks)), d)
     if len(points) < max(ks):
         raise ValueError(f"fewer distinct points than k = {max(ks)}")
-    weights = _weights(data, points, features)
+    weights = _weights(blocks, points)
     runs = []
     for k in ks:
         starts = sorted(_cluster_points(points, weights, k, seed + r) for r in range(n_init))
@@ -313,17 +319,31 @@ class LloydSums:
     others. The sums are always those of all rows.
 
     ``times(hashes, model)`` says how often rows count, by their column ``_h``.
+    Rows that are packed already are given as ``blocks``.
     """
 
-    def __init__(self, data: DataFrame, features: Sequence[str], times: Callable[[np.ndarray, int], np.ndarray] | None = None):
+    def __init__(self, data: DataFrame | None, features: Sequence[str], times: Callable[[np.ndarray, int], np.ndarray] | None = None,
+                 blocks: DataFrame | None = None):
         self.features, self.times = list(features), times
-        self.data = data.select(*features, "_h" if times else F.lit(0).cast("long").alias("_h"))
+        self.blocks = packed(data, features, F.col("_h")) if blocks is None else blocks
         self.last: dict[int, np.ndarray] = {}   # centres of the latest iteration
         self.moves: dict[int, float] = {}       # how far the farthest of them went in it
         self._forget()
 
+    @property
+    def open(self) -> DataFrame:
+        """The rows that the next iteration reads, unless centres go far."""
+        features = self.features
+
+        def rows(batches):
+            for pdf in batches:
+                for X, h in matrices(pdf):
+                    yield pd.DataFrame(X, columns=features).assign(_h=h)
+
+        return self.left.mapInPandas(rows, ", ".join(f"`{f}` double" for f in features) + ", _h long")
+
     def _forget(self) -> None:
-        self.open, self.start, self.reach, self.held = self.data, {}, {}, {}
+        self.left, self.start, self.reach, self.held = self.blocks, {}, {}, {}
 
     def renumber(self, model: int, order: np.ndarray) -> None:
         """Clusters of a model get new numbers."""
@@ -345,57 +365,60 @@ class LloydSums:
         if all(wanted[i] <= (self.reach[i] / 4 if i in self.reach else NEARBY * _apart(c)) and (wanted[i] or not self.reach) for i, c in centers.items()):
             self._part(centers, wanted)
         before = {i: self.last[i] for i in centers} if self.reach else {}
-        found = self._summed(self._pass(self.open, centers, before), centers)
+        found = self._summed(self._pass(self.left, centers, before), centers)
         self.last.update({i: c.copy() for i, c in centers.items()})
         return {i: found[i] + self.held[i] if i in self.held else found[i] for i in centers}
 
     def _part(self, centers: dict[int, np.ndarray], reach: dict[int, float]) -> None:
         """Add up the rows that keep their clusters within ``reach`` and go on with the others."""
-        parted = durable(self._pass(self.open, centers, centers, reach))
+        parted = durable(self._pass(self.left, centers, centers, reach))
         more = self._summed(parted.where("m >= 0"), centers)
         self.held = {i: more[i] + self.held.get(i, 0) for i in centers}
-        self.open = parted.where("m < 0").select(*[F.col(f"s{t}").alias(f) for t, f in enumerate(self.features)], "_h")
+        left = parted.where("m < 0").select("x", "h")
+        rows = left.agg(F.sum(F.length("h"))).first()[0] or 0
+        self.left = left.coalesce(max(left.sparkSession.sparkContext.defaultParallelism, rows // 8 // ROWS_OF_A_TASK + 1))
         self.start, self.reach = {i: c.copy() for i, c in centers.items()}, reach
 
-    def _pass(self, rows: DataFrame, centers: dict[int, np.ndarray], before: dict[int, np.ndarray], reach: dict[int, float] | None = None) -> DataFrame:
-        """Each task's sums by model ``m`` and cluster ``j``; with ``reach`` without the rows that may move, which follow with m = -1."""
-        matrix, nearest_np = _kernels(self.features)
+    def totals(self) -> np.ndarray:
+        """Rows, their sum of squares and the sum of each feature."""
+        origin = {0: np.zeros((1, len(self.features)))}
+        return np.delete(self._summed(self._pass(self.blocks, origin, origin), origin)[0][0], 1)
+
+    def _pass(self, blocks: DataFrame, centers: dict[int, np.ndarray], before: dict[int, np.ndarray], reach: dict[int, float] | None = None) -> DataFrame:
+        """Each task's sums by model ``m`` and cluster ``j``; with ``reach`` without the rows that may move, which follow in blocks with m = -1."""
         d, times = len(self.features), self.times
-        names = ["m", "j", "_h", "n", "moved", "squares", *[f"s{t}" for t in range(d)]]
+        names = ["m", "j", "n", "moved", "squares", *[f"s{t}" for t in range(d)]]
 
         def partial(batches):
-            import numpy as np
-            import pandas as pd
-
             sums = {i: np.zeros((len(C), d + 3)) for i, C in centers.items()}
             for pdf in batches:
-                X, h = matrix(pdf), pdf["_h"].to_numpy()
-                x2 = np.einsum("ij,ij->i", X, X)
-                if reach is not None and len(X):
-                    near = np.zeros(len(X), bool)
+                kept = []
+                for X, h in matrices(pdf):
+                    x2 = np.einsum("ij,ij->i", X, X)
+                    if reach is not None:
+                        near = np.zeros(len(X), bool)
+                        for i, C in centers.items():
+                            if len(C) > 1:
+                                away = np.sqrt(np.maximum((C ** 2).sum(1)[:, None] - 2 * (C @ X.T) + x2, 0))
+                                two = np.partition(away, 1, axis=0)
+                                near |= two[1] - two[0] <= 2 * reach[i] + 1e-6 * (1 + np.sqrt(x2))
+                        kept.append((X[near], h[near]))
+                        X, h, x2 = X[~near], h[~near], x2[~near]
                     for i, C in centers.items():
-                        if len(C) > 1:
-                            away = np.sqrt(np.maximum(x2[:, None] - 2 * (X @ C.T) + (C ** 2).sum(1), 0))
-                            two = np.partition(away, 1, axis=1)
-                            near |= two[:, 1] - two[:, 0] <= 2 * reach[i] + 1e-6 * (1 + np.sqrt(x2))
-                    out = pd.DataFrame(X[near], columns=names[6:])
-                    yield out.assign(m=-1, j=0, _h=h[near], n=0.0, moved=0.0, squares=0.0)[names]
-                    X, h, x2 = X[~near], h[~near], x2[~near]
-                if not len(X):
-                    continue
-                for i, C in centers.items():
-                    label = nearest_np(X, C, x2)[0]
-                    own = np.zeros((len(X), len(C)))
-                    own[np.arange(len(X)), label] = 1.0 if times is None else times(h, i)
-                    if i not in before:
-                        moved = np.ones(len(X))
-                    else:
-                        moved = np.zeros(len(X)) if before is centers else nearest_np(X, before[i], x2)[0] != label
-                    sums[i] += own.T @ np.column_stack([np.ones(len(X)), moved, x2, X])
-            rows = [(i, j, 0, *row) for i, found in sums.items() for j, row in enumerate(found.tolist()) if row[0]]
-            yield pd.DataFrame(rows, columns=names)
-
-        return rows.mapInPandas(partial, "m int, j int, _h long, " + ", ".join(f"{n} double" for n in names[3:]))
+                        label = nearest_center(X, C)
+                        if i not in before:
+                            moved = np.ones(len(X))
+                        else:
+                            moved = np.zeros(len(X)) if before is centers else nearest_center(X, before[i]) != label
+                        own = (label == np.arange(len(C))[:, None]) * (1.0 if times is None else times(h, i))
+                        sums[i] += np.column_stack([own.sum(1), own @ moved, own @ x2, own @ X])
+                if sum(len(h) for _, h in kept):
+                    X, h = (np.concatenate(each) for each in zip(*kept))
+                    yield pd.DataFrame({"m": -1, "x": [X.tobytes()], "h": [h.tobytes()]}).reindex(columns=[*names, "x", "h"])
+            rows = [(i, j, *row) for i, found in sums.items() for j, row in enumerate(found.tolist()) if row[0]]
+            yield pd.DataFrame(rows, columns=names).assign(x=None, h=None)
+
+        return blocks.mapInPandas(partial, "m int, j int, " + ", ".join(f"{n} double" for n in names[2:]) + ", x binary, h binary")
 
     def _summed(self, partial: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
         values = ["n", "moved", "squares", *[f"s{t}" for t in range(len(self.features))]]
@@ -415,12 +438,6 @@ def _apart(centers: np.ndarray) -> float:
     return float(between[~np.eye(len(centers), dtype=bool)].min()) if len(centers) > 1 else np.inf
 
 
-def dealt(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows spread evenly over all cores, in parts of bounded size, for many passes."""
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_OF_A_TASK))
-    return df.repartition(parts, *keys)
-
-
 def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Sequence[int], seed: int = 42,
              n_init: int = 10, max_iter: int = 100_000, tol: float = 1e-4,
              finish: bool = True) -> dict[int, KMeansModel]:
@@ -438,13 +455,13 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
     values of k; use ``finish`` to label rows).
     """
     features = tuple(features)
-    data = dealt(df.select(*keys, *features), keys).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed(df, features, F.xxhash64(*keys)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        variances = data.agg(*[F.var_pop(f).alias(f"v{t}") for t, f in enumerate(features)]).first()
-        threshold = tol * float(np.mean([variances[f"v{t}"] or 0.0 for t in range(len(features))]))
-        runs = _seeds(data, ks, seed, n_init, features, keys)
+        sums_of = LloydSums(None, features, blocks=blocks)
+        n, squares, *sums = sums_of.totals()
+        threshold = tol * max(squares - float(np.square(sums).sum()) / max(n, 1), 0.0) / max(n, 1) / len(features)
+        runs = _seeds(blocks, ks, seed, n_init, len(features))
         chosen: dict[int, int] = {}
-        sums_of = LloydSums(data, features)
         for _ in range(max_iter):
             if all(r.done for r in runs):
                 break
@@ -456,7 +473,7 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
                 run.iterations += 1
                 empty = np.flatnonzero(counts == 0).tolist()
                 if empty:
-                    _relocate(data, run, empty, features, keys)
+                    _relocate(df, run, empty, features, keys)
                     run.before, run.settled = None, False
                     continue
                 at = np.array(run.centers, float)
@@ -496,7 +513,7 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
                                   tuple(int(run.counts[j]) for j in order), wcss, run.iterations)
         return best
     finally:
-        data.unpersist()
+        blocks.unpersist()
 
 
 def fit(df: DataFrame, features: Sequence[str], keys: Sequence[str], k: int = 4, seed: int = 42,

@@ -35,18 +35,19 @@ def resampled_centers(rows: DataFrame, features: Sequence[str], row: str, k: int
 
     Each is a fixed point: a centre is the mean of its rows, which are nearest to it.
     """
-    names, d = list(features), len(features)
-    _, nearest = KM._kernels(names)
-    data = KM.dealt(rows.select(*names, row, F.xxhash64(row).alias("_h")), [row]).persist(StorageLevel.MEMORY_AND_DISK)
-    points = KM._oversample(data, seed, KM.LEAST_SAMPLE, names, [row])
+    data = KM.packed(rows, features, F.xxhash64(row)).persist(StorageLevel.MEMORY_AND_DISK)
+    points = KM._oversample(data, seed, KM.LEAST_SAMPLE, len(features))
 
     def weights(pdf: pd.DataFrame) -> np.ndarray:
-        label = nearest(pdf[names].to_numpy(float), points)[0]
-        return np.stack([np.bincount(label, times_drawn(pdf["_h"].to_numpy(), r, seed), len(points)) for r in range(resamples)])
+        held = np.zeros((resamples, len(points)))
+        for X, h in KM.matrices(pdf):
+            label = KM.nearest_center(X, points)
+            held += np.stack([np.bincount(label, times_drawn(h, r, seed), len(points)) for r in range(resamples)])
+        return held
 
     held = vector_sum(data, weights, resamples * len(points)).reshape(resamples, -1)
     centers = np.array([min(KM._cluster_points(points, w, k, seed + s) for s in range(STARTS))[1] for w in held])
-    sums_of = KM.LloydSums(data, names, lambda hashes, r: times_drawn(hashes, r, seed))
+    sums_of = KM.LloydSums(None, features, lambda hashes, r: times_drawn(hashes, r, seed), data)
     compared: set[int] = set()  # resamples whose last two labellings went by the same numbers
     running = set(range(resamples))
     for _ in range(max_iter):
@@ -76,12 +77,11 @@ def resampled_centers(rows: DataFrame, features: Sequence[str], row: str, k: int
 def label_pairs(rows: DataFrame, features: Sequence[str], centers: np.ndarray, refits: np.ndarray) -> np.ndarray:
     """Rows by (refit, cluster of ``centers``, cluster of the refit)."""
     names, k = list(features), len(centers)
-    _, nearest = KM._kernels(names)
 
     def counts(pdf: pd.DataFrame) -> np.ndarray:
         X = pdf[names].to_numpy(float)
-        label = nearest(X, centers)[0]
-        return np.stack([np.bincount(label * k + nearest(X, c)[0], minlength=k * k) for c in refits])
+        label = KM.nearest_center(X, centers)
+        return np.stack([np.bincount(label * k + KM.nearest_center(X, c), minlength=k * k) for c in refits])
 
     return vector_sum(rows.select(*names), counts, len(refits) * k * k).reshape(len(refits), k, k).astype(int)
 

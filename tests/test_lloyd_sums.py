@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from segmentkit.operators.kmeans import LloydSums
+from segmentkit.operators.kmeans import LloydSums, matrices, nearest_center, packed
 
 
 def test_later_iterations_read_few_rows_and_sum_all(spark):
@@ -26,3 +27,21 @@ def test_later_iterations_read_few_rows_and_sum_all(spark):
             centers = {i: f[:, 3:] / f[:, :1] for i, f in found.items()}
     assert not any(f[:, 1].any() for f in found.values())
     assert sums.open.count() < len(X) / 2
+
+
+def test_rows_of_one_key_are_dealt_over_all_cores_as_few_blocks(spark):
+    rows = spark.range(60_000).selectExpr("id", "7 as key", "cast(id as double) a", "id % 5 b")
+    blocks = packed(rows.coalesce(1), ["a", "b"], F.xxhash64("key"))
+    sizes = [sum(len(h) // 8 for h in part) for part in blocks.select("h").rdd.map(lambda r: bytes(r.h)).glom().collect()]
+    assert sum(sizes) == 60_000 and blocks.count() < 100
+    assert max(sizes) < 30_000
+    found = np.concatenate([X for X, _ in matrices(blocks.toPandas())])
+    assert (found[np.argsort(found[:, 0])] == np.column_stack([np.arange(60_000.0), np.arange(60_000) % 5])).all()
+
+
+def test_labels_are_the_nearest_centres_and_ties_go_to_the_lower():
+    rnd = np.random.default_rng(5)
+    X = rnd.integers(0, 4, (2000, 3)).astype(float)
+    for k in (1, 5, 40):
+        C = rnd.integers(0, 4, (k, 3)).astype(float)
+        assert (nearest_center(X, C) == ((X[:, None] - C[None]) ** 2).sum(2).argmin(1)).all()
