@@ -9,9 +9,12 @@ size. Windows only ever run over aggregated rows.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
@@ -346,6 +349,36 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
         F.get(names, F.col("a")).alias("feature_a"), F.get(names, F.col("b")).alias("feature_b"), "n", "corr")
 
 
+def level_pairs(df: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Rows ``o`` per two traits and their levels, where both are present: a count for every batch of rows, to be added up."""
+    traits = list(traits)
+
+    def count(batches):
+        for batch in batches:
+            found, levels, codes = [], [], []
+            for column in batch.columns:
+                coded = column.dictionary_encode()
+                levels.append(coded.dictionary)
+                codes.append(coded.indices.fill_null(-1).to_numpy().astype(np.int64))
+            for i, j in itertools.combinations(range(len(traits)), 2):
+                width, both = len(levels[j]), (codes[i] >= 0) & (codes[j] >= 0)
+                cell = codes[i][both] * width + codes[j][both]
+                if len(levels[i]) * width <= batch.num_rows:
+                    n = np.bincount(cell)
+                    cell = np.flatnonzero(n)
+                    n = n[cell]
+                else:
+                    cell, n = np.unique(cell, return_counts=True)
+                if len(cell):
+                    found.append([pa.array([traits[i]] * len(cell)), pa.array([traits[j]] * len(cell)),
+                                  levels[i].take(pa.array(cell // width)), levels[j].take(pa.array(cell % width)), pa.array(n.astype(np.int64))])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays(each) for each in zip(*found)], ["trait_a", "trait_b", "level_a", "level_b", "o"])
+
+    texts = df.select(*[F.col(t).cast("string").alias(f"t{i}") for i, t in enumerate(traits)])
+    return texts.mapInArrow(count, "trait_a string, trait_b string, level_a string, level_b string, o long")
+
+
 def trait_association(df: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Chi-squared, degrees of freedom and Cramer's V of every two traits, on rows where both are present.
 
@@ -354,10 +387,7 @@ def trait_association(df: DataFrame, traits: Sequence[str]) -> DataFrame:
     add their expected rows. A pair without rows has null figures.
     """
     names = [(a, b) for i, a in enumerate(traits) for b in traits[i + 1:]]
-    pairs = F.array(*[F.struct(F.lit(a).alias("trait_a"), F.lit(b).alias("trait_b"), F.col(a).cast("string").alias("level_a"),
-                               F.col(b).cast("string").alias("level_b")) for a, b in names])
-    cells = (df.select(F.inline(pairs)).where(F.col("level_a").isNotNull() & F.col("level_b").isNotNull())
-             .groupBy("trait_a", "trait_b", "level_a", "level_b").agg(F.count(F.lit(1)).alias("o")))
+    cells = level_pairs(df, traits).groupBy("trait_a", "trait_b", "level_a", "level_b").agg(F.sum("o").alias("o"))
     pair = ("trait_a", "trait_b")
     rows = F.sum("o").over(Window.partitionBy(*pair))
     expected = F.sum("o").over(Window.partitionBy(*pair, "level_a")) * F.sum("o").over(Window.partitionBy(*pair, "level_b")) / rows

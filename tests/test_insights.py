@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from segmentkit import columns as C
 from segmentkit.operators.as_of import fill_as_of
+from segmentkit.operators.profiling import level_pairs
 from segmentkit.operators.rules import rules_for
 from segmentkit.operators.survival import survival_curves
 from segmentkit.plans import base, insights, segments
@@ -106,6 +107,17 @@ def test_a_large_group_is_filled_across_minutes(spark):
     assert got == want
 
 
+def test_level_pairs_are_counted_before_they_leave_a_task(spark):
+    rows = spark.range(8000).selectExpr("if(id % 10 = 0, null, id % 3) a", "cast(id % 4 as string) b", "cast(id as string) c").coalesce(1)
+    assert level_pairs(rows.select("a", "b"), ["a", "b"]).count() <= 12
+    got = {tuple(r)[:4]: r["o"] for r in level_pairs(rows, ["a", "b", "c"]).groupBy("trait_a", "trait_b", "level_a", "level_b").agg(F.sum("o").alias("o")).collect()}
+    want = Counter()
+    for i in range(8000):
+        levels = {"a": None if i % 10 == 0 else str(i % 3), "b": str(i % 4), "c": str(i)}
+        want.update((x, y, levels[x], levels[y]) for x, y in combinations("abc", 2) if levels[x] is not None)
+    assert got == want
+
+
 def test_trait_combinations_match_a_plain_count(spark, root, extracts):
     got = {(r["segment"], tuple(r["traits"])): (r["n"], r["share"], r["lift"]) for r in insights.segment_trait_combinations(spark, root).collect()}
     now = latest(extracts[base.CURRENT])
