@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MANY = 100_000  # rows of a group
 
 def known_values(rows: DataFrame, group: str, ts: str, cols: Sequence[str]) -> DataFrame:
     """For every (``group``, ``ts``) of ``rows``: each column's latest non-null value up to that moment.
@@ -28,15 +29,30 @@ def known_values(rows: DataFrame, group: str, ts: str, cols: Sequence[str]) -> D
     return found.select(group, ts, *[F.coalesce(c, f"_before_{c}").alias(c) for c in cols])
 
 
+def _filled_in_order(rows: DataFrame, group: str, ts: str, cols: Sequence[str]) -> DataFrame:
+    """What ``known_values`` finds, filled in by sorting each group once; rows are shuffled once."""
+    moment = Window.partitionBy(group, ts)
+    upto = Window.partitionBy(group).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    smallest = rows.repartition(group).select("*", *[F.min(c).over(moment).alias(f"_known_{c}") for c in cols])
+    known = smallest.select(*rows.columns, *[F.last(f"_known_{c}", ignorenulls=True).over(upto).alias(f"_known_{c}") for c in cols])
+    return known.withColumns({c: F.coalesce(c, f"_known_{c}") for c in cols}).select(*rows.columns)
+
+
 def fill_as_of(rows: DataFrame, group: str, ts: str, cols: Sequence[str], no_group: int | None = None) -> DataFrame:
     """``rows`` with nulls of ``cols`` filled by what was known of their group at ``ts``.
 
     Values that are there stay, and filled ones are no source for others.
     Rows of ``no_group``, which stands for no group at all, are left as they are.
+    Groups of more than ``MANY`` rows, which one task should not sort, are filled by ``known_values``.
     """
-    grouped = rows.where(F.col(group) != no_group) if no_group is not None else rows
+    alone = F.col(group).isNull() if no_group is None else F.col(group).isNull() | (F.col(group) == no_group)
+    every = rows.where(~alone)
+    large = F.broadcast(every.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > MANY).select(F.col(group).alias("_large")))
+    of_large = F.col(group) == F.col("_large")
+    small, grouped = every.join(large, of_large, "left_anti"), every.join(large, of_large, "left_semi")
     known = known_values(grouped, group, ts, cols).select(
         F.col(group).alias("_group"), F.col(ts).alias("_ts"), *[F.col(c).alias(f"_known_{c}") for c in cols])
     joined = grouped.join(known, (F.col(group) == F.col("_group")) & (F.col(ts) == F.col("_ts")), "left")
     filled = joined.withColumns({c: F.coalesce(c, f"_known_{c}") for c in cols}).select(*rows.columns)
-    return filled if no_group is None else filled.unionByName(rows.where((F.col(group) == no_group) | F.col(group).isNull()))
+    filled = filled.unionByName(_filled_in_order(small, group, ts, cols))
+    return filled.unionByName(rows.where(alone))

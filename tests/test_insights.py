@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentkit import columns as C
+from segmentkit.operators import as_of
 from segmentkit.operators.as_of import fill_as_of
 from segmentkit.operators.profiling import level_pairs
 from segmentkit.operators.rules import rules_for
@@ -107,6 +108,18 @@ def test_a_large_group_is_filled_across_minutes(spark):
     assert got == want
 
 
+def test_groups_of_any_size_are_filled_alike(spark, monkeypatch):
+    rows = [(None if i % 11 == 0 else i % 7 * (i % 2), i * 13 % 50, None if i % 3 else i) for i in range(200)]
+    frame = spark.createDataFrame(rows, "g int, s int, x int").selectExpr("g", "s", "timestamp_seconds(s * 20) ts", "x")
+    want = Counter()
+    for g, s, x in rows:
+        known = [(-t, v) for h, t, v in rows if g is not None and h == g and v is not None and t <= s]
+        want[g, s, x if x is not None or not known else min(known)[1]] += 1
+    for many in (0, 20, 1000):
+        monkeypatch.setattr(as_of, "MANY", many)
+        assert Counter((r["g"], r["s"], r["x"]) for r in fill_as_of(frame, "g", "ts", ["x"]).collect()) == want
+
+
 def test_level_pairs_are_counted_before_they_leave_a_task(spark):
     rows = spark.range(8000).selectExpr("if(id % 10 = 0, null, id % 3) a", "cast(id % 4 as string) b", "cast(id as string) c").coalesce(1)
     assert level_pairs(rows.select("a", "b"), ["a", "b"]).count() <= 12
