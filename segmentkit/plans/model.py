@@ -19,7 +19,6 @@ from segmentkit.operators import pca as PCA
 from segmentkit.operators import profiling as P
 from segmentkit.operators import segments as S
 from segmentkit.operators.features import Standardizer
-from segmentkit.operators.quality import latest_versions
 from segmentkit.operators.relational import enrich_join
 from segmentkit.plans.base import (
     CLUSTER_SNAPSHOT,
@@ -262,16 +261,17 @@ def assign_to_segments(spark: SparkSession, root: str) -> DataFrame:
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     """Customer-brands per (prior segment, current segment), one prior-fitted model for both.
 
-    Each extract is reduced to its latest version per customer-brand, scaled
-    and labelled with the same prior-fitted model, so segment numbers mean
-    the same in both. A null segment means absent from that extract.
+    Every version is scaled and labelled with the same prior-fitted model, so
+    segment numbers mean the same in both extracts; the latest version of each
+    customer-brand counts. A null segment means absent from that extract.
     """
     fit, model = prior_kmeans(spark, root)
 
     def labels(table: str, name: str) -> DataFrame:
-        latest = latest_versions(read_table(spark, root, table), count_versions=None)
-        snap = fit.snapshot(prepare(latest))
-        return model.assign(fit.scaler.transform(snap, keep=C.KEYS)).select(*C.KEYS, F.col("cluster").alias(name))
+        names = (*C.KEYS, C.LOADED_AT)
+        snap = fit.snapshot(prepare(read_table(spark, root, table), keep=names))
+        versions = model.assign(fit.scaler.transform(snap, keep=names))
+        return versions.groupBy(*C.KEYS).agg(F.max_by("cluster", C.LOADED_AT).alias(name))
 
     joined = labels(PRIOR, "prior_segment").join(labels(CURRENT, "current_segment"), list(C.KEYS), "full")
     return joined.groupBy("prior_segment", "current_segment").agg(F.count(F.lit(1)).alias("customers"))

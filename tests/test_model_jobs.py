@@ -31,6 +31,10 @@ def z(spark, root):
     return base.standardized_features(spark, root).toPandas()[list(model.Z_FEATURES)].to_numpy()
 
 
+def test_migration_reads_only_the_columns_of_the_model(spark, root):
+    assert "account_note" not in model.segment_migration(spark, root)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clusters_are_nearest_and_numbered_by_size(spark, root, z):
     got = model.kmeans_segments(spark, root).toPandas()
     centers = model.cluster_centroids(spark, root).toPandas().pivot(index="cluster", columns="feature", values="center_z")
