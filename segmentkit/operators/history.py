@@ -149,17 +149,17 @@ def merge_history(history: DataFrame | None, extract: DataFrame, keys: Sequence[
     A version is a key with a load time; of copies the extract's counts. The
     last version of a key that ``extract`` holds is open (null). A key missing
     from it has left: when the extract began to load, or with its last version
-    if that is later. Merging the same extract again changes nothing.
+    if that is later. Merging the same extract again changes nothing. Whole
+    rows are dealt by key once, which serves every later step.
     """
     names = extract.columns
-    others = [c for c in names if c not in (*keys, ts)]
     versions = extract.select(*names, F.lit(None).cast("timestamp").alias("valid_to"), F.lit(1).alias("_new"))
     if history is not None:
         versions = versions.union(history.select(*names, "valid_to", F.lit(0).alias("_new")))
-    one = versions.groupBy(*keys, ts).agg(F.max_by(F.struct(*others, "valid_to"), "_new").alias("_row"), F.max("_new").alias("_new"))
+    copies = Window.partitionBy(*keys, ts).orderBy(F.desc("_new"))
+    one = versions.repartition(*keys).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
     began = extract.agg(F.min(ts)).first()[0]
     later, key = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts)), Window.partitionBy(*keys)
-    left = F.coalesce("_row.valid_to", F.greatest(F.lit(began).cast("timestamp"), F.col(ts)))
+    left = F.coalesce("valid_to", F.greatest(F.lit(began).cast("timestamp"), F.col(ts)))
     marked = one.withColumn("_next", later).withColumn("_held", F.max("_new").over(key))
-    valid_to = F.coalesce("_next", F.when(F.col("_held") == 0, left))
-    return marked.select(*[F.col(c) if c in (*keys, ts) else F.col(f"_row.{c}").alias(c) for c in names], valid_to.alias("valid_to"))
+    return marked.select(*names, F.coalesce("_next", F.when(F.col("_held") == 0, left)).alias("valid_to"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentkit import columns as C
+from segmentkit.operators.history import merge_history
 from segmentkit.operators.mixed import costs, mixed_clusters
 from segmentkit.operators.stability import adjusted_rand
 from segmentkit.operators.sums import running_totals
@@ -50,6 +51,16 @@ def test_drift_of_every_column(spark, root, extracts):
         assert got.loc[column, "distance"] == pytest.approx(far)
 
 
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_shuffles_whole_rows_once(spark, root):
+    extract = read_table(spark, root, base.CURRENT)
+    history = read_table(spark, root, base.PRIOR).withColumn("valid_to", F.lit(None).cast("timestamp"))
+    assert _plan(merge_history(history, extract)).count("Exchange hashpartitioning") == 1
+
+
 def test_history_holds_every_version_without_gaps(spark, root, extracts):
     prior, current = extracts
     key = [*C.KEYS]
