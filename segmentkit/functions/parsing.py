@@ -17,6 +17,9 @@ from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralTyp
 # Optional sign, digits with optional '.' fraction (or a bare fraction), optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same between white space, which the cast to a number skips.
+PADDED_DECIMAL_TEXT = rf"^\s*{DECIMAL_TEXT[1:-1]}\s*$"
+
 # A score written with '.' or ',' as decimal separator, no sign or exponent.
 SCORE_TEXT = r"^([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
 
@@ -28,13 +31,12 @@ def trim_ws(c: Column) -> Column:
 
 def is_readable_number(c: Column) -> Column:
     """True when a text value reads as a plain decimal number (null stays null)."""
-    return trim_ws(c).rlike(DECIMAL_TEXT)
+    return c.rlike(PADDED_DECIMAL_TEXT)
 
 
 def parse_number(c: Column) -> Column:
     """Text to double by the strict rule; anything unreadable becomes null."""
-    trimmed = trim_ws(c)
-    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.cast("double"))
+    return F.when(is_readable_number(c), c.cast("double"))
 
 
 def is_numeric_type(dtype: DataType) -> bool:

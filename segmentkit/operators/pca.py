@@ -2,7 +2,7 @@
 
 The covariance matrix is the only thing that reaches the driver: one pass
 takes the column means, a second sums the products of mean-centred values
-(d(d+1)/2 sums, well conditioned whatever the scale of the data). The d x d
+(one matrix product a batch, well conditioned whatever the scale of the data). The d x d
 eigenproblem is then solved locally, and projecting rows is a literal
 linear combination of columns, evaluated on the executors.
 """
@@ -13,9 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.operators.sums import vector_sum
+
 
 @dataclass(frozen=True)
 class PCAModel:
@@ -50,18 +53,18 @@ class PCAModel:
 
 
 def covariance(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sample covariance matrix, column means and row count, in two passes over ``df``."""
+    """Sample covariance matrix, column means and row count, in two passes over ``df``. A missing value counts as the mean."""
     d = len(features)
     first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)]).first()
     n = int(first["n"])
     means = np.array([first[f"m{i}"] or 0.0 for i in range(d)], float)
-    centred = [F.col(f) - F.lit(float(means[i])) for i, f in enumerate(features)]
-    sums = df.agg(*[F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}") for i in range(d) for j in range(i, d)]).first()
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = (sums[f"s{i}_{j}"] or 0.0) / (n - 1) if n > 1 else 0.0
-    return cov, means, n
+    centred = df.select(*[F.coalesce(F.col(f) - F.lit(float(m)), F.lit(0.0)).alias(f"x{i}") for i, (f, m) in enumerate(zip(features, means))])
+
+    def products(pdf: pd.DataFrame) -> np.ndarray:
+        X = pdf.to_numpy(float)
+        return X.T @ X
+
+    return vector_sum(centred, products, d * d).reshape(d, d) / max(n - 1, 1), means, n
 
 
 def fit(df: DataFrame, features: Sequence[str], n_components: int = 2) -> PCAModel:

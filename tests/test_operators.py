@@ -192,6 +192,15 @@ def test_pca_on_four_points(spark):
     assert [round(r.pc2, 9) for r in out] == [-0.5, 0.5, -0.5, 0.5]
 
 
+def test_covariance_is_one_matrix_not_a_sum_for_each_pair(spark, monkeypatch):
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, None), (5.0, 9.0)], "x double, y double")
+    sums = []
+    monkeypatch.setattr(PCA.F, "sum", lambda c, real=F.sum: sums.append(c) or real(c))
+    covariance, means, n = PCA.covariance(df, ["x", "y"])
+    assert len(sums) <= 1 and n == 3 and means.tolist() == [3.0, 5.5]
+    assert covariance.tolist() == [[4.0, 7.0], [7.0, 12.25]]
+
+
 def test_mode_ties_go_to_the_smallest_value(spark):
     df = spark.createDataFrame([(1, v) for v in ["b", "a", "b", "a", None, None, None]], "g int, v string")
     seg = S.Segments.of(df, "g")
