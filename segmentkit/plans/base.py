@@ -27,6 +27,7 @@ from segmentkit.operators.features import (
     standardizer_fit,
 )
 from segmentkit.operators.fitting import fit_all
+from segmentkit.operators.quality import latest_versions
 from segmentkit.operators.relational import enrich_join
 from segmentkit.session import job_folder
 from segmentkit.sources.snapshots import read_snapshot, write_snapshot
@@ -122,6 +123,14 @@ def model_rows(spark: SparkSession, root: str, table: str = CURRENT, bands: bool
     return snap, fit
 
 
+def latest_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Each key's latest version as model snapshot columns before the age fill, with its load time.
+
+    Rows are reduced to these columns first, so that no others are shuffled.
+    """
+    return latest_versions(prepare(read_table(spark, root, table), keep=(*C.KEYS, C.LOADED_AT)), count_versions=None)
+
+
 def unfilled_rows(spark: SparkSession, root: str, table: str = CURRENT) -> DataFrame:
     """The model snapshot rows before the age fill, for jobs that don't use age: nothing is fitted."""
     return prepare(read_table(spark, root, table))

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from segmentkit import columns as C
 from segmentkit.operators.features import Standardizer, category_text, median_fit, medians_to_fill, standardizer_fit
 from segmentkit.operators.fitting import fit_all
-from segmentkit.operators.quality import latest_versions
-from segmentkit.plans.base import CURRENT, PRIOR, prepare
-from segmentkit.session import job_folder
+from segmentkit.plans.base import CURRENT, PRIOR, latest_rows
+from segmentkit.session import durable, job_folder
 from segmentkit.sources.snapshots import write_table
 from segmentkit.sources.tables import read_table
 
@@ -41,7 +40,7 @@ class LeaveModel:
 def prior_customers(spark: SparkSession, root: str) -> DataFrame:
     """Each prior customer-brand's latest version, prepared for the model, and whether it has left since (``left``)."""
     still = read_table(spark, root, CURRENT).select(*C.KEYS).distinct().withColumn("_still", F.lit(True))
-    prior = prepare(latest_versions(read_table(spark, root, PRIOR), count_versions=None))
+    prior = latest_rows(spark, root, PRIOR)
     return prior.join(still, list(C.KEYS), "left").withColumn("left", F.col("_still").isNull()).drop("_still")
 
 
@@ -61,7 +60,7 @@ def fit_leave_model(customers: DataFrame) -> LeaveModel:
 
 def saved_leave_model(spark: SparkSession, root: str) -> LeaveModel:
     """The model learned from all prior customers; its weights, means and deviations are saved as a table."""
-    model = fit_leave_model(prior_customers(spark, root))
+    model = fit_leave_model(durable(prior_customers(spark, root)))
     saved = [(f, model.scaler.means[f], model.scaler.stds[f], w) for f, w in zip(C.MODEL_FEATURES, model.weights)]
     write_table(spark.createDataFrame([*saved, ("intercept", None, None, model.intercept)],
                                       "feature string, mean double, std double, weight double"),
@@ -76,7 +75,7 @@ def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     all did.
     """
     model = saved_leave_model(spark, root)
-    current = prepare(latest_versions(read_table(spark, root, CURRENT), count_versions=None))
+    current = latest_rows(spark, root, CURRENT)
     return current.select(*C.KEYS, model.probability(current).alias("p_leave"))
 
 

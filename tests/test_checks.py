@@ -61,6 +61,10 @@ def test_history_shuffles_whole_rows_once(spark, root):
     assert _plan(merge_history(history, extract)).count("Exchange hashpartitioning") == 1
 
 
+def test_leave_model_reads_only_its_own_columns(spark, root):
+    assert "account_note" not in _plan(prior_customers(spark, root))
+
+
 def test_history_holds_every_version_without_gaps(spark, root, extracts):
     prior, current = extracts
     key = [*C.KEYS]
