@@ -13,7 +13,7 @@ from segmentkit.operators.features import category_text, feature_matrix, quantil
 from segmentkit.operators.quality import latest_versions
 from segmentkit.operators.rules import rules_for
 from segmentkit.operators.survival import survival_curves
-from segmentkit.plans.base import CURRENT, PRIOR, model_rows, prepare, standardized_rows
+from segmentkit.plans.base import CURRENT, PRIOR, latest_rows, model_rows, standardized_rows
 from segmentkit.plans.model import fit_kmeans, kmeans_segment_rows
 from segmentkit.session import durable, job_folder
 from segmentkit.sources.snapshots import write_table
@@ -26,10 +26,9 @@ def tenure_survival(spark: SparkSession, root: str) -> DataFrame:
     Customers of the prior extract are followed up to the current one, where
     those missing have left. 'all' stands for all segments together.
     """
-    latest = latest_versions(read_table(spark, root, PRIOR), count_versions=None)
     z, fit = standardized_rows(spark, root, PRIOR)
     model = fit_kmeans(z, spark=spark, root=root, table=PRIOR)
-    snap = fit.snapshot(prepare(latest))
+    snap = fit.snapshot(latest_rows(spark, root, PRIOR))
     raw = [F.col("tenure_months").alias("start")]
     labelled = model.assign(fit.scaler.transform(snap, keep=[*C.KEYS, *raw])).select(*C.KEYS, "start", F.col("cluster").cast("string").alias("segment"))
     now = latest_versions(read_table(spark, root, CURRENT).select(*C.KEYS, C.LOADED_AT, "tenure_months"), count_versions=None)
