@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentkit import columns as C
-from segmentkit.operators.quality import latest_versions
 from segmentkit.plans.base import BRANDS, CURRENT, PRIOR, prepare
 from segmentkit.plans.model import prior_kmeans
 from segmentkit.session import job_folder
@@ -80,7 +79,8 @@ def segment_change_alerts(spark: SparkSession, root: str) -> DataFrame:
     folder = stream_folder(spark, root, f"segments_{table_fingerprint(spark, root, PRIOR)}")
     (labelled(stream_table(spark, root, CURRENT)).writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
      .trigger(availableNow=True).start(f"{folder}/versions").awaitTermination())
-    before = labelled(latest_versions(read_table(spark, root, PRIOR), count_versions=None)).withColumn("arrived", F.lit(False))
+    before = labelled(read_table(spark, root, PRIOR)).groupBy(*C.KEYS).agg(
+        F.max(C.LOADED_AT).alias(C.LOADED_AT), F.max_by("cluster", C.LOADED_AT).alias("cluster")).withColumn("arrived", F.lit(False))
     versions = spark.read.parquet(f"{folder}/versions").dropDuplicates([*C.KEYS, C.LOADED_AT]).withColumn("arrived", F.lit(True))
     previous = F.lag("cluster").over(Window.partitionBy(*C.KEYS).orderBy("arrived", C.LOADED_AT))
     moved = before.union(versions).withColumn("previous_cluster", previous).where("arrived and previous_cluster != cluster")
