@@ -27,8 +27,8 @@ def retention_scorecard(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
     versions kept. A rerun for the same date replaces the scorecard.
     """
     quarantine_invalid_rows(spark, root)
-    latest = latest_versions(read_accepted(spark, root).drop("reasons"), count_versions=None)
-    rows = durable(prepare(latest, keep=(*C.KEYS, C.LOADED_AT)))
+    accepted = prepare(read_accepted(spark, root), keep=(*C.KEYS, C.LOADED_AT))
+    rows = durable(latest_versions(accepted, count_versions=None))
     rows = rows.withColumn("p_leave", saved_leave_model(spark, root).probability(rows))
     fit, kept = fit_base(rows, scaler=True), (*C.KEYS, C.LOADED_AT, "consent", "tenure_band", "p_leave")
     scaled = fit.scaler.transform(fit.with_bands(fit.snapshot(rows)), keep=kept)
