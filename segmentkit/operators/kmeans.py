@@ -35,6 +35,7 @@ Clusters are numbered 1..k by descending size, ties by centre coordinates.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +45,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.operators.sums import vector_sum
+from segmentkit.operators.sums import matrix, numbers, vector_sum
 from segmentkit.session import durable
 
 ROUNDS = 2          # passes that draw the sample, after one for its first row
@@ -55,6 +56,7 @@ REACH = 10          # a centre may go so many times its last move before all row
 NEARBY = 0.1        # share of the distance between two centres that such a reach may have
 ROWS_OF_A_TASK = 500_000
 FEW = 16            # centres that are compared one after the other
+FEW_VALUES = 65_536  # of a feature in a block, each known by its place
 
 _MASK64 = (1 << 64) - 1
 # SplitMix64 constants: the golden-ratio increment and the two finaliser multipliers.
@@ -133,29 +135,28 @@ class KMeansModel:
         """Add the nearest cluster (1..k, ties to the lower label) and the squared distance to it."""
         centers = np.array(self.centers, float)
 
-        @F.pandas_udf("j int, d double")
-        def near(*columns: pd.Series) -> pd.DataFrame:
-            X = np.column_stack([c.to_numpy(float) for c in columns])
+        @F.arrow_udf("j int, d double")
+        def near(rows: pa.Array) -> pa.Array:
+            X = matrix(rows, centers.shape[1])
             j = nearest_center(X, centers)
-            return pd.DataFrame({"j": j + 1, "d": squared_distances(X, centers[j])})
+            return pa.StructArray.from_arrays([pa.array(j + 1, pa.int32()), pa.array(squared_distances(X, centers[j]))], ["j", "d"])
 
-        return (df.withColumn("_near", near(*[F.col(f).cast("double") for f in self.features]))
+        return (df.withColumn("_near", near(numbers(self.features)))
                   .withColumn(label, F.col("_near.j"))
                   .withColumn(dist, F.col("_near.d"))
                   .drop("_near"))
 
 
 def packed(df: DataFrame, features: Sequence[str], row_hash: Column) -> DataFrame:
-    """Blocks of rows: ``x`` has the feature matrix of a batch as bytes, ``h`` the rows' hashes.
+    """Blocks of rows: ``x`` has the feature matrix of a batch as bytes (see ``to_bytes``), ``h`` the rows' hashes.
 
     They are dealt evenly over all cores, in parts of bounded size, for many passes.
     """
-    rows = df.select(*[F.col(f).cast("double").alias(f"x{t}") for t, f in enumerate(features)], row_hash.alias("h"))
+    rows, d = df.select(numbers(features).alias("x"), row_hash.alias("h")), len(features)
 
     def pack(batches):
         for batch in batches:
-            *columns, h = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            X = np.column_stack(columns)
+            X, h = matrix(batch.column(0), d), batch.column(1).to_numpy()
             if np.isnan(X).any():
                 raise ValueError("k-means features hold missing values; fill them before clustering")
             yield block(X, h)
@@ -164,8 +165,53 @@ def packed(df: DataFrame, features: Sequence[str], row_hash: Column) -> DataFram
     return rows.mapInArrow(pack, "x binary, h binary").repartition(parts)
 
 
+@contextmanager
+def stored_blocks(df: DataFrame, features: Sequence[str], keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows in blocks that are made once, for all that reads them within the context."""
+    blocks = packed(df, features, F.xxhash64(*keys)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
+
+
 def block(X: np.ndarray, h: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"x": pa.array([X.astype(float).tobytes()], pa.binary()), "h": pa.array([h.astype(np.int64).tobytes()], pa.binary())})
+    return pa.RecordBatch.from_pydict({"x": pa.array([to_bytes(X)], pa.binary()), "h": pa.array([h.astype(np.int64).tobytes()], pa.binary())})
+
+
+def to_bytes(X: np.ndarray) -> bytes:
+    """A feature matrix, column by column: its distinct values, then each row's place among them.
+
+    Flags and counts have few values, so a place takes one or two bytes. A
+    column with more values than that is kept as it is, with no distinct values.
+    """
+    sizes, parts = [], []
+    for x in X.T:
+        coded = pa.array(np.ascontiguousarray(x, float)).dictionary_encode()
+        n = len(coded.dictionary)
+        if n > FEW_VALUES or 8 * n > 6 * len(x):
+            sizes.append(0)
+            parts.append(np.ascontiguousarray(x, float).tobytes())
+        else:
+            sizes.append(n)
+            parts += [coded.dictionary.to_numpy().tobytes(), coded.indices.to_numpy().astype(np.uint8 if n <= 256 else np.uint16).tobytes()]
+    return b"".join([np.array([len(sizes), *sizes], np.int64).tobytes(), *parts])
+
+
+def from_bytes(data: bytes, rows: int) -> np.ndarray:
+    """The feature matrix that ``to_bytes`` was given."""
+    d = int(np.frombuffer(data, np.int64, 1)[0])
+    columns, at = np.empty((d, rows)), 8 * (d + 1)
+    for column, n in zip(columns, np.frombuffer(data, np.int64, d, 8).tolist()):
+        values = np.frombuffer(data[at:at + 8 * (n or rows)])
+        at += values.nbytes
+        if n:
+            places = np.frombuffer(data, np.uint8 if n <= 256 else np.uint16, rows, at)
+            at += places.nbytes
+            np.take(values, places, out=column, mode="clip")
+        else:
+            column[:] = values
+    return columns.T
 
 
 def matrices(pdf: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -173,7 +219,7 @@ def matrices(pdf: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for x, h in zip(pdf["x"], pdf["h"]):
         if len(h):
             hashes = np.frombuffer(h, np.int64)
-            yield np.frombuffer(x).reshape(len(hashes), -1), hashes
+            yield from_bytes(x, len(hashes)), hashes
 
 
 def squared_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
@@ -222,16 +268,22 @@ def _oversample(blocks: DataFrame, seed: int, per_round: int, d: int) -> np.ndar
     chosen = np.zeros((0, d))
     for turn in range(ROUNDS + 1):
         salt, take, before = _salt(seed, turn), per_round if turn else 1, chosen
+        some = before[::len(before) // FEW + 1]  # no row is farther from all points than from these
 
         def leading(batches):
             best = np.zeros((0, d + 1))
             for pdf in batches:
                 for X, h in matrices(pdf):
+                    drawn = -np.log(_uniforms(h, salt))
+                    if len(best) == take and len(some):
+                        most = squared_distances(X, some[nearest_center(X, some)])
+                        hopeful = drawn <= best[-1, 0] * most * (1 + 1e-9)
+                        X, drawn = X[hopeful], drawn[hopeful]
                     for at in range(0, len(X), 500):
                         own = X[at:at + 500]
                         d2 = squared_distances(own, before[nearest_center(own, before)]) if len(before) else np.ones(len(own))
                         far = d2 > 0
-                        score = -np.log(_uniforms(h[at:at + 500][far], salt)) / d2[far]
+                        score = drawn[at:at + 500][far] / d2[far]
                         fresh = np.column_stack([score, own[far]])
                         if len(best) == take:
                             fresh = fresh[score <= best[-1, 0]]
@@ -414,7 +466,7 @@ class LloydSums:
                         sums[i] += np.column_stack([own.sum(1), own @ moved, own @ x2, own @ X])
                 if sum(len(h) for _, h in kept):
                     X, h = (np.concatenate(each) for each in zip(*kept))
-                    yield pd.DataFrame({"m": -1, "x": [X.tobytes()], "h": [h.tobytes()]}).reindex(columns=[*names, "x", "h"])
+                    yield pd.DataFrame({"m": -1, "x": [to_bytes(X)], "h": [h.tobytes()]}).reindex(columns=[*names, "x", "h"])
             rows = [(i, j, *row) for i, found in sums.items() for j, row in enumerate(found.tolist()) if row[0]]
             yield pd.DataFrame(rows, columns=names).assign(x=None, h=None)
 
@@ -440,7 +492,7 @@ def _apart(centers: np.ndarray) -> float:
 
 def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Sequence[int], seed: int = 42,
              n_init: int = 10, max_iter: int = 100_000, tol: float = 1e-4,
-             finish: bool = True) -> dict[int, KMeansModel]:
+             finish: bool = True, blocks: DataFrame | None = None) -> dict[int, KMeansModel]:
     """Fit k-means for every k in ``ks``: best of ``n_init`` restarts each, in shared scans.
 
     The restarts that did best on the weighted sample compete on all rows: each runs until its
@@ -453,73 +505,74 @@ def fit_many(df: DataFrame, features: Sequence[str], keys: Sequence[str], ks: Se
     model is that last labelling with centres at the labelling's means and
     the within-cluster sum of squares to those means (enough to compare
     values of k; use ``finish`` to label rows).
+
+    ``blocks`` are the same rows from ``stored_blocks``, if the caller has more use for them.
     """
     features = tuple(features)
-    blocks = packed(df, features, F.xxhash64(*keys)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sums_of = LloydSums(None, features, blocks=blocks)
-        n, squares, *sums = sums_of.totals()
-        threshold = tol * max(squares - float(np.square(sums).sum()) / max(n, 1), 0.0) / max(n, 1) / len(features)
-        runs = _seeds(blocks, ks, seed, n_init, len(features))
-        chosen: dict[int, int] = {}
-        for _ in range(max_iter):
-            if all(r.done for r in runs):
-                break
-            found = sums_of.step({i: np.array(r.centers, float) for i, r in enumerate(runs) if r.active})
-            for i, run in enumerate(runs):
-                if not run.active:
-                    continue
-                counts, changed, squares, sums = found[i][:, 0], found[i][:, 1], found[i][:, 2], found[i][:, 3:]
-                run.iterations += 1
-                empty = np.flatnonzero(counts == 0).tolist()
-                if empty:
-                    _relocate(df, run, empty, features, keys)
-                    run.before, run.settled = None, False
-                    continue
-                at = np.array(run.centers, float)
-                run.counts = counts.astype(int).tolist()
-                run.wcss = float((squares - 2 * (at * sums).sum(axis=1) + counts * (at ** 2).sum(axis=1)).sum())
-                if run.winner and run.before is not None and not changed.any():
-                    run.done = True
-                    run.wcss_means = run.wcss
-                    continue
-                new_centers = (sums / counts[:, None]).tolist()
-                moved = (np.array(new_centers) - np.array(run.centers)) ** 2
-                shift = float(np.sum(moved))
-                # Same labels, centres at their means: each cluster's sum of squares
-                # drops by its size times the squared move of its centre.
-                run.wcss_means = run.wcss - float(np.dot(counts, moved.sum(axis=1)))
-                run.settled = run.settled or shift <= threshold
-                run.before, run.centers = run.centers, new_centers
-            for k in ks:
-                if k in chosen:
-                    continue
-                members = [i for i, r in enumerate(runs) if r.k == k]
-                if all(runs[i].settled for i in members):
-                    winner = min(members, key=lambda i: (runs[i].wcss, i))
-                    chosen[k] = winner
-                    for i in members:
-                        runs[i].winner = i == winner
-                        runs[i].done = i != winner or not finish
-        if not all(r.done for r in runs):
-            raise RuntimeError(f"k-means has no stable labelling after {max_iter} iterations")
-        best: dict[int, KMeansModel] = {}
+    if blocks is None:
+        with stored_blocks(df, features, keys) as blocks:
+            return fit_many(df, features, keys, ks, seed, n_init, max_iter, tol, finish, blocks)
+    sums_of = LloydSums(None, features, blocks=blocks)
+    n, squares, *sums = sums_of.totals()
+    threshold = tol * max(squares - float(np.square(sums).sum()) / max(n, 1), 0.0) / max(n, 1) / len(features)
+    runs = _seeds(blocks, ks, seed, n_init, len(features))
+    chosen: dict[int, int] = {}
+    for _ in range(max_iter):
+        if all(r.done for r in runs):
+            break
+        found = sums_of.step({i: np.array(r.centers, float) for i, r in enumerate(runs) if r.active})
+        for i, run in enumerate(runs):
+            if not run.active:
+                continue
+            counts, changed, squares, sums = found[i][:, 0], found[i][:, 1], found[i][:, 2], found[i][:, 3:]
+            run.iterations += 1
+            empty = np.flatnonzero(counts == 0).tolist()
+            if empty:
+                _relocate(df, run, empty, features, keys)
+                run.before, run.settled = None, False
+                continue
+            at = np.array(run.centers, float)
+            run.counts = counts.astype(int).tolist()
+            run.wcss = float((squares - 2 * (at * sums).sum(axis=1) + counts * (at ** 2).sum(axis=1)).sum())
+            if run.winner and run.before is not None and not changed.any():
+                run.done = True
+                run.wcss_means = run.wcss
+                continue
+            new_centers = (sums / counts[:, None]).tolist()
+            moved = (np.array(new_centers) - np.array(run.centers)) ** 2
+            shift = float(np.sum(moved))
+            # Same labels, centres at their means: each cluster's sum of squares
+            # drops by its size times the squared move of its centre.
+            run.wcss_means = run.wcss - float(np.dot(counts, moved.sum(axis=1)))
+            run.settled = run.settled or shift <= threshold
+            run.before, run.centers = run.centers, new_centers
         for k in ks:
-            members = [i for i, r in enumerate(runs) if r.k == k and r.wcss is not None]
-            run = runs[chosen[k]] if k in chosen else runs[min(members, key=lambda i: (runs[i].wcss, i))]
-            order = sorted(range(k), key=lambda j: (-run.counts[j], tuple(run.centers[j])))
-            wcss = run.wcss if finish or run.wcss_means is None else run.wcss_means
-            best[k] = KMeansModel(features, tuple(tuple(float(v) for v in run.centers[j]) for j in order),
-                                  tuple(int(run.counts[j]) for j in order), wcss, run.iterations)
-        return best
-    finally:
-        blocks.unpersist()
+            if k in chosen:
+                continue
+            members = [i for i, r in enumerate(runs) if r.k == k]
+            if all(runs[i].settled for i in members):
+                winner = min(members, key=lambda i: (runs[i].wcss, i))
+                chosen[k] = winner
+                for i in members:
+                    runs[i].winner = i == winner
+                    runs[i].done = i != winner or not finish
+    if not all(r.done for r in runs):
+        raise RuntimeError(f"k-means has no stable labelling after {max_iter} iterations")
+    best: dict[int, KMeansModel] = {}
+    for k in ks:
+        members = [i for i, r in enumerate(runs) if r.k == k and r.wcss is not None]
+        run = runs[chosen[k]] if k in chosen else runs[min(members, key=lambda i: (runs[i].wcss, i))]
+        order = sorted(range(k), key=lambda j: (-run.counts[j], tuple(run.centers[j])))
+        wcss = run.wcss if finish or run.wcss_means is None else run.wcss_means
+        best[k] = KMeansModel(features, tuple(tuple(float(v) for v in run.centers[j]) for j in order),
+                              tuple(int(run.counts[j]) for j in order), wcss, run.iterations)
+    return best
 
 
 def fit(df: DataFrame, features: Sequence[str], keys: Sequence[str], k: int = 4, seed: int = 42,
-        n_init: int = 10, max_iter: int = 100_000, tol: float = 1e-4) -> KMeansModel:
+        n_init: int = 10, max_iter: int = 100_000, tol: float = 1e-4, blocks: DataFrame | None = None) -> KMeansModel:
     """Fit k-means with k clusters: best of ``n_init`` k-means++ restarts (seeds seed, seed+1, ...)."""
-    return fit_many(df, features, keys, [k], seed, n_init, max_iter, tol)[k]
+    return fit_many(df, features, keys, [k], seed, n_init, max_iter, tol, blocks=blocks)[k]
 
 
 def silhouette(labelled: DataFrame, features: Sequence[str], label: str = "cluster") -> DataFrame:

@@ -9,15 +9,17 @@ linear combination of columns, evaluated on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.operators.sums import vector_sum
+from segmentkit.operators.kmeans import matrices
+from segmentkit.operators.sums import matrix, numbers, vector_sum
 
 
 @dataclass(frozen=True)
@@ -58,18 +60,37 @@ def covariance(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.n
     first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)]).first()
     n = int(first["n"])
     means = np.array([first[f"m{i}"] or 0.0 for i in range(d)], float)
-    centred = df.select(*[F.coalesce(F.col(f) - F.lit(float(m)), F.lit(0.0)).alias(f"x{i}") for i, (f, m) in enumerate(zip(features, means))])
+    centred = df.select(numbers([F.coalesce(F.col(f) - F.lit(float(m)), F.lit(0.0)) for f, m in zip(features, means)]).alias("x"))
 
-    def products(pdf: pd.DataFrame) -> np.ndarray:
-        X = pdf.to_numpy(float)
-        return X.T @ X
+    def products(batches):
+        total = np.zeros((d, d))
+        for batch in batches:
+            X = matrix(batch.column(0), d)
+            total += X.T @ X
+        at = np.arange(d * d)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel())], ["at", "v"])
 
-    return vector_sum(centred, products, d * d).reshape(d, d) / max(n - 1, 1), means, n
+    sums = centred.mapInArrow(products, "at long, v double").groupBy("at").agg(F.sum("v")).collect()
+    return np.array([v for _, v in sorted(sums)] or np.zeros(d * d)).reshape(d, d) / max(n - 1, 1), means, n
 
 
-def fit(df: DataFrame, features: Sequence[str], n_components: int = 2) -> PCAModel:
-    """Leading principal components; each component's largest-magnitude entry is positive."""
-    cov, means, _ = covariance(df, features)
+def block_covariance(blocks: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """As ``covariance``, for rows without missing values that are kept as blocks (see ``kmeans.packed``)."""
+
+    def each(of: Callable[[np.ndarray], np.ndarray]) -> Callable[[pd.DataFrame], np.ndarray]:
+        return lambda pdf: sum(of(X) for X, _ in matrices(pdf))
+
+    n, *sums = vector_sum(blocks, each(lambda X: np.array([len(X), *X.sum(0)])), 1 + d)
+    means = np.array(sums) / max(n, 1)
+    return vector_sum(blocks, each(lambda X: (X - means).T @ (X - means)), d * d).reshape(d, d) / max(n - 1, 1), means, int(n)
+
+
+def fit(df: DataFrame, features: Sequence[str], n_components: int = 2, blocks: DataFrame | None = None) -> PCAModel:
+    """Leading principal components; each component's largest-magnitude entry is positive.
+
+    If the rows are at hand as ``blocks``, those are read instead of ``df``.
+    """
+    cov, means, _ = covariance(df, features) if blocks is None else block_covariance(blocks, len(features))
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values, vectors = values[order], vectors[:, order]

@@ -6,12 +6,23 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentkit.session import durable
 
 
+def numbers(columns: Sequence[str | Column]) -> Column:
+    """A row's numbers as one array, which reaches a Python task in about half the time of many columns."""
+    return F.array(*[F.col(c).cast("double") if isinstance(c, str) else c.cast("double") for c in columns])
+
+
+def matrix(arrays: pa.ListArray, width: int) -> np.ndarray:
+    """The arrays of ``numbers`` as the rows of a matrix; a missing number is NaN."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False).reshape(-1, width)
+
+
 def vector_sum(rows: DataFrame, vector: Callable[[pd.DataFrame], np.ndarray], size: int) -> np.ndarray:
     """The sum of what ``vector`` makes of every batch of rows: an array of ``size`` numbers, added up in tasks first."""
 

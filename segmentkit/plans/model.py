@@ -48,7 +48,7 @@ Z_FEATURES = tuple("z_" + f for f in C.MODEL_FEATURES)
 
 
 def fit_kmeans(z: DataFrame, k: int = K, spark: SparkSession | None = None, root: str | None = None,
-                table: str = CURRENT) -> KM.KMeansModel:
+                table: str = CURRENT, blocks: DataFrame | None = None) -> KM.KMeansModel:
     """Fit k-means, or reuse the model already fitted on the same source files.
 
     Fitted models are saved in the workspace under a name derived from the
@@ -56,7 +56,7 @@ def fit_kmeans(z: DataFrame, k: int = K, spark: SparkSession | None = None, root
     same extract (centroids, snapshot, export, drill-down) reuses one fit.
     """
     if spark is None or root is None:
-        return KM.fit(z, Z_FEATURES, C.KEYS, k=k, seed=SEED, n_init=N_INIT)
+        return KM.fit(z, Z_FEATURES, C.KEYS, k=k, seed=SEED, n_init=N_INIT, blocks=blocks)
     tag = hashlib.sha1(f"{table_fingerprint(spark, root, table)}|{k}|{SEED}|{N_INIT}|{Z_FEATURES}".encode()).hexdigest()[:16]
     folder = job_folder(spark, root, "models")
     leaf = f"kmeans_{table}_{tag}.parquet"
@@ -65,7 +65,7 @@ def fit_kmeans(z: DataFrame, k: int = K, spark: SparkSession | None = None, root
         rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["cluster"])
         return KM.KMeansModel(tuple(rows[0]["features"]), tuple(tuple(r["center"]) for r in rows),
                               tuple(r["size"] for r in rows), rows[0]["wcss"], rows[0]["iterations"])
-    model = KM.fit(z, Z_FEATURES, C.KEYS, k=k, seed=SEED, n_init=N_INIT)
+    model = KM.fit(z, Z_FEATURES, C.KEYS, k=k, seed=SEED, n_init=N_INIT, blocks=blocks)
     table_rows = [(j + 1, int(n), float(model.wcss), int(model.iterations), list(c), list(model.features))
                   for j, (c, n) in enumerate(zip(model.centers, model.sizes))]
     saved = spark.createDataFrame(table_rows, "cluster int, size bigint, wcss double, iterations int, "
@@ -136,8 +136,10 @@ CLUSTER_COLUMNS = ("tenure_band", "signing_band", "cluster", "pc1", "pc2")
 def clustered(snap: DataFrame, fit: BaseFit, spark: SparkSession | None = None, root: str | None = None) -> DataFrame:
     """Snapshot rows (with bands) and their cluster and PC scores; the model is saved and reused given a root."""
     z = fit.scaler.transform(snap, keep=C.SNAPSHOT_COLUMNS + ("tenure_band", "signing_band"))
-    model = fit_kmeans(z, spark=spark, root=root)
-    return _pca(z).transform(model.assign(z)).select(*C.SNAPSHOT_COLUMNS, *CLUSTER_COLUMNS)
+    with KM.stored_blocks(z, Z_FEATURES, C.KEYS) as blocks:
+        model = fit_kmeans(z, spark=spark, root=root, blocks=blocks)
+        components = PCA.fit(z, Z_FEATURES, n_components=2, blocks=blocks)
+    return components.transform(model.assign(z)).select(*C.SNAPSHOT_COLUMNS, *CLUSTER_COLUMNS)
 
 
 def _cluster_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from segmentkit.operators.kmeans import LloydSums, matrices, nearest_center, packed
+from segmentkit.operators import pca
+from segmentkit.operators.kmeans import LloydSums, _oversample, from_bytes, matrices, nearest_center, packed, stored_blocks, to_bytes
 
 
 def test_later_iterations_read_few_rows_and_sum_all(spark):
@@ -45,3 +46,27 @@ def test_labels_are_the_nearest_centres_and_ties_go_to_the_lower():
     for k in (1, 5, 40):
         C = rnd.integers(0, 4, (k, 3)).astype(float)
         assert (nearest_center(X, C) == ((X[:, None] - C[None]) ** 2).sum(2).argmin(1)).all()
+
+
+def test_flags_and_counts_take_few_bytes_in_a_block():
+    rnd = np.random.default_rng(7)
+    X = np.column_stack([rnd.integers(0, 2, 5000) / 0.3, rnd.integers(0, 900, 5000) * 1.7, rnd.normal(size=5000)])
+    data = to_bytes(X)
+    assert (from_bytes(data, len(X)) == X).all()
+    assert len(data) < len(X) * (1 + 2 + 8) + 8 * 1000
+    assert from_bytes(to_bytes(X[:0]), 0).shape == (0, 3)
+
+
+def test_drawn_sample_is_the_same_however_rows_lie_in_blocks(spark):
+    rows = spark.range(30_000).selectExpr("id", "id % 211 * 1.0 a", "id % 1009 * 1.0 b")
+    one, many = (packed(rows.repartition(n), ["a", "b"], F.xxhash64("id")).persist() for n in (1, 16))
+    assert (_oversample(one, 3, 50, 2) == _oversample(many, 3, 50, 2)).all()
+
+
+def test_components_of_blocks_are_those_of_their_rows(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 7 + 1e6 a", "id % 7 * 2.0 + id % 11 b", "id % 5 * 1.0 c")
+    with stored_blocks(rows, ["a", "b", "c"], ["id"]) as blocks:
+        ours = pca.fit(rows, ["a", "b", "c"], blocks=blocks)
+    want = pca.fit(rows, ["a", "b", "c"])
+    assert np.allclose(ours.components, want.components) and np.allclose(ours.eigenvalues, want.eigenvalues)
+    assert np.allclose(ours.means, want.means)
