@@ -23,6 +23,7 @@ from segmentkit.functions.parsing import is_readable_number, to_double
 from segmentkit.functions.stats import unpivot
 from segmentkit.operators.fitting import quantile_expr
 from segmentkit.operators.quantiles import exact_quantiles
+from segmentkit.operators.sums import matrix, numbers
 
 
 def _numeric(dtype) -> bool:
@@ -294,45 +295,49 @@ def density_curve(df: DataFrame, layout: dict[str, tuple], points: int = 200) ->
     return sums.select("feature", "point", "t", (density * F.col("n") * F.col("width")).alias("curve"))
 
 
-def _pair_sums(values: DataFrame) -> DataFrame:
+def _pair_sums(values: DataFrame, width: int) -> list[tuple]:
     """Per pair of columns i <= j: rows where both are present, and the sums of a, b, aa, bb and ab over them.
 
     Every batch is multiplied with itself and with the table of its present
-    values; each task returns one row per pair.
+    values. Each task takes a column from the median of its first values, and
+    returns its sums with those medians; here they are brought to one median
+    for all tasks. ``values`` has one column, from ``numbers``.
     """
-    width = len(values.columns)
 
     def sums(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        total = np.zeros((4, width, width))
+        total, start = np.zeros((4, width, width)), np.full(width, np.nan)
         for batch in batches:
-            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            x = matrix(batch.column(0), width)
             there = ~np.isnan(x)
-            x, there = np.where(there, x, 0.0), there.astype(float)
+            for c in np.flatnonzero(np.isnan(start) & there.any(0)):
+                start[c] = np.median(x[there[:, c], c])
+            x, there = np.where(there, x - start, 0.0), there.astype(float)
             total += there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x
-        i, j = np.triu_indices(width)
-        n, one, square, both = total
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(i), pa.array(j), *map(pa.array, (n[i, j], one[i, j], one[j, i], square[i, j], square[j, i], both[i, j]))],
-            ["i", "j", "n", "a", "b", "aa", "bb", "ab"])
+        yield pa.RecordBatch.from_arrays([pa.array([start.tobytes()]), pa.array([total.tobytes()])], ["start", "sums"])
 
-    found = values.mapInArrow(sums, "i long, j long, n double, a double, b double, aa double, bb double, ab double")
-    return found.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "a", "b", "aa", "bb", "ab")])
+    tasks = [(np.frombuffer(t["start"]), np.frombuffer(t["sums"]).reshape(4, width, width)) for t in values.mapInArrow(sums, "start binary, sums binary").collect()]
+    common = np.array([np.median(seen) if len(seen) else 0.0 for seen in (np.array([t[c] for t, _ in tasks if t[c] == t[c]]) for c in range(width))])
+    total = np.zeros((4, width, width))
+    for start, (n, one, square, both) in tasks:
+        away = np.where(np.isnan(start), 0.0, start - common)
+        a, b = away[:, None], away[None]
+        total += n, one + n * a, square + 2 * a * one + n * a * a, both + a * one.T + b * one + n * a * b
+    n, one, square, both = total
+    i, j = np.triu_indices(width)
+    return list(zip(*(v.tolist() for v in (i, j, n[i, j], one[i, j], one[j, i], square[i, j], square[j, i], both[i, j]))))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, pairwise complete.
 
     n counts rows where both are present (NaN is not); corr is null when either
-    column is constant there or n < 2. Values are taken from the column's
-    median: large values keep their precision, also beside a rare code far
-    from all others.
+    column is constant there or n < 2. Values are taken from a median of the
+    column: large values keep their precision, also beside a rare code far
+    from all others. The rows are read once.
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if _numeric(f.dataType)]
-    medians = df.agg(*[F.percentile_approx(to_double(df, c), 0.5) for c in cols]).first()
-    found = _pair_sums(df.select(*[(to_double(df, c) - F.lit(m or 0.0)).alias(f"x{k}") for k, (c, m) in enumerate(zip(cols, medians))]))
+    sums = _pair_sums(df.select(numbers([to_double(df, c) for c in cols]).alias("x")), len(cols))
+    found = df.sparkSession.createDataFrame(sums, "i long, j long, n double, a double, b double, aa double, bb double, ab double")
 
     rows = F.nullif("n", F.lit(0.0))
 

@@ -185,6 +185,20 @@ def test_unfinished_elbow_stops_at_settled_means(spark):
     assert math.isclose(quick[1].wcss, exact[1].wcss)
 
 
+def test_correlations_read_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 1000, 1, 4).selectExpr("7e11 + id a", "if(id < 300, null, 7e11 - 2 * id) b").mapInArrow(counted, "a double, b double")
+    found = {(r.feature_a, r.feature_b): r for r in P.correlation_matrix(rows).collect()}
+    assert read.value == 1000
+    assert found["a", "b"].n == 700 and math.isclose(found["a", "b"].corr, -1.0)
+
+
 def test_pca_on_four_points(spark):
     df = spark.createDataFrame(FOUR_POINTS, "id int, b string, x double, y double")
     out = PCA.fit(df, ["x", "y"]).transform(df).orderBy("id").collect()
