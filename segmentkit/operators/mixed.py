@@ -13,10 +13,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.operators.sums import vector_sum
+from segmentkit.operators.kmeans import matrices, squared_distances, stored_blocks
+from segmentkit.operators.sums import matrix, numbers, vector_sum
 
 SAMPLE = 2_000       # rows on which starts are tried
 STARTS = 20
@@ -36,7 +38,7 @@ def level_codes(df: DataFrame, traits: Sequence[str]) -> tuple[list[Column], int
 
 def costs(X: np.ndarray, T: np.ndarray, centers: np.ndarray, modes: np.ndarray) -> np.ndarray:
     """Cost of every row against every centre."""
-    return np.stack([((X - c) ** 2).sum(1) + ((T != m) & (T > 0) & (m > 0)).sum(1) for c, m in zip(centers, modes)], 1)
+    return np.stack([squared_distances(X, c[None]) + ((T != m) & (T > 0) & (m > 0)).sum(1) for c, m in zip(centers, modes)], 1)
 
 
 def _sums(X: np.ndarray, T: np.ndarray, label: np.ndarray, k: int, levels: int) -> np.ndarray:
@@ -67,6 +69,23 @@ def _starts(X: np.ndarray, T: np.ndarray, k: int, levels: int, seed: int) -> lis
     return [(c, m) for *_, c, m in sorted(found, key=lambda f: f[:3])]
 
 
+def _lowest(blocks: DataFrame, names: Sequence[str], size: int) -> np.ndarray:
+    """The rows with the lowest hashes, found in each task first."""
+    names = ["h", *names]
+
+    def lowest(batches):
+        best = np.zeros((0, len(names) - 1)), np.zeros(0, np.int64)
+        for pdf in batches:
+            for M, h in matrices(pdf):
+                M, h = np.concatenate([best[0], M]), np.concatenate([best[1], h])
+                first = np.lexsort((*M.T[::-1], h))[:size]
+                best = M[first], h[first]
+        yield pd.DataFrame(best[0], columns=names[1:]).assign(h=best[1])[names]
+
+    rows = blocks.mapInPandas(lowest, "h long, " + ", ".join(f"{n} double" for n in names[1:]))
+    return rows.orderBy(*names).limit(size).select(*names[1:]).toPandas().to_numpy(float)
+
+
 def mixed_clusters(df: DataFrame, measures: Sequence[str], traits: Sequence[str], order: Sequence[str], k: int = 4, seed: int = 42,
                    max_iter: int = 10_000) -> DataFrame:
     """``df`` with ``cluster`` (1 to k by descending size, ties to the lower) and ``cost``.
@@ -78,20 +97,22 @@ def mixed_clusters(df: DataFrame, measures: Sequence[str], traits: Sequence[str]
     codes, levels = level_codes(df, traits)
     x, t = [f"_x{i}" for i in range(len(measures))], [f"_t{i}" for i in range(len(traits))]
     coded = df.select("*", *[F.col(m).alias(n) for m, n in zip(measures, x)], *[c.alias(n) for c, n in zip(codes, t)])
-    data = coded.select(*x, *t).persist()
 
-    def parts(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return pdf[x].to_numpy(float), pdf[t].to_numpy(np.int64)
+    def parts(M: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return M[:, :len(x)], M[:, len(x):].astype(np.int64)
 
-    def settle(centers: np.ndarray, modes: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    def settle(data: DataFrame, centers: np.ndarray, modes: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
         """From these centres on to a labelling that stays; None if a cluster runs empty."""
         before = None
         for _ in range(max_iter):
             def step(pdf: pd.DataFrame) -> np.ndarray:
-                X, T = parts(pdf)
-                label = costs(X, T, centers, modes).argmin(1)
-                moved = len(X) if before is None else (costs(X, T, *before).argmin(1) != label).sum()
-                return np.append(_sums(X, T, label, k, levels).ravel(), moved)
+                found = np.zeros(k * (1 + len(x) + len(t) * (levels + 1)) + 1)
+                for M, _ in matrices(pdf):
+                    X, T = parts(M)
+                    label = costs(X, T, centers, modes).argmin(1)
+                    moved = len(X) if before is None else (costs(X, T, *before).argmin(1) != label).sum()
+                    found += np.append(_sums(X, T, label, k, levels).ravel(), moved)
+                return found
 
             found = vector_sum(data, step, k * (1 + len(x) + len(t) * (levels + 1)) + 1)
             sums, order_now = found[:-1].reshape(k, -1), np.argsort(-found[:-1].reshape(k, -1)[:, 0], kind="stable")
@@ -106,20 +127,17 @@ def mixed_clusters(df: DataFrame, measures: Sequence[str], traits: Sequence[str]
                 centers, modes, before = centers[order_now], modes[order_now], None
         raise RuntimeError(f"no stable labelling after {max_iter} iterations")
 
-    try:
-        sample = coded.orderBy(F.xxhash64(*order), *order).select(*x, *t).limit(SAMPLE).toPandas()
+    with stored_blocks(coded, [*x, *t], order) as data:
+        sample = _lowest(data, [*x, *t], SAMPLE)
         if len(sample) < k:
             raise ValueError(f"fewer rows than k = {k}")
-        settled = next((s for s in (settle(c, m) for c, m in _starts(*parts(sample), k, levels, seed)) if s), None)
-    finally:
-        data.unpersist()
+        settled = next((s for s in (settle(data, c, m) for c, m in _starts(*parts(sample), k, levels, seed)) if s), None)
     if settled is None:
         raise ValueError(f"no labelling with {k} clusters found")
 
-    def label(batches):
-        for pdf in batches:
-            cost = costs(*parts(pdf), *settled)
-            yield pdf.drop(columns=[*x, *t]).assign(cluster=cost.argmin(1) + 1, cost=cost.min(1))
+    @F.arrow_udf("cluster int, cost double")
+    def label(rows: pa.Array) -> pa.Array:
+        cost = costs(*parts(matrix(rows, len(x) + len(t))), *settled)
+        return pa.StructArray.from_arrays([pa.array(cost.argmin(1) + 1, pa.int32()), pa.array(cost.min(1))], ["cluster", "cost"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    return coded.mapInPandas(label, f"{schema}, cluster int, cost double")
+    return coded.withColumn("_label", label(numbers([*x, *t]))).select(*df.columns, "_label.cluster", "_label.cost")

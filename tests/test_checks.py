@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentkit import columns as C
+from segmentkit.operators import unusual
 from segmentkit.operators.history import merge_history
-from segmentkit.operators.mixed import costs, mixed_clusters
+from segmentkit.operators.kmeans import packed
+from segmentkit.operators.mixed import _lowest, costs, mixed_clusters
 from segmentkit.operators.stability import adjusted_rand
 from segmentkit.operators.sums import running_totals
 from segmentkit.operators.unusual import unusual_rows
@@ -146,6 +148,28 @@ def test_unusual_rows_against_the_core(spark):
         unusual_rows(df.withColumn("c", F.col("a") + F.col("b")), ["a", "b", "c"], ["id"])
 
 
+def test_core_is_reached_in_few_passes_from_a_small_sample(spark, monkeypatch):
+    rnd, passes = np.random.default_rng(11), []
+    X = rnd.standard_t(4, (4000, 3)) * [1, 2, 3]
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(X)], "id long, a double, b double, c double")
+    monkeypatch.setattr(unusual, "SAMPLE", 60)
+    monkeypatch.setattr(unusual, "_with_edge", lambda *a, real=unusual._with_edge: passes.append(1) or real(*a))
+    got = unusual_rows(df, ["a", "b", "c"], ["id"])
+    assert len(passes) <= 6
+    got = got.toPandas()
+    core = got[got["in_core"]][["a", "b", "c"]].to_numpy()
+    away = got[["a", "b", "c"]].to_numpy() - core.mean(0)
+    assert len(core) == 3000 and np.allclose(np.einsum("ij,jk,ik->i", away, np.linalg.inv(np.cov(core.T)), away), got["distance"] ** 2)
+    assert got["distance"][got["in_core"]].max() <= got["distance"][~got["in_core"]].min() + 1e-12
+
+
+def test_sample_of_lowest_hashes_does_not_depend_on_blocks(spark):
+    rows = spark.range(20_000).selectExpr("id", "id * 1.0 a", "id % 13 b")
+    one, many = (packed(rows.repartition(n), ["a", "b"], F.xxhash64("id")) for n in (1, 9))
+    want = rows.orderBy(F.xxhash64("id")).limit(40).select("a", "b").toPandas().to_numpy(float)
+    assert (_lowest(one, ["a", "b"], 40) == want).all() and (_lowest(many, ["a", "b"], 40) == want).all()
+
+
 def test_unusual_customers_of_the_extract(spark, root, extracts):
     got = checks.unusual_customers(spark, root).toPandas()
     h = -(-len(extracts[1]) * 3 // 4)
