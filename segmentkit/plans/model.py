@@ -294,7 +294,7 @@ def segment_drift(spark: SparkSession, root: str) -> DataFrame:
         snap = fit.snapshot(prepare(read_table(spark, root, table)))
         labelled = model.assign(fit.scaler.transform(snap, keep=C.KEYS + C.MODEL_FEATURES)
                                 .select(*C.KEYS, *C.MODEL_FEATURES, *[F.col(f"z_{f}") for f in C.MODEL_FEATURES]))
-        seg = S.Segments.of(labelled, "cluster")
+        seg = S.Segments("cluster", tuple(range(1, model.k + 1)), model.sizes)
         personas = {(r["segment"], r["feature"]): r["mean"]
                     for r in S.personas(labelled, seg, C.MODEL_FEATURES).collect()}
         results[table] = (fit.scaler, model, personas, seg)
